@@ -46,13 +46,15 @@ def _check_gap(gap_ms: int) -> None:
 
 def assign_sessions(items: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "user_id",
                     start: str = "start_ms", end: str = "end_ms",
-                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                    bucket_ms: int = DEFAULT_BUCKET_MS, keep_previous_end: bool = False) -> DataFrame:
     """Group time intervals ``[start, end]`` (epoch ms) of each ``key`` into sessions.
 
     An item opens a session when it starts more than ``gap_ms`` after the
     latest end of all the key's earlier items. Adds ``session_start_ms`` (the
     start of the session's first item) and ``session_no`` (1 for the key's
-    first session). ``key`` and ``start`` must not be null.
+    first session). ``key`` and ``start`` must not be null. With
+    ``keep_previous_end`` the latest end of the earlier items is kept as
+    ``previous_end_ms`` (null for the key's first item).
     """
     _check_gap(gap_ms)
     if bucket_ms <= 0:
@@ -71,7 +73,9 @@ def assign_sessions(items: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "
     in_slice = Window.partitionBy(key, _B).orderBy(start, end)
     prev_end = F.greatest(F.max(end).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)),
                           F.col("_carry_end"))
-    y = y.withColumn("_opens", prev_end.isNull() | ((F.col(start) - prev_end) > F.lit(gap_ms)))
+    y = (y.withColumn("previous_end_ms", prev_end)
+          .withColumn("_opens", F.col("previous_end_ms").isNull()
+                      | ((F.col(start) - F.col("previous_end_ms")) > F.lit(gap_ms))))
     upto = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     y = (y.withColumn("_run_start", F.max(F.when(F.col("_opens"), F.col(start))).over(upto))
           .withColumn("_run_no", F.sum(F.col("_opens").cast("long")).over(upto)))
@@ -84,6 +88,8 @@ def assign_sessions(items: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "
                .withColumn("_opened_before", F.coalesce(F.sum("_n_opened").over(earlier), F.lit(0)))
                .select(key, _B, "_carry_start", "_opened_before"))
     z = y.join(carried, [key, _B])
+    if not keep_previous_end:
+        z = z.drop("previous_end_ms")
     return (z.withColumn("session_start_ms", F.coalesce(F.col("_run_start"), F.col("_carry_start")))
              .withColumn("session_no", F.col("_opened_before") + F.col("_run_no"))
              .drop(_B, "_carry_end", "_opens", "_run_start", "_run_no", "_carry_start",
@@ -91,15 +97,18 @@ def assign_sessions(items: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "
 
 
 def sessionize(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "user_id",
-               ts: str = "ts", bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+               ts: str = "ts", bucket_ms: int = DEFAULT_BUCKET_MS,
+               keep_previous: bool = False) -> DataFrame:
     """Mark every play with its session.
 
     Takes valid plays (non-null key and time) and adds ``ms`` (the time in
     whole milliseconds), ``session_start_ms`` and ``session_no``. All other
-    columns pass through.
+    columns pass through. With ``keep_previous`` the time of the listener's
+    previous play is kept as ``previous_end_ms``.
     """
     x = plays.withColumn("ms", epoch_millis(ts))
-    return assign_sessions(x, gap_ms, key=key, start="ms", end="ms", bucket_ms=bucket_ms)
+    return assign_sessions(x, gap_ms, key=key, start="ms", end="ms", bucket_ms=bucket_ms,
+                           keep_previous_end=keep_previous)
 
 
 def session_summary(sessionized: DataFrame, key: str = "user_id", ts: str = "ts") -> DataFrame:
@@ -137,6 +146,17 @@ def sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
     return session_summary(sessionize(plays, gap_ms, bucket_ms=bucket_ms))
 
 
+def session_track_counts(sessionized: DataFrame) -> DataFrame:
+    """Plays per session and track: user_id, session_start_ms, track_id, plays.
+
+    The aggregate combines before the shuffle, so a long session costs one
+    row per distinct track. Session sizes and per-track counts over chosen
+    sessions both follow from this table.
+    """
+    return (sessionized.groupBy("user_id", "session_start_ms", "track_id")
+            .agg(F.count(F.lit(1)).alias("plays")))
+
+
 def user_history(plays: DataFrame) -> DataFrame:
     """Each listener's plays as one list of (ts, track_id), sorted by time then track.
 

@@ -5,10 +5,11 @@ track_id``); ``enriched_top_tracks`` attaches the log's own track and artist
 attributes, as the file report holds them.
 
 Plan shape: the plays are shuffled once by (listener, hour) to build
-sessions; session sizes are partially aggregated; the ``n`` largest are
-picked by a per-task top-n; their keys are broadcast (at most ``n`` rows) to
-select the plays; those are counted per track with partial aggregation and
-the ``k`` largest kept by another top-k.
+sessions; plays are then counted per (session, track) with partial
+aggregation, and that table serves both the session sizes and the track
+counts; the ``n`` largest sessions are picked by a per-task top-n, their keys
+broadcast (at most ``n`` rows) to select their track counts, which are summed
+per track; a last top-k keeps ``k`` tracks.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from encore.operators.catalog import enrich_tracks, sort_report
 from encore.operators.cleaning import select_plays, valid_plays
-from encore.operators.ranking import (count_track_plays, longest_sessions, plays_in_sessions,
-                                      top_tracks)
-from encore.operators.sessions import DEFAULT_GAP_MS, session_summary, sessionize
+from encore.operators.ranking import longest_sessions, top_tracks
+from encore.operators.session_stats import counts_in_sessions
+from encore.operators.sessions import DEFAULT_GAP_MS, session_track_counts, sessionize
 from encore.sources import tables
 
 DEFAULT_SESSIONS = 50
@@ -37,9 +38,10 @@ def top_tracks_from_plays(plays: DataFrame, n: int = DEFAULT_SESSIONS, k: int =
     if n < 0 or k < 0:
         raise ValueError("n and k must not be negative")
     s = sessionize(plays.select("user_id", "ts", "track_id"), gap_ms)
-    chosen = longest_sessions(session_summary(s), n)
-    counts = count_track_plays(plays_in_sessions(s, chosen, n))
-    return top_tracks(counts, k)
+    per_track = session_track_counts(s)
+    sizes = per_track.groupBy("user_id", "session_start_ms").agg(F.sum("plays").alias("plays"))
+    chosen = longest_sessions(sizes, n)
+    return top_tracks(counts_in_sessions(per_track, chosen, n), k)
 
 
 def enriched_top_tracks_from_log(log: DataFrame, n: int = DEFAULT_SESSIONS, k: int = DEFAULT_TRACKS,

@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql import Row
 
 TABLES = ["listens", "log_lines", "listeners", "scrobble_feed", "events", "part"]
 
@@ -22,11 +23,17 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, Row):
+        return tuple(_norm_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
+        if v is pd.NaT:
+            return None
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64()
@@ -36,6 +43,8 @@ def _norm_value(v):
         return tuple(sorted((_norm_value(x) for x in v), key=repr))
     if hasattr(v, "isoformat") and not isinstance(v, str):
         ts = pd.Timestamp(v)
+        if ts is pd.NaT:
+            return None
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.to_datetime64()

@@ -1,0 +1,16 @@
+"""Every job with a DuckDB check statement returns exactly the statement's rows."""
+
+import pytest
+
+from encore.plans import check_sql, check_sql_names, flagship, listening
+from tests.helpers import assert_same_rows, duck, rows_of, spark_rows
+
+JOBS = {name: getattr(listening, name, None) or getattr(flagship, name, None)
+        for name in check_sql_names()}
+
+
+@pytest.mark.parametrize("name", sorted(n for n, f in JOBS.items() if f is not None))
+def test_job_matches_check_statement(spark, sf001, name):
+    got = spark_rows(JOBS[name](spark, sf001))
+    want = rows_of(duck(sf001, check_sql(name)))
+    assert_same_rows(got, want)
