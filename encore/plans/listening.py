@@ -21,7 +21,10 @@ from encore.operators.ranking import (count_track_plays as count_plays, longest_
 from encore.operators.sessions import (DEFAULT_GAP_MS, build_sessions as sessions_with_tracks,
                                        session_summary, sessionize as mark_sessions,
                                        user_history as history_of)
+from encore.operators.session_store import read_sessions_table as read_table
+from encore.operators.session_store import write_sessions_table as write_table
 from encore.plans.flagship import DEFAULT_SESSIONS, DEFAULT_TRACKS, top_tracks_from_plays
+from encore.session import scratch_path
 from encore.sources import tables
 
 # Idle gaps (ms) compared by session_count_by_gap.
@@ -330,3 +333,18 @@ def approx_distinct_tracks_per_user(spark: SparkSession, tables_dir: str) -> Dat
 def approx_top_tracks(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
     """Tracks above ``share`` of all valid plays."""
     return log_stats.heavy_hitter_tracks(_plays(spark, tables_dir), share)
+
+
+# --- stored tables -------------------------------------------------------------------
+
+def write_sessions_table(spark: SparkSession, tables_dir: str, table_path: str | None = None,
+                         gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Store all sessions partitioned by month and return the table read back.
+
+    Without ``table_path`` a fresh folder under the shared checkpoint folder
+    is used.
+    """
+    path = table_path or scratch_path(spark, "sessions-table")
+    write_table(sessions_with_tracks(_plays(spark, tables_dir), gap_ms), path)
+    return read_table(spark, path, "user_id string, session_start timestamp, session_end timestamp, "
+                                   "plays bigint, tracks array<string>")

@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.files import exists as path_exists
+from encore.sources.files import hadoop_path
+
 # Report header, in column order.
 REPORT_HEADER = ["count", "musicbrainz-track-id", "track-name", "musicbrainz-artist-id", "artist-name"]
 REPORT_SOURCE_COLUMNS = ["count", "track_id", "track_name", "artist_id", "artist_name"]
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system and path object for ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = hadoop_path(spark, path)
-    return fs.exists(p)
-
-
 def write_report(report: DataFrame, path: str) -> None:
     """Write the report rows as one CSV part file with the report header.
 
