@@ -25,9 +25,14 @@ def build_session(app_name: str = "encore", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or get a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
+    settings = dict(BASE_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**BASE_CONF, **(conf or {})}.items():
+        if master.startswith("local"):
+            # in local mode the driver JVM runs every task
+            settings["spark.driver.memory"] = "8g"
+    settings.update(conf or {})
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
