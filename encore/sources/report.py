@@ -17,11 +17,15 @@ def write_report(report: DataFrame, path: str) -> None:
     """Write the report rows as one CSV part file with the report header.
 
     ``report`` has the columns count, track_id, track_name, artist_id,
-    artist_name. The folder must not exist; nulls are written as empty fields.
+    artist_name. The folder must not exist; nulls are written as empty fields
+    and outer spaces of names are kept (a name of one space stays one space);
+    an empty name cannot be told from a null one in the file and reads back
+    as null.
     The report is small (k tracks times their spellings), so one task writes it.
     """
     out = report.select(*[F.col(src).alias(dst) for src, dst in zip(REPORT_SOURCE_COLUMNS, REPORT_HEADER)])
-    out.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    (out.coalesce(1).write.mode("errorifexists").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

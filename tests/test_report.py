@@ -14,7 +14,7 @@ def fresh(name):
 
 
 def test_round_trip_keeps_values(spark):
-    rows = [(3, "t1", '12" Mix, B', "a1", '"Big" Al'), (2, "t2", None, None, "坂本"),
+    rows = [(3, "t1", '12" Mix, B', "a1", '"Big" Al'), (2, "t2", None, None, "坂本"), (2, "t4", " ", None, " x "),
             (1, "t3", "Город, é", "a3", "Ωμέγα 🎵")]
     path = fresh("r")
     write_report(spark.createDataFrame(rows, SCHEMA), path)
