@@ -22,8 +22,10 @@ slice (``bucket_ms``, one hour by default):
    number of sessions begun so far into the following slices.
 
 The plays are shuffled once, by (listener, slice); the summaries are small.
-The same code merges intervals (stored sessions plus new plays), which the
-incremental and streaming jobs use.
+``assign_sessions`` handles intervals (stored sessions plus new plays, as the
+incremental and streaming jobs need); ``assign_play_sessions`` is the
+single-pass form for plays, where each slice's first play is the only one
+that looks back past its own slice.
 """
 
 from __future__ import annotations
@@ -96,6 +98,53 @@ def assign_sessions(items: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "
                    "_opened_before"))
 
 
+def assign_play_sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "user_id",
+                         ms: str = "ms", bucket_ms: int = DEFAULT_BUCKET_MS,
+                         keep_previous: bool = False) -> DataFrame:
+    """``assign_sessions`` for single plays (``start = end = ms``), in one pass over the plays.
+
+    Inside a slice the previous play comes from ``lag``; only each slice's
+    first play needs the summary of earlier slices, which also carries the
+    open session's start and the number of sessions begun. The plays are
+    shuffled once, by (key, slice), and joined back to the small summary on
+    the same keys.
+    """
+    _check_gap(gap_ms)
+    if bucket_ms <= 0:
+        raise ValueError("bucket_ms must be positive")
+    x = plays.withColumn(_B, F.floor(F.col(ms) / F.lit(bucket_ms)).cast("long"))
+    in_slice = Window.partitionBy(key, _B).orderBy(ms)
+    upto = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    x = (x.withColumn("_prev", F.lag(ms).over(in_slice))
+          .withColumn("_opens", F.coalesce((F.col(ms) - F.col("_prev")) > F.lit(gap_ms), F.lit(False))))
+    x = (x.withColumn("_run_start", F.max(F.when(F.col("_opens"), F.col(ms))).over(upto))
+          .withColumn("_run_no", F.sum(F.col("_opens").cast("long")).over(upto)))
+    by_key = Window.partitionBy(key).orderBy(_B)
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    slices = (x.groupBy(key, _B)
+              .agg(F.min(ms).alias("_first"), F.max(ms).alias("_last"),
+                   F.sum(F.col("_opens").cast("long")).alias("_n_inner"),
+                   F.max(F.when(F.col("_opens"), F.col(ms))).alias("_last_inner"))
+              .withColumn("_prev_slice_end", F.lag("_last").over(by_key))
+              .withColumn("_first_opens", F.col("_prev_slice_end").isNull()
+                          | ((F.col("_first") - F.col("_prev_slice_end")) > F.lit(gap_ms)))
+              .withColumn("_slice_start", F.coalesce(F.col("_last_inner"),
+                                                     F.when(F.col("_first_opens"), F.col("_first"))))
+              .withColumn("_carry_start", F.last("_slice_start", ignorenulls=True).over(earlier))
+              .withColumn("_opened_before", F.coalesce(
+                  F.sum(F.col("_n_inner") + F.col("_first_opens").cast("long")).over(earlier), F.lit(0)))
+              .select(key, _B, "_first", "_prev_slice_end", "_first_opens", "_carry_start", "_opened_before"))
+    z = x.join(slices, [key, _B])
+    first_start = F.when(F.col("_first_opens"), F.col("_first"))
+    z = (z.withColumn("session_start_ms", F.coalesce(F.col("_run_start"), first_start, F.col("_carry_start")))
+          .withColumn("session_no", F.col("_opened_before") + F.col("_first_opens").cast("long")
+                      + F.col("_run_no")))
+    if keep_previous:
+        z = z.withColumn("previous_end_ms", F.coalesce(F.col("_prev"), F.col("_prev_slice_end")))
+    return z.drop(_B, "_prev", "_opens", "_run_start", "_run_no", "_first", "_prev_slice_end",
+                  "_first_opens", "_carry_start", "_opened_before")
+
+
 def sessionize(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "user_id",
                ts: str = "ts", bucket_ms: int = DEFAULT_BUCKET_MS,
                keep_previous: bool = False) -> DataFrame:
@@ -107,8 +156,8 @@ def sessionize(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "user_
     previous play is kept as ``previous_end_ms``.
     """
     x = plays.withColumn("ms", epoch_millis(ts))
-    return assign_sessions(x, gap_ms, key=key, start="ms", end="ms", bucket_ms=bucket_ms,
-                           keep_previous_end=keep_previous)
+    return assign_play_sessions(x, gap_ms, key=key, ms="ms", bucket_ms=bucket_ms,
+                                keep_previous=keep_previous)
 
 
 def session_summary(sessionized: DataFrame, key: str = "user_id", ts: str = "ts") -> DataFrame:

@@ -2,10 +2,11 @@
 
 import pytest
 
-from encore.plans import check_sql, check_sql_names, flagship, listening
+from encore.plans import check_sql, check_sql_names, feed, flagship, listening, log_files
 from tests.helpers import assert_same_rows, duck, rows_of, spark_rows
 
-JOBS = {name: getattr(listening, name, None) or getattr(flagship, name, None)
+MODULES = [flagship, listening, feed, log_files]
+JOBS = {name: next((getattr(m, name) for m in MODULES if hasattr(m, name)), None)
         for name in check_sql_names()}
 
 
