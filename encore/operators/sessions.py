@@ -38,7 +38,7 @@ from encore.functions.plays import epoch_millis
 DEFAULT_GAP_MS = 20 * 60 * 1000
 DEFAULT_BUCKET_MS = 60 * 60 * 1000
 
-_B = "_slice"
+_B = "time_slice"
 
 
 def _check_gap(gap_ms: int) -> None:
@@ -107,7 +107,8 @@ def assign_play_sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: st
     first play needs the summary of earlier slices, which also carries the
     open session's start and the number of sessions begun. The plays are
     shuffled once, by (key, slice), and joined back to the small summary on
-    the same keys.
+    the same keys. The slice number stays in the output as ``time_slice`` so
+    later steps that work per listener and slice reuse that partitioning.
     """
     _check_gap(gap_ms)
     if bucket_ms <= 0:
@@ -141,7 +142,7 @@ def assign_play_sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: st
                       + F.col("_run_no")))
     if keep_previous:
         z = z.withColumn("previous_end_ms", F.coalesce(F.col("_prev"), F.col("_prev_slice_end")))
-    return z.drop(_B, "_prev", "_opens", "_run_start", "_run_no", "_first", "_prev_slice_end",
+    return z.drop("_prev", "_opens", "_run_start", "_run_no", "_first", "_prev_slice_end",
                   "_first_opens", "_carry_start", "_opened_before")
 
 
@@ -151,7 +152,8 @@ def sessionize(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "user_
     """Mark every play with its session.
 
     Takes valid plays (non-null key and time) and adds ``ms`` (the time in
-    whole milliseconds), ``session_start_ms`` and ``session_no``. All other
+    whole milliseconds), ``session_start_ms``, ``session_no`` and
+    ``time_slice`` (the hour the plays were partitioned by). All other
     columns pass through. With ``keep_previous`` the time of the listener's
     previous play is kept as ``previous_end_ms``.
     """
@@ -220,21 +222,20 @@ def ordered_session_plays(sessionized: DataFrame) -> DataFrame:
     """Add ``prev_track_id``: the track of the previous play in the same session.
 
     Plays inside a session are ordered by time, equal times by track id. The
-    window is partitioned by session start *and* the play's hour, and each
-    hour's first play takes its predecessor from a small per-hour summary, so
-    a very long session is still spread over many tasks.
+    window runs per listener and time slice, the partitioning the plays
+    already have after ``sessionize``, so no further shuffle of the plays is
+    needed; each slice's first play takes its predecessor from a small
+    per-slice summary of the listener's earlier slice.
     """
-    order_key = F.struct(F.col("ts"), F.col("track_id"))
-    x = sessionized.withColumn("_k", order_key).withColumn(
-        _B, F.floor(F.col("ms") / F.lit(DEFAULT_BUCKET_MS)).cast("long"))
-    sess = ["user_id", "session_start_ms"]
-    last_in_slice = (x.groupBy(*sess, _B).agg(F.max("_k").alias("_slice_last"))
-                     .withColumn("_carry", F.lag("_slice_last").over(
-                         Window.partitionBy(*sess).orderBy(_B)))
-                     .select(*sess, _B, F.col("_carry.track_id").alias("_carry_track")))
-    y = x.join(last_in_slice, [*sess, _B])
-    w = Window.partitionBy(*sess, _B).orderBy("_k")
+    key = F.struct(F.col("ts"), F.col("track_id"), F.col("session_start_ms"))
+    w = Window.partitionBy("user_id", _B).orderBy("ts", "track_id")
+    x = sessionized.withColumn("_prev", F.lag(key).over(w))
+    last_of_slice = (x.groupBy("user_id", _B).agg(F.max(key).alias("_last"))
+                     .withColumn("_carry", F.lag("_last").over(Window.partitionBy("user_id").orderBy(_B)))
+                     .select("user_id", _B, "_carry"))
+    y = x.join(last_of_slice, ["user_id", _B])
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return (y.withColumn("prev_track_id",
-                         F.coalesce(F.lag("track_id").over(w),
-                                    F.when(F.row_number().over(w) == 1, F.col("_carry_track"))))
-             .drop("_k", _B, "_carry_track"))
+                         F.when(prev.getField("session_start_ms") == F.col("session_start_ms"),
+                                prev.getField("track_id")))
+             .drop("_prev", "_carry"))

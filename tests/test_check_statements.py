@@ -6,7 +6,8 @@ from encore.plans import check_sql, check_sql_names, feed, flagship, listening,
 from tests.helpers import assert_same_rows, duck, rows_of, spark_rows
 
 MODULES = [flagship, listening, feed, log_files]
-JOBS = {name: next((getattr(m, name) for m in MODULES if hasattr(m, name)), None)
+JOBS = {name: next((getattr(m, name) for m in MODULES
+                    if getattr(getattr(m, name, None), "__module__", None) == m.__name__), None)
         for name in check_sql_names()}
 
 
