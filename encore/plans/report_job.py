@@ -13,8 +13,9 @@ path, and a restarted run with the same arguments either finishes the work or,
 when the report is already there, leaves it untouched. Any other existing
 data at the output path is refused.
 
-Run with ``spark-submit -m encore.plans.report_job`` or
-``python -m encore.plans.report_job INPUT OUTPUT N K GAP_MS INFER``.
+Run with ``spark-submit --py-files encore.zip encore/plans/report_job.py
+INPUT OUTPUT N K GAP_MS INFER`` or ``python -m encore.plans.report_job`` with
+the same arguments.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ WITH cleaned AS (
   FROM log_lines
 ), fields AS (
   SELECT *, string_split(t, chr(9)) AS fs FROM cleaned
-), judged AS (
+), checked AS (
   SELECT file_name, line_no, CASE
     WHEN t = '' THEN 'empty'
     WHEN fs[1] = 'userid' THEN 'header'
@@ -19,4 +19,4 @@ WITH cleaned AS (
   FROM fields
 )
 SELECT file_name, line_no, CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason
-FROM judged
+FROM checked

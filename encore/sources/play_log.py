@@ -61,7 +61,7 @@ def read_play_log_files(spark: SparkSession, path: str, quotes: bool = True) ->
 
 
 def check_play_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Judge every line: status 'ok' or 'rejected' and the first reason that applies.
+    """Check every line: status 'ok' or 'rejected' and the first reason that applies.
 
     Reasons, in order: 'empty', 'header' (first field exactly ``userid``),
     'field_count' (not six fields), 'bad_quote' (a field opens a double quote
@@ -95,10 +95,10 @@ def split_play_lines(lines: DataFrame, accepted_path: str, quarantine_path: str,
     line number), the line text and the reason. Returns the counts per status
     and reason, read back from what was written.
     """
-    judged = check_play_lines(lines, line)
-    accepted = parse_play_lines(judged.where(F.col("status") == "ok").drop("status", "reason"), line)
+    checked = check_play_lines(lines, line)
+    accepted = parse_play_lines(checked.where(F.col("status") == "ok").drop("status", "reason"), line)
     accepted.write.mode("errorifexists").parquet(accepted_path)
-    judged.where(F.col("status") == "rejected").drop("status").write.mode("errorifexists").parquet(
+    checked.where(F.col("status") == "rejected").drop("status").write.mode("errorifexists").parquet(
         quarantine_path)
     spark = lines.sparkSession
     ok = spark.read.parquet(accepted_path).select(F.lit("ok").alias("status"),

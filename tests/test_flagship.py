@@ -9,7 +9,7 @@ from tests.helpers import assert_same_rows, duck, rows_of, spark_rows
 
 BASE = datetime(2008, 4, 25, 12, 0, 0)
 
-# Seventeen plays by three users forming seven sessions at a 20-minute gap.
+# Seventeen made-up plays by three users forming seven sessions at a 20-minute gap.
 SMALL_LOG = [
     ("u1", 0, "t1"), ("u1", 1, "t1"), ("u1", 2, "t2"), ("u1", 3, "t3"),
     ("u1", 24, "t4"), ("u1", 25, "t1"), ("u1", 46, "t2"),

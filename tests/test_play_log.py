@@ -8,6 +8,8 @@ from encore.sources.play_log import check_play_lines, parse_play_lines, read_pla
 
 T = "\t"
 
+# All log lines below are made up for the tests.
+
 
 def parse(spark, lines, quotes=True):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no long, line string")
