@@ -35,6 +35,25 @@ def rebuilt_track_id(track_name: str = "track_name", artist_id: str = "artist_id
     return F.when(F.concat(*parts) != F.lit(""), joined)
 
 
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
+def utc_date(ts: str | Column = "ts") -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts: str | Column = "ts") -> Column:
+    """The UTC hour (0 to 23) of an instant."""
+    return F.pmod(F.floor(F.unix_micros(col_of(ts)) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+
+
+def utc_weekday(ts: str | Column = "ts") -> Column:
+    """The UTC weekday of an instant, 1 for Monday to 7 for Sunday."""
+    return (F.weekday(utc_date(ts)) + 1).cast("int")
+
+
 def utc_month(ts: str | Column = "ts") -> Column:
-    """The UTC month of a time as ``YYYY-MM`` (the session time zone is UTC)."""
-    return F.date_format(col_of(ts), "yyyy-MM")
+    """The UTC month of an instant as ``YYYY-MM``."""
+    return F.date_format(utc_date(ts), "yyyy-MM")

@@ -7,7 +7,7 @@ import warnings
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.plays import rebuilt_track_id, utc_month
+from encore.functions.plays import rebuilt_track_id, utc_date, utc_hour, utc_month, utc_weekday
 from encore.operators.ranking import top_k_per_group
 from encore.sources.tables import PLAY_COLUMNS
 
@@ -35,7 +35,7 @@ def top_tracks_per_user(plays: DataFrame, k: int = 10) -> DataFrame:
 
 def hourly_play_profile(plays: DataFrame) -> DataFrame:
     """Plays and distinct listeners for each of the 168 weekday-hour cells (Monday = 1)."""
-    cells = (plays.groupBy((F.weekday("ts") + 1).alias("weekday"), F.hour("ts").alias("hour"))
+    cells = (plays.groupBy(utc_weekday("ts").alias("weekday"), utc_hour("ts").alias("hour"))
              .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")))
     spark = plays.sparkSession
     grid = spark.range(7 * 24).select((F.col("id") / 24 + 1).cast("int").alias("weekday"),
@@ -63,7 +63,7 @@ def first_and_last_play_per_user(plays: DataFrame) -> DataFrame:
     """Each listener's first and last play, plays, active UTC days and distinct tracks."""
     return plays.groupBy("user_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
                                         F.count(F.lit(1)).alias("plays"),
-                                        F.countDistinct(F.to_date("ts")).alias("active_days"),
+                                        F.countDistinct(utc_date("ts")).alias("active_days"),
                                         F.countDistinct("track_id").alias("tracks"))
 
 

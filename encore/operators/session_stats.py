@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.plays import utc_date
 from encore.operators.ranking import (bounded_broadcast, longest_sessions, top_k,
                                       top_k_per_group, with_rank)
 from encore.operators.sessions import ordered_session_plays, session_summary, sessionize
@@ -159,9 +160,9 @@ def sessions_by_gap(plays: DataFrame, gaps_ms: list[int]) -> DataFrame:
 
 def daily_listening(sessionized: DataFrame, summary: DataFrame) -> DataFrame:
     """Per UTC day: plays, distinct listeners and sessions started that day."""
-    days = (sessionized.groupBy(F.to_date("ts").alias("day"))
+    days = (sessionized.groupBy(utc_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")))
-    started = (summary.groupBy(F.to_date("session_start").alias("day"))
+    started = (summary.groupBy(utc_date("session_start").alias("day"))
                .agg(F.count(F.lit(1)).alias("sessions_started")))
     return (days.join(started, "day", "left")
             .select("day", "plays", "listeners",

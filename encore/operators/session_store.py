@@ -113,6 +113,13 @@ def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays:
         return "already applied"
     before = read_merged_sessions(spark, path, before=batch).withColumn(
         "start_ms", epoch_millis("session_start")).withColumn("end_ms", epoch_millis("session_end"))
+    earliest = plays.select(F.min("ts")).first()[0]
+    if earliest is not None:
+        # a literal bound reaches the parquet scan, which skips row groups of old sessions
+        reach_back = F.lit(earliest) - F.expr(f"INTERVAL {gap_ms + 1} MILLISECONDS")
+        candidates = before.where(F.col("session_end") >= reach_back)
+    else:
+        candidates = before.limit(0)
     new = (plays.select("user_id", "ts")
            .select("user_id", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"),
                    F.lit(1).cast("long").alias("plays"))
@@ -120,7 +127,7 @@ def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays:
            .withColumn("end_ms", epoch_millis("session_end")))
     reach = new.groupBy("user_id").agg((F.min("start_ms") - gap_ms).alias("lo"),
                                        (F.max("end_ms") + gap_ms).alias("hi"))
-    touched = (before.join(reach, "user_id")
+    touched = (candidates.join(reach, "user_id")
                .where((F.col("end_ms") >= F.col("lo")) & (F.col("start_ms") <= F.col("hi")))
                .drop("lo", "hi"))
     items = touched.drop("month").unionByName(new)
