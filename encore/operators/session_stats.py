@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.plays import utc_date
+from encore.session import checkpoint_dir
 from encore.operators.ranking import (bounded_broadcast, longest_sessions, top_k,
                                       top_k_per_group, with_rank)
-from encore.operators.sessions import ordered_session_plays, session_summary, sessionize
+from encore.operators.sessions import assign_sessions, ordered_session_plays, sessionize
 
 SESSION_KEY = ["user_id", "session_start_ms"]
 
@@ -143,13 +144,32 @@ def session_size_quantiles(summary: DataFrame, probabilities: list[float],
 
 
 def sessions_by_gap(plays: DataFrame, gaps_ms: list[int]) -> DataFrame:
-    """For each gap: sessions, largest session and single-play sessions."""
+    """For each gap: sessions, largest session and single-play sessions.
+
+    Sessions at a wider gap are unions of consecutive sessions at a narrower
+    one, so the plays are sessionized once, at the smallest gap, and each
+    further level merges the previous level's sessions as intervals. Every
+    level is smaller than the one before; no level re-reads the plays. Each
+    level is checkpointed to the shared checkpoint folder.
+    """
     parts = []
-    for gap in gaps_ms:
-        summary = session_summary(sessionize(plays, gap))
-        parts.append(summary.agg(F.count(F.lit(1)).alias("sessions"),
-                                 F.max("plays").alias("largest_session_plays"),
-                                 F.count(F.when(F.col("plays") == 1, 1)).alias("single_play_sessions"))
+    level = None
+    for gap in sorted(set(gaps_ms)):
+        if level is None:
+            s = sessionize(plays.select("user_id", "ts"), gap)
+            level = s.groupBy("user_id", "session_start_ms").agg(
+                F.max("ms").alias("end_ms"), F.count(F.lit(1)).alias("plays"))
+        else:
+            merged = assign_sessions(level.withColumnRenamed("session_start_ms", "start_ms"), gap,
+                                     start="start_ms", end="end_ms")
+            level = merged.groupBy("user_id", "session_start_ms").agg(
+                F.max("end_ms").alias("end_ms"), F.sum("plays").alias("plays"))
+        # each level is read several times by the next; checkpointing keeps its plan flat
+        checkpoint_dir(level.sparkSession)
+        level = level.checkpoint(eager=True)
+        parts.append(level.agg(F.count(F.lit(1)).alias("sessions"),
+                               F.max("plays").alias("largest_session_plays"),
+                               F.count(F.when(F.col("plays") == 1, 1)).alias("single_play_sessions"))
                      .select(F.lit(gap).cast("long").alias("gap_ms"), "sessions",
                              "largest_session_plays", "single_play_sessions"))
     out = parts[0]
