@@ -132,3 +132,22 @@ def test_idle_gap_histogram_sums_to_plays_minus_users(spark):
 def test_epoch_millis_rounds_down(spark):
     df = spark.sql("select timestamp'1969-12-31 23:59:59.9995' as t")
     assert df.select(epoch_millis("t")).first()[0] == -1
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 300_000), st.sampled_from(["x", "y", "z"])),
+                max_size=50))
+def test_transitions_across_slices_match_plain_model(spark, rows):
+    from encore.operators.session_stats import ordered_within_sessions, track_transitions
+    gap = 40_000
+    data = [(u, datetime(2009, 1, 1) + timedelta(milliseconds=ms), t) for u, ms, t in rows]
+    s = sessionize(plays(spark, data), gap, bucket_ms=9_000)
+    got = {(r.from_track_id, r.to_track_id): r.transitions
+           for r in track_transitions(ordered_within_sessions(s)).collect()}
+    want = {}
+    for user in {u for u, _, _ in rows}:
+        mine = sorted((ms, t) for u, ms, t in rows if u == user)
+        for (ms0, t0), (ms1, t1) in zip(mine, mine[1:]):
+            if ms1 - ms0 <= gap:
+                want[(t0, t1)] = want.get((t0, t1), 0) + 1
+    assert got == want
