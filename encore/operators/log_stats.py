@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import warnings
 
 from pyspark.sql import DataFrame
@@ -170,13 +171,43 @@ def approx_distinct_per_group(plays: DataFrame, group: str, counted: str, name:
     return plays.groupBy(group).agg(F.approx_count_distinct(counted, rsd).alias(name))
 
 
-def heavy_hitter_tracks(plays: DataFrame, share: float = 0.001) -> DataFrame:
-    """Tracks whose play count exceeds ``share`` of all plays, with their counts.
+def _misra_gries(counters: int):
+    """Per-partition Misra–Gries summary over Arrow batches of ``track_id``.
 
-    Counts are combined per task before the shuffle, so each task keeps one
-    counter per distinct track it sees; the reported counts are exact, which
-    lies within any error bound.
+    Keeps at most ``counters`` counts (plus one batch's distinct ids while a
+    batch is folded in); each reduction subtracts the (counters+1)-th largest
+    count from all and drops those that reach zero.
     """
+    import pandas as pd
+
+    def summarize(batches):
+        counts = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = counts.add(pdf["track_id"].value_counts(), fill_value=0)
+            if len(counts) > counters:
+                cut = counts.nlargest(counters + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        yield pd.DataFrame({"track_id": counts.index.astype(str), "c": counts.to_numpy(dtype="int64")})
+
+    return summarize
+
+
+def heavy_hitter_tracks(plays: DataFrame, share: float = 0.001, error: float = 0.0001) -> DataFrame:
+    """Tracks above ``share`` of all plays, found with mergeable Misra–Gries summaries.
+
+    Every partition summarises its plays with at most ``ceil(1/error)``
+    counters, so memory does not grow with the number of tracks; the
+    summaries are added up and reduced once more the same way (Agarwal et al.,
+    "Mergeable Summaries", 2012). Each estimate undercounts its track by at
+    most ``error`` times the number of plays P, so reporting estimates above
+    ``(share - error)·P`` returns every track above ``share·P`` and none below
+    ``(share - error)·P``.
+    """
+    counters = int(math.ceil(1.0 / error))
     total = plays.select(F.count(F.lit(1))).scalar()
-    counts = plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("est_count"))
-    return counts.where(F.col("est_count") > total * F.lit(share))
+    partial = plays.select("track_id").mapInPandas(_misra_gries(counters), "track_id string, c long")
+    summed = partial.groupBy("track_id").agg(F.sum("c").alias("c"))
+    cut = summed.orderBy(F.desc("c")).limit(counters + 1).select(
+        F.when(F.count(F.lit(1)) > counters, F.min("c")).otherwise(F.lit(0))).scalar()
+    estimates = summed.select("track_id", (F.col("c") - cut).alias("est_count"))
+    return estimates.where(F.col("est_count") > total * F.lit(share - error))

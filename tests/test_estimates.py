@@ -53,3 +53,24 @@ def test_session_size_quantiles(spark, sf001):
         below = sum(1 for s in sizes if s < v)
         upto = sum(1 for s in sizes if s <= v)
         assert below - 0.01 * n <= p * n <= upto + 0.01 * n
+
+
+def test_heavy_hitters_with_few_counters(spark):
+    import numpy as np
+    # a made-up skewed play distribution over 300 tracks, spread over several partitions
+    rng = np.random.default_rng(1)
+    ids = rng.zipf(1.4, 20_000) % 300
+    plays = spark.createDataFrame([(f"t{i:03d}",) for i in ids], "track_id string").repartition(6)
+    total = len(ids)
+    share, error = 0.02, 0.005
+    got = {r.track_id: r.est_count for r in heavy_hitter_tracks(plays, share, error).collect()}
+    exact = {}
+    for i in ids:
+        exact[f"t{i:03d}"] = exact.get(f"t{i:03d}", 0) + 1
+    for t, c in exact.items():
+        if c > share * total:
+            assert t in got
+        if c < (share - error) * total:
+            assert t not in got
+        if t in got:
+            assert abs(got[t] - c) <= error * total
