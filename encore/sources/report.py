@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.sources.files import exists as path_exists
-from encore.sources.files import hadoop_path
 
 # Report header, in column order.
 REPORT_HEADER = ["count", "musicbrainz-track-id", "track-name", "musicbrainz-artist-id", "artist-name"]

@@ -60,3 +60,15 @@ def test_collisions_and_quality_checks(spark):
     q = {r.check: r.rows for r in play_log_quality_summary(df).collect()}
     assert q["total"] == 5 and q["extra_copy"] == 1 and q["blank_name"] == 2
     assert q["incomplete"] == 3 and q["null_user_id"] == 1 and q["null_track_name"] == 3
+
+
+def test_quality_limits_stop_or_warn(spark):
+    from encore.operators.log_stats import enforce_quality
+    rows = [("u", T, None, None, "t", None), (None, T, None, None, "t", None)]
+    summary = play_log_quality_summary(spark.createDataFrame(rows, SCHEMA))
+    with pytest.raises(ValueError):
+        enforce_quality(summary, {"null_user_id": 0.25})
+    with pytest.warns(UserWarning):
+        counts = enforce_quality(summary, {"null_user_id": 0.25}, fail=False)
+    assert counts["null_user_id"] == 1 and counts["total"] == 2
+    assert enforce_quality(summary, {"null_user_id": 0.5})["total"] == 2

@@ -75,3 +75,20 @@ def test_file_reader_matches_line_parser(spark):
     from_files = sorted(tuple(r) for r in read_play_log_files(spark, folder).collect())
     from_lines = sorted(tuple(r)[1:] for r in parse(spark, lines).values())
     assert from_files == from_lines
+
+
+def test_split_writes_plays_and_quarantine(spark):
+    from encore.sources.play_log import split_play_lines
+    lines = [T.join(["u", "2009-05-04T23:08:57Z", "a", "b", "c", "d"]),
+             T.join(["u", "later", "a", "b", "c", "d"]),
+             ""]
+    df = spark.createDataFrame([("f.tsv", i + 1, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    work = tempfile.mkdtemp(prefix="split-test-")
+    counts = {(r.status, r.reason): r.lines for r in split_play_lines(
+        df, os.path.join(work, "plays"), os.path.join(work, "quarantine")).collect()}
+    assert counts == {("ok", None): 1, ("rejected", "bad_time"): 1, ("rejected", "empty"): 1}
+    plays = spark.read.parquet(os.path.join(work, "plays")).collect()
+    assert [(p.file_name, p.line_no, p.user_id) for p in plays] == [("f.tsv", 1, "u")]
+    bad = sorted((r.line_no, r.reason, r.line) for r in spark.read.parquet(os.path.join(work, "quarantine")).collect())
+    assert bad == [(2, "bad_time", lines[1]), (3, "empty", "")]
