@@ -21,7 +21,8 @@ slice (``bucket_ms``, one hour by default):
 3. A second per-slice summary carries the open session's start and the
    number of sessions begun so far into the following slices.
 
-The plays are shuffled once, by (listener, slice); the summaries are small.
+The plays are shuffled once, by (listener, slice); the summaries are small
+and read the same shuffle output as the per-play steps.
 ``assign_sessions`` handles intervals (stored sessions plus new plays, as the
 incremental and streaming jobs need); ``assign_play_sessions`` is the
 single-pass form for plays, where each slice's first play is the only one
@@ -113,7 +114,11 @@ def assign_play_sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: st
     _check_gap(gap_ms)
     if bucket_ms <= 0:
         raise ValueError("bucket_ms must be positive")
-    x = plays.withColumn(_B, F.floor(F.col(ms) / F.lit(bucket_ms)).cast("long"))
+    # One explicit shuffle by (key, slice); the per-slice summary below reads the same
+    # shuffle output, so Spark reuses it instead of shuffling the plays again.
+    x = (plays.withColumn(_B, F.floor(F.col(ms) / F.lit(bucket_ms)).cast("long"))
+         .where(F.col(key).isNotNull() & F.col(_B).isNotNull())
+         .repartition(key, _B))
     in_slice = Window.partitionBy(key, _B).orderBy(ms)
     upto = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     x = (x.withColumn("_prev", F.lag(ms).over(in_slice))
@@ -122,10 +127,13 @@ def assign_play_sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: st
           .withColumn("_run_no", F.sum(F.col("_opens").cast("long")).over(upto)))
     by_key = Window.partitionBy(key).orderBy(_B)
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    # a hash over every column keeps the summary's input the same as the main
+    # branch's, which is what lets the two share the shuffle
+    every_column = F.max(F.xxhash64(*[F.col(c) for c in x.columns])).alias("_rows")
     slices = (x.groupBy(key, _B)
               .agg(F.min(ms).alias("_first"), F.max(ms).alias("_last"),
                    F.sum(F.col("_opens").cast("long")).alias("_n_inner"),
-                   F.max(F.when(F.col("_opens"), F.col(ms))).alias("_last_inner"))
+                   F.max(F.when(F.col("_opens"), F.col(ms))).alias("_last_inner"), every_column)
               .withColumn("_prev_slice_end", F.lag("_last").over(by_key))
               .withColumn("_first_opens", F.col("_prev_slice_end").isNull()
                           | ((F.col("_first") - F.col("_prev_slice_end")) > F.lit(gap_ms)))
@@ -134,8 +142,9 @@ def assign_play_sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: st
               .withColumn("_carry_start", F.last("_slice_start", ignorenulls=True).over(earlier))
               .withColumn("_opened_before", F.coalesce(
                   F.sum(F.col("_n_inner") + F.col("_first_opens").cast("long")).over(earlier), F.lit(0)))
-              .select(key, _B, "_first", "_prev_slice_end", "_first_opens", "_carry_start", "_opened_before"))
-    z = x.join(slices, [key, _B])
+              .select(key, _B, "_first", "_prev_slice_end", "_first_opens", "_carry_start", "_opened_before",
+                      "_rows"))
+    z = x.join(slices, [key, _B]).where(F.col("_rows").isNotNull()).drop("_rows")
     first_start = F.when(F.col("_first_opens"), F.col("_first"))
     z = (z.withColumn("session_start_ms", F.coalesce(F.col("_run_start"), first_start, F.col("_carry_start")))
           .withColumn("session_no", F.col("_opened_before") + F.col("_first_opens").cast("long")
