@@ -32,3 +32,17 @@ def test_plays_are_shuffled_by_listener_and_hour(spark, sf0001):
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf0001):
     plan = executed_plan(listening.top_tracks_per_user(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_plays_are_shuffled_once_for_sessions(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed_plan(listening.sessionize(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    final = plan.split("== Initial Plan ==")[0]
+    # the per-slice summary reads the plays' shuffle instead of shuffling them again
+    shuffles = [line for line in final.splitlines()
+                if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+    assert len(shuffles) == 1
+    assert "ReusedExchange" in final
