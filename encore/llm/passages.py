@@ -20,11 +20,12 @@ of the corpus, so a bucket's memory doesn't.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ from encore.llm.common import size_groups
 
 GROUP_BYTES = 16 << 20
 SLICE = 1 << 18
-BUCKET_BYTES = 8 << 20
+ANCHOR_BUCKET_BYTES = 32 << 20
+FRAGMENT_BUCKET_BYTES = 8 << 20
 U64 = np.uint64
 # Odd multipliers of the gram hash, one for each doubling of its length.
 STEPS = [U64(0x9E3779B97F4A7C15), U64(0xC2B2AE3D27D4EB4F), U64(0x165667B19E3779F9), U64(0x27D4EB2F165667C5),
@@ -165,6 +167,26 @@ def _pack(values: np.ndarray, order: np.ndarray, cuts: np.ndarray) -> list[bytes
     return [data[a * size:b * size] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
 
+def _compress(blobs: Iterable[bytes]) -> list[bytes]:
+    """Blobs as they travel: numbers column by column and text both shrink well, and shuffles take disk."""
+    return list(map(zstandard.ZstdCompressor(level=1).compress, blobs))
+
+
+def _unpack(blobs: Iterable[bytes]) -> bytes:
+    return b"".join(map(zstandard.ZstdDecompressor().decompress, blobs))
+
+
+def _pack_columns(values: np.ndarray, order: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    """Compressed rows of ``values``, stored column by column."""
+    table = values[order]
+    return _compress(table[a:b].T.tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+
+
+def _unpack_columns(blobs: Iterable[bytes], width: int) -> np.ndarray:
+    tables = [np.frombuffer(b, np.uint32).reshape(width, -1).T for b in map(zstandard.ZstdDecompressor().decompress, blobs)]
+    return np.concatenate(tables)
+
+
 def _cuts(sorted_keys: np.ndarray) -> np.ndarray:
     """Start of every run of equal keys, and the end."""
     if not len(sorted_keys):
@@ -212,17 +234,16 @@ def _send_anchors(kind: Passages, buckets: int) -> Callable[[Iterator[pd.DataFra
                 to = np.where(ask, ((anchor >> U64(32)) % U64(buckets)).astype(np.int64), -1 - (row % buckets))
                 by = np.argsort(to, kind="stable")
                 cut = _cuts(to[by])
-                yield pd.DataFrame({"bucket": to[by][cut[:-1]], "row": _pack(row, by, cut), "span": _pack(span, by, cut),
-                                    "several": _pack(several, by, cut)})
+                yield pd.DataFrame({"bucket": to[by][cut[:-1]], "row": _compress(_pack(row, by, cut)),
+                                    "span": _pack_columns(span, by, cut), "several": _compress(_pack(several, by, cut))})
     return send
 
 
 def _answer_anchors(kind: Passages) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     def answer(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        row = np.frombuffer(b"".join(group["row"]), np.int64)
-        span = np.frombuffer(b"".join(group["span"]), np.uint32).reshape(-1, 3)
+        row, span = np.frombuffer(_unpack(group["row"]), np.int64), _unpack_columns(group["span"], 3)
         if key[0] >= 0:
-            known = np.frombuffer(b"".join(group["several"]), bool)
+            known = np.frombuffer(_unpack(group["several"]), bool)
             order, cuts, many = _repeated(span[:, 0], row, known, kind.inside)
             keep = np.zeros(len(row), bool)
             keep[order] = np.repeat(many, np.diff(cuts))
@@ -247,6 +268,19 @@ def _first_places(texts: list[bytes], order: np.ndarray, begin: np.ndarray) -> n
     return np.fromiter((first[t] for t in texts), np.int64, len(texts))
 
 
+def _joined(doc: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Disjoint ``(document, begin, end)`` rows that cover the same units as the given spans."""
+    if not len(doc):
+        return np.zeros((0, 3), np.int64)
+    low = (doc.astype(np.int64) << 33) + begin
+    order = np.argsort(low, kind="stable")
+    low = low[order]
+    reach = np.maximum.accumulate(low + size[order])
+    heads = np.flatnonzero(np.concatenate(([True], low[1:] > reach[:-1])))
+    tails = np.concatenate((heads[1:] - 1, [len(low) - 1]))
+    return np.stack([low[heads] >> 33, low[heads] & ((1 << 33) - 1), reach[tails] & ((1 << 33) - 1)], 1)
+
+
 def _send_fragments(kind: Passages, buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     more = kind.window - 1
 
@@ -269,15 +303,25 @@ def _send_fragments(kind: Passages, buckets: int) -> Callable[[Iterator[pd.DataF
                 span, sizes = np.concatenate(spans[lo:hi]), [len(s) for s in spans[lo:hi]]
                 row, place = np.repeat(rows[lo:hi], sizes), np.repeat(ids[lo:hi], sizes)
                 later = _places(_first_places(pieces, place, span[:, 1]), place, span[:, 1], kind.inside)
-                to = np.where(later, -1 - (row % buckets), span[:, 0].astype(np.int64) % buckets)
-                by = np.argsort(to, kind="stable")
+                covered = _joined(np.repeat(np.arange(len(sizes)), sizes)[later], span[later, 1], span[later, 2] + np.uint32(more))
+                doc, cover = covered[:, 0], covered[:, 1:]
+                settled = np.stack([np.zeros(len(doc), np.int64), cover[:, 0], cover[:, 1] - cover[:, 0] - more], 1).astype(np.uint32)
+                order = np.argsort(doc, kind="stable")
+                cut = _cuts(doc[order])
+                owner = rows[lo:hi][doc[order][cut[:-1]]]
+                none = [b""] * len(owner)
+                yield pd.DataFrame({"bucket": -1 - owner % buckets, "row": _compress(r.tobytes() for r in owner),
+                                    "place": none, "span": _pack_columns(settled, order, cut), "size": none, "text": none})
+                to = span[:, 0].astype(np.int64) % buckets
+                by = np.flatnonzero(~later)
+                by = by[np.argsort(to[by], kind="stable")]
                 cut = _cuts(to[by])
                 order = by.tolist()
-                text = [b"" if to[order[a]] < 0 else b"".join([pieces[i] for i in order[a:b]])
-                        for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
+                text = _compress(b"".join([pieces[i] for i in order[a:b]]) for a, b in zip(cut[:-1].tolist(), cut[1:].tolist()))
                 size = np.fromiter(map(len, pieces), np.uint32, len(pieces))
-                yield pd.DataFrame({"bucket": to[by][cut[:-1]], "row": _pack(row, by, cut), "place": _pack(place, by, cut),
-                                    "span": _pack(span, by, cut), "size": _pack(size, by, cut), "text": text})
+                yield pd.DataFrame({"bucket": to[by][cut[:-1]], "row": _compress(_pack(row, by, cut)),
+                                    "place": _compress(_pack(place, by, cut)), "span": _pack_columns(span, by, cut),
+                                    "size": _compress(_pack(size, by, cut)), "text": text})
     return send
 
 
@@ -288,15 +332,15 @@ def _answer_fragments(kind: Passages, resolve: Resolve) -> Callable[[tuple, pd.D
     more = kind.window - 1
 
     def answer(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        row = np.frombuffer(b"".join(group["row"]), np.int64)
-        span = np.frombuffer(b"".join(group["span"]), np.uint32).reshape(-1, 3).astype(np.int64)
+        row, span = np.frombuffer(_unpack(group["row"]), np.int64), _unpack_columns(group["span"], 3).astype(np.int64)
         begin, end = span[:, 1], span[:, 1] + span[:, 2] + more
-        if key[0] < 0:  # later copies, settled where they were found
-            found = [(row, begin, end)]
+        if key[0] < 0:  # later copies, settled where they were found; one row for each document
+            size = [len(_unpack_columns([s], 3)) for s in group["span"]]
+            found = [(np.repeat(row, size), begin, end)]
         else:
-            place = np.frombuffer(b"".join(group["place"]), np.int64)
-            size = np.frombuffer(b"".join(group["size"]), np.uint32)
-            data, at = b"".join(group["text"]), np.concatenate(([0], np.cumsum(size, dtype=np.int64))).tolist()
+            place = np.frombuffer(_unpack(group["place"]), np.int64)
+            size = np.frombuffer(_unpack(group["size"]), np.uint32)
+            data, at = _unpack(group["text"]), np.concatenate(([0], np.cumsum(size, dtype=np.int64))).tolist()
             texts = [data[a:b] for a, b in zip(at[:-1], at[1:])]
             first = _first_places(texts, place, begin)
             later = _places(first, place, begin, kind.inside)
@@ -308,10 +352,8 @@ def _answer_fragments(kind: Passages, resolve: Resolve) -> Callable[[tuple, pd.D
                 if len(hit):
                     found.append((np.full(len(hit), row[i]), begin[i] + hit[:, 0], begin[i] + hit[:, 1] + more))
         row, begin, end = (np.concatenate(x) for x in zip(*found))
-        by = np.argsort(row, kind="stable")
-        cut = _cuts(row[by])
-        return pd.DataFrame({"row": row[by][cut[:-1]],
-                             "span": _pack(np.stack([begin, end], 1).astype(np.uint32), by, cut)})
+        each = np.arange(len(row) + 1)
+        return pd.DataFrame({"row": row, "span": _pack(np.stack([begin, end], 1).astype(np.uint32), each[:-1], each)})
     return answer
 
 
@@ -324,13 +366,7 @@ def runs_of(flags: np.ndarray) -> np.ndarray:
 def union_spans(spans: list[bytes]) -> np.ndarray:
     """Sorted disjoint ``(begin, end)`` rows that cover the packed spans; touching ones become one."""
     all_spans = np.frombuffer(b"".join(spans), np.uint32).reshape(-1, 2).astype(np.int64)
-    if not len(all_spans):
-        return all_spans
-    all_spans = all_spans[np.argsort(all_spans[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(all_spans[:, 1])
-    new = np.concatenate(([True], all_spans[1:, 0] > reach[:-1]))
-    heads = np.flatnonzero(new)
-    return np.stack([all_spans[heads, 0], reach[np.concatenate((heads[1:] - 1, [len(reach) - 1]))]], 1)
+    return _joined(np.zeros(len(all_spans), np.int64), all_spans[:, 0], all_spans[:, 1] - all_spans[:, 0])[:, 1:]
 
 
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str, kind: Passages, resolve: Resolve) -> DataFrame:
@@ -346,9 +382,9 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, kind: Passages,
     rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"),
                        F.coalesce(F.col(id_col).cast("bigint"), F.lit((1 << 63) - 1)).alias("place"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    buckets = max(16, -(-size // BUCKET_BYTES))
+    anchor_buckets, buckets = max(16, -(-size // ANCHOR_BUCKET_BYTES)), max(16, -(-size // FRAGMENT_BUCKET_BYTES))
     rows = rows.repartition("row")  # one shuffle of the texts serves all three passes
-    asked = (rows.mapInPandas(_send_anchors(kind, buckets), "bucket bigint, row binary, span binary, several binary")
+    asked = (rows.mapInPandas(_send_anchors(kind, anchor_buckets), "bucket bigint, row binary, span binary, several binary")
              .groupBy("bucket").applyInPandas(_answer_anchors(kind), "row bigint, span binary"))
     shared = asked.groupBy("row").agg(F.collect_list("span").alias("spans"))
     found = (rows.join(shared, "row").select("row", "place", "text", "spans")
