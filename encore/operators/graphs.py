@@ -1,7 +1,7 @@
 """Track graphs built from sessions: transition PageRank and co-listening components.
 
 Both algorithms iterate DataFrame steps from the driver, reading back one or
-two numbers per round (a change measure), never rows. Every few rounds the
+two numbers per round (a change measure), never rows. Every round the
 working table is checkpointed to the shared checkpoint folder, which cuts the
 lineage and lets a lost executor's work be recomputed from the checkpoint.
 """
@@ -61,18 +61,21 @@ def transition_pagerank(nodes: DataFrame, transitions: DataFrame, damping: float
         dangling_mass = stats["dm"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"scores have not settled after {max_iter} rounds")
     return ranks.select("track_id", "score")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
-    ``edges`` has string columns ``u, v``. Uses the alternating large-star and
+    ``edges`` has columns ``u, v`` of one ordered type. Uses the alternating large-star and
     small-star rounds of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014): every round shrinks the graph towards stars centred
     on each component's smallest node, in O(log² n) rounds, and each step is
     a grouped minimum and a join, so no round enumerates pairs of neighbours.
-    Returns ``node, component``.
+    Returns ``node, component``; raises an error if labels still change after
+    ``max_rounds`` rounds.
     """
     def canonical(df: DataFrame) -> DataFrame:
         return (df.where(F.col("u") != F.col("v"))
@@ -93,17 +96,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
         anchor = joined.select(F.col("big").alias("u"), F.col("m").alias("v"))
         return canonical(moved.union(anchor))
 
+    def summary(df: DataFrame) -> tuple:
+        # rows are distinct, so their number and a checksum tell whether a round changed any
+        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
     e = _checkpoint(canonical(edges.select("u", "v")))
-    size = e.count()
-    for i in range(max_rounds):
-        nxt = small_star(large_star(e))
-        nxt = _checkpoint(nxt) if (i + 1) % checkpoint_every == 0 else nxt.persist()
-        new_size = nxt.count()
-        changed = new_size != size or nxt.exceptAll(e).limit(1).count() > 0
-        e.unpersist()
-        e, size = nxt, new_size
-        if not changed:
+    seen = summary(e)
+    for _ in range(max_rounds):
+        e = _checkpoint(small_star(large_star(e)))
+        now = summary(e)
+        if now == seen:
             break
+        seen = now
+    else:
+        raise RuntimeError(f"components have not settled after {max_rounds} rounds")
     # after convergence every edge joins a node (larger) to its component's smallest node
     members = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
     roots = e.select(F.col("u").alias("node"), F.col("u").alias("component"))
