@@ -21,8 +21,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.common import size_groups
+
 MARK = "▁"
-TABLE_ROWS = 100_000
+TABLE_ROWS = 200_000
+GROUP_CHARACTERS = 2_000_000
 CHUNKS = re.compile(" +[^ ]*")
 
 
@@ -41,28 +44,30 @@ class ChunkTable:
 
     def __init__(self, model: bytes, rows: int = TABLE_ROWS):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.rows, self.new, self.old = rows, {}, {}
-        self.mark = (self.model.piece_to_id(MARK),)
+        self.rows = rows
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         if any(MARK in p.lstrip(MARK) for p in pieces):
             raise ValueError("the model has pieces that cross a whitespace marker")
+        # a marker with nothing after it; ids are kept as packed 32-bit numbers
+        self.lone = {"": array("i", [self.model.piece_to_id(MARK)]).tobytes()}
+        self.new, self.old = dict(self.lone), {}
 
-    def encode(self, texts: list[str]) -> list[array]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text; each of their distinct chunks is segmented at most once."""
         split = [chunks_of(t) for t in texts]
-        wanted = set(chain.from_iterable(split))
-        table = {}
-        for known in (self.new, self.old):
-            table.update((c, known[c]) for c in wanted & known.keys())
-        missing = [c for c in wanted if c not in table]
+        if len(self.new) > self.rows:
+            self.old, self.new = self.new, dict(self.lone)
+        new, old, missing = self.new, self.old, []
+        for chunk in set(chain.from_iterable(split)).difference(new):
+            known = old.get(chunk)
+            if known is None:
+                missing.append(chunk)
+            else:
+                new[chunk] = known
         for lo in range(0, len(missing), 10_000):
             part = missing[lo:lo + 10_000]
-            table.update(zip(part, map(tuple, self.model.encode(part, num_threads=1))))
-        if "" in wanted:
-            table[""] = self.mark  # a marker with nothing after it
-        if len(self.new) > self.rows:
-            self.old, self.new = self.new, {}
-        self.new.update(table if len(table) <= self.rows else {c: table[c] for c in list(table)[:self.rows]})
-        return [array("i", chain.from_iterable(map(table.__getitem__, chunks))) for chunks in split]
+            new.update((c, array("i", ids).tobytes()) for c, ids in zip(part, self.model.encode(part, num_threads=1)))
+        return [np.frombuffer(b"".join(map(new.__getitem__, chunks)), np.int32) for chunks in split]
 
 
 def _model_bytes(path: str) -> bytes:
@@ -84,9 +89,8 @@ def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", ids_col:
         table = ChunkTable(content)
         for texts in batches:
             out: list[np.ndarray] = []
-            for lo in range(0, len(texts), 500):
-                out += [np.frombuffer(ids, np.int32) if len(ids) else np.zeros(0, np.int32)
-                        for ids in table.encode(texts.iloc[lo:lo + 500].tolist())]
+            for lo, hi in size_groups(texts.str.len().tolist(), GROUP_CHARACTERS):
+                out += table.encode(texts.iloc[lo:hi].tolist())
             yield pd.Series(out, dtype=object)
     return docs.withColumn(ids_col, encode(F.coalesce(F.col(text_col), F.lit(""))))
 
