@@ -12,20 +12,22 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from encore.llm.common import size_groups
 
 MARK = "▁"
-TABLE_ROWS = 200_000
-GROUP_CHARACTERS = 2_000_000
+TABLE_ROWS = 100_000
+GROUP_SIZE = 2_000_000
+IDS = ArrayType(IntegerType())
 CHUNKS = re.compile(" +[^ ]*")
 
 
@@ -75,33 +77,56 @@ def _model_bytes(path: str) -> bytes:
         return f.read()
 
 
+def _sizes(values: pa.Array) -> list[int]:
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return pc.fill_null(length(values), 0).to_pylist()
+
+
+def _add_column(docs: DataFrame, name: str, kind: DataType, source: str,
+                make: Callable[[], Callable[[pa.Array], pa.Array]]) -> DataFrame:
+    """``docs`` with a column computed from ``source``, a few megabytes at a time; other columns pass through."""
+    docs = docs.drop(name) if name != source else docs
+    at = docs.columns.index(source)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = make()
+        for batch in batches:
+            for lo, hi in size_groups(_sizes(batch.column(at)), GROUP_SIZE):
+                part = batch.slice(lo, hi - lo)
+                yield pa.RecordBatch.from_arrays([*part.columns, compute(part.column(at))], [*part.schema.names, name])
+
+    return docs.mapInArrow(add, StructType([*docs.schema.fields, StructField(name, kind)]))
+
+
 def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add ``ids_col``: the ids that the sentencepiece library gives for the whole text, without begin or end ids.
 
-    ``model`` is the path, on the machine that runs this call, of a SentencePiece BPE model whose pieces carry
-    whitespace markers only at the front (others raise an error). Null and
-    empty texts have no ids. All columns and rows of ``docs`` stay.
+    ``model`` is the path, on the machine that runs this call, of a
+    SentencePiece BPE model whose pieces carry whitespace markers only at the
+    front (others raise an error). Null and empty texts have no ids. All rows
+    and other columns of ``docs`` stay; a column named ``ids_col`` is replaced.
     """
     content = _model_bytes(model)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def make() -> Callable[[pa.Array], pa.Array]:
         table = ChunkTable(content)
-        for texts in batches:
-            out: list[np.ndarray] = []
-            for lo, hi in size_groups(texts.str.len().tolist(), GROUP_CHARACTERS):
-                out += table.encode(texts.iloc[lo:hi].tolist())
-            yield pd.Series(out, dtype=object)
-    return docs.withColumn(ids_col, encode(F.coalesce(F.col(text_col), F.lit(""))))
+
+        def encode(texts: pa.Array) -> pa.Array:
+            ids = table.encode([t or "" for t in texts.to_pylist()])
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+        return encode
+    return _add_column(docs, ids_col, IDS, text_col, make)
 
 
 def decode_pieces(docs: DataFrame, model: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add ``text_col``: the text that the library decodes from the ids of each row (null: empty)."""
     content = _model_bytes(model)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def make() -> Callable[[pa.Array], pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=content)
-        for ids in batches:
-            yield pd.Series([processor.decode(row.tolist()) if len(row) else "" for row in ids], dtype=object)
-    return docs.withColumn(text_col, decode(F.coalesce(F.col(ids_col), F.array().cast("array<int>"))))
+
+        def decode(ids: pa.Array) -> pa.Array:
+            return pa.array([processor.decode(row) if row else "" for row in ids.to_pylist()], pa.string())
+        return decode
+    return _add_column(docs, text_col, StringType(), ids_col, make)
