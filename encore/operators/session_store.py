@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from encore.functions.plays import epoch_millis, utc_month
 from encore.operators.sessions import DEFAULT_GAP_MS, assign_sessions
 from encore.sources.files import exists as _exists
 from encore.sources.files import list_dirs as _list_dirs
+from encore.sources.files import list_names as _list_names
 from encore.sources.files import mkdirs as _mkdirs
 from encore.sources.files import rename as _rename
 from encore.sources.files import touch as _touch
@@ -55,8 +57,7 @@ def write_sessions_table(sessions: DataFrame, path: str) -> str:
     (sessions.withColumn("month", utc_month("session_start"))
      .write.mode("errorifexists").partitionBy("month").parquet(staging))
     final = f"{path}/snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    if not _rename(spark, staging, final):
-        raise OSError(f"could not commit snapshot {final}")
+    _rename(spark, staging, final)
     return final
 
 
@@ -72,12 +73,12 @@ def read_sessions_table(spark: SparkSession, path: str, schema: str) -> DataFram
 # --- incrementally merged table ------------------------------------------------
 
 def _month_versions(spark: SparkSession, path: str, before: str | None) -> list[str]:
-    """Folders holding each month's newest committed version older than ``before``."""
-    chosen = []
+    """Folders holding each month's newest version older than ``before``, of finished batches only."""
+    chosen, finished = [], set(_list_names(spark, f"{path}/_batches"))
     for month_dir in _list_dirs(spark, path):
         if not month_dir.startswith("month="):
             continue
-        versions = [v for v in _list_dirs(spark, f"{path}/{month_dir}") if v.startswith("v=")]
+        versions = [v for v in _list_dirs(spark, f"{path}/{month_dir}") if v[:2] == "v=" and v[2:] in finished]
         if before is not None:
             versions = [v for v in versions if v[2:] < before]
         if versions:
@@ -96,7 +97,7 @@ def read_merged_sessions(spark: SparkSession, path: str, before: str | None = No
 
 
 def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays: DataFrame,
-                              gap_ms: int = DEFAULT_GAP_MS) -> str:
+                              gap_ms: int = DEFAULT_GAP_MS, covers: Iterable[str] = ()) -> str:
     """Apply one batch of valid plays (``user_id, ts``) to the merged sessions table.
 
     A play within ``gap_ms`` of a stored session extends it, a play bridging
@@ -104,13 +105,19 @@ def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays:
     the batch and the stored sessions that can touch its plays are re-read
     and re-sessionized; only the months holding changed sessions get a new
     version. ``batch`` names the batch and orders it (for example its date);
-    applying a batch that is already applied changes nothing. Returns
-    'applied' or 'already applied'.
+    applying a batch that is already applied changes nothing. A backlog can be
+    merged at once as the batch of its last name; ``covers`` lists the other
+    names in it, so that none of them is applied again. A new batch older than
+    the newest applied one raises ``ValueError``, as later sessions were built
+    without it. Returns 'applied' or 'already applied'.
     """
     path = path.rstrip("/")
     marker = f"{path}/_batches/{batch}"
     if _exists(spark, marker):
         return "already applied"
+    newest = max(_list_names(spark, f"{path}/_batches"), default="")
+    if batch < newest:
+        raise ValueError(f"batch {batch} is older than {newest}, which is already applied")
     before = read_merged_sessions(spark, path, before=batch).withColumn(
         "start_ms", epoch_millis("session_start")).withColumn("end_ms", epoch_millis("session_end"))
     earliest = plays.select(F.min("ts")).first()[0]
@@ -151,8 +158,10 @@ def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays:
             written.add(month_dir)
     for month_dir in sorted(written):
         target = f"{path}/{month_dir}/v={batch}"
-        if not _exists(spark, target) and not _rename(spark, f"{staging}/{month_dir}", target):
-            raise OSError(f"could not commit {target}")
+        if not _exists(spark, target):
+            _rename(spark, f"{staging}/{month_dir}", target)
     _mkdirs(spark, f"{path}/_batches")
-    _touch(spark, marker)
+    for name in sorted({*covers} - {batch}):
+        _touch(spark, f"{path}/_batches/{name}")
+    _touch(spark, marker)  # last: it makes the batch's versions visible
     return "applied"

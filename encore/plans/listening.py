@@ -281,9 +281,14 @@ def session_size_by_age_band(spark: SparkSession, tables_dir: str, gap_ms: int =
                                              tables.listeners(spark, tables_dir))
 
 
-def listeners_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listener profiles with tidy, comparable values and a suspect flag."""
-    return profiles.listeners_cleanup(tables.listeners(spark, tables_dir))
+def listeners_cleanup(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write listener profiles with tidy, comparable values and a suspect flag; return the table read back.
+
+    Without ``table_path`` a fresh folder under the shared checkpoint folder is used.
+    """
+    path = table_path or scratch_path(spark, "listeners")
+    profiles.listeners_cleanup(tables.listeners(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def plays_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,15 +7,19 @@ reader does, keeping each line's origin.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.plans.flagship import enriched_top_tracks
 from encore.session import scratch_path
 from encore.sources import tables
-from encore.sources.play_log import check_play_lines, parse_play_lines
+from encore.sources.play_log import check_play_lines, parse_play_lines, split_play_lines
 from encore.sources.report import read_report
 from encore.sources.report import write_report as write_report_file
 
+logger = logging.getLogger(__name__)
+
 
 def read_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-empty line parsed into the six play columns, with file and line number."""
@@ -27,10 +31,18 @@ def read_play_log_no_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_play_lines(tables.log_lines(spark, tables_dir), quotes=False)
 
 
-def validate_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and first failing check of every line."""
-    return check_play_lines(tables.log_lines(spark, tables_dir)).select(
-        "file_name", "line_no", "status", "reason")
+def validate_play_log(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Status and first failing check of every line.
+
+    Accepted lines are written as typed plays to ``accepted`` and rejected ones
+    with their reason to ``quarantine`` under ``output_path`` (by default a
+    fresh folder under the shared checkpoint folder); their counts are logged.
+    """
+    path = output_path or scratch_path(spark, "validated-play-log")
+    lines = tables.log_lines(spark, tables_dir)
+    for row in split_play_lines(lines, f"{path}/accepted", f"{path}/quarantine").orderBy("status", "reason").collect():
+        logger.info("%s lines: %s %s", row["lines"], row["status"], row["reason"] or "")
+    return check_play_lines(lines).select("file_name", "line_no", "status", "reason")
 
 
 def write_report(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

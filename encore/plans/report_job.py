@@ -31,7 +31,7 @@ from encore.plans.flagship import DEFAULT_SESSIONS, DEFAULT_TRACKS, enriched_top
 from encore.operators.sessions import DEFAULT_GAP_MS
 from encore.sources.play_log import read_play_log_files
 from encore.sources.files import exists as path_exists
-from encore.sources.files import hadoop_path
+from encore.sources.files import hadoop_path, rename
 from encore.sources.report import read_report, write_report
 
 RUN_FILE = "_REPORT_RUN"
@@ -102,11 +102,8 @@ def stage_report(spark: SparkSession, report: DataFrame, output_path: str, finge
 
 
 def commit_report(spark: SparkSession, staging: str, output_path: str) -> None:
-    """Move a finished staging folder to the output path in one rename."""
-    fs, src = hadoop_path(spark, staging)
-    _, dst = hadoop_path(spark, output_path)
-    if not fs.rename(src, dst):
-        raise FileExistsError(f"could not move the report to {output_path}")
+    """Move a finished staging folder to the output path in one rename; fails if the path exists by then."""
+    rename(spark, staging, output_path)
 
 
 def main(argv: list[str]) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,16 +33,34 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything in ``path`` (empty when it does not exist), sorted."""
+    fs, p = hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = hadoop_path(spark, path)
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` in one step; raises ``FileExistsError`` when ``dst`` exists."""
     fs, s = hadoop_path(spark, src)
     _, d = hadoop_path(spark, dst)
     fs.mkdirs(d.getParent())
-    return fs.rename(s, d)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    how = getattr(hadoop, "Options$Rename")
+    options = gateway.new_array(how, 1)
+    options[0] = how.NONE
+    try:
+        context.rename(fs.makeQualified(s), fs.makeQualified(d), options)
+    except Py4JJavaError as error:
+        if fs.exists(d):
+            raise FileExistsError(f"already exists: {dst}") from error
+        raise
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -61,8 +80,8 @@ def write_once(df: DataFrame, final_path: str, staging_root: str) -> bool:
         return False
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
-    if exists(spark, final_path):
+    try:
+        rename(spark, staging, final_path)
+    except FileExistsError:
         return False
-    if not rename(spark, staging, final_path):
-        raise OSError(f"could not commit {final_path}")
     return True

@@ -9,12 +9,12 @@ from tests.helpers import assert_same_rows, duck, rows_of, spark_rows
 
 BASE = datetime(2008, 4, 25, 12, 0, 0)
 
-# Seventeen made-up plays by three users forming seven sessions at a 20-minute gap.
+# Made-up plays (listener, minute, track). At a 20-minute gap cyd has one session of four plays, ann one of
+# three (with a pause of exactly 20 minutes) and one of two, ben one of two and one of one.
 SMALL_LOG = [
-    ("u1", 0, "t1"), ("u1", 1, "t1"), ("u1", 2, "t2"), ("u1", 3, "t3"),
-    ("u1", 24, "t4"), ("u1", 25, "t1"), ("u1", 46, "t2"),
-    ("u2", 0, "t7"), ("u2", 1, "t2"), ("u2", 22, "t1"), ("u2", 23, "t2"), ("u2", 24, "t3"),
-    ("u3", 1, "t1"), ("u3", 22, "t1"), ("u3", 23, "t2"), ("u3", 24, "t1"), ("u3", 25, "t4"),
+    ("ann", 0, "s1"), ("ann", 10, "s2"), ("ann", 30, "s1"), ("ann", 51, "s3"), ("ann", 52, "s3"),
+    ("ben", 5, "s4"), ("ben", 6, "s2"), ("ben", 100, "s5"),
+    ("cyd", 200, "s4"), ("cyd", 210, "s4"), ("cyd", 220, "s4"), ("cyd", 230, "s1"),
 ]
 
 
@@ -24,9 +24,10 @@ def small_plays(spark):
 
 
 @pytest.mark.parametrize("n,k,expected", [
-    (3, 5, [("t1", 5), ("t2", 3), ("t3", 2), ("t4", 1)]),
-    (3, 2, [("t1", 5), ("t2", 3)]),
-    (1, 5, [("t1", 2), ("t2", 1), ("t3", 1)]),
+    (2, 5, [("s1", 3), ("s4", 3), ("s2", 1)]),
+    (3, 5, [("s1", 3), ("s4", 3), ("s3", 2), ("s2", 1)]),  # ann's and ben's sessions of two plays tie for the third place
+    (2, 1, [("s1", 3)]),
+    (1, 5, [("s4", 3), ("s1", 1)]),
     (0, 5, []),
     (3, 0, []),
 ])

@@ -60,6 +60,10 @@ def test_job_restarts_without_duplicates(spark):
     rows = sorted(tuple(r) for r in read_report(spark, out).collect())
     assert rows == [(1, "t2", "Two", "a", "A"), (2, "t1", "One", "a", "A")]
     assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 1
+    with pytest.raises(FileExistsError):  # another run that finishes later
+        report_job.commit_report(spark, report_job.stage_report(spark, read_report(spark, out).toDF(
+            "count", "track_id", "track_name", "artist_id", "artist_name"), out, "late"), out)
+    assert sorted(tuple(r) for r in read_report(spark, out).collect()) == rows
     with pytest.raises(FileExistsError):
         report_job.run_report_job(spark, folder, out, 2, 10, 1_200_000, False)
     inferred = fresh("report")

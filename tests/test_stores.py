@@ -2,6 +2,8 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
+
 from encore.operators.session_store import (merge_plays_into_sessions, read_merged_sessions,
                                             read_sessions_table, write_sessions_table)
 from encore.operators.sessions import build_sessions, sessions
@@ -42,13 +44,25 @@ def test_stopped_batch_can_be_rerun(spark):
     merge_plays_into_sessions(spark, path, "b0", first)
     merge_plays_into_sessions(spark, path, "b1", rest)
     # forget that b1 was applied, as if the job stopped before writing its marker
-    marker = os.path.join(path, "_batches", "b1")
-    os.rename(marker, marker + ".stopped")
+    before = _rows(sessions(first).select("user_id", "session_start", "session_end", "plays"))
+    os.rename(os.path.join(path, "_batches", "b1"), os.path.join(path, "stopped-b1"))
+    assert _rows(read_merged_sessions(spark, path)) == before  # readers don't see half a batch
     assert merge_plays_into_sessions(spark, path, "b1", rest) == "applied"
     want = _rows(sessions(plays).select("user_id", "session_start", "session_end", "plays"))
     assert _rows(read_merged_sessions(spark, path)) == want
 
 
+def test_covered_batches_are_not_applied_again_and_late_ones_are_refused(spark):
+    plays = made_up_plays(spark)
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-test-"), "sessions")
+    assert merge_plays_into_sessions(spark, path, "d5", plays, covers=["d1", "d2", "d5"]) == "applied"
+    want = _rows(read_merged_sessions(spark, path))
+    assert merge_plays_into_sessions(spark, path, "d1", plays) == "already applied"
+    with pytest.raises(ValueError):
+        merge_plays_into_sessions(spark, path, "d3", plays)
+    assert _rows(read_merged_sessions(spark, path)) == want
+
+
 def test_snapshot_rewrite_replaces_rows(spark):
     plays = made_up_plays(spark)
     path = os.path.join(tempfile.mkdtemp(prefix="snapshot-test-"), "table")
