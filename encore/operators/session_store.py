@@ -14,6 +14,7 @@ and batch::
 
     <path>/month=YYYY-MM/v=<batch>/part-*.parquet
     <path>/_batches/<batch>            applied-batch markers
+    <path>/_covers/<batch>             names of other batches merged with it
 
 A batch is computed from the table *as it was before that batch* (every
 month's newest version older than the batch), so a batch that stopped after
@@ -96,6 +97,13 @@ def read_merged_sessions(spark: SparkSession, path: str, before: str | None = No
             .option("basePath", path).parquet(*folders).drop("v"))
 
 
+def _is_applied(spark: SparkSession, path: str, batch: str) -> bool:
+    """Whether a finished batch is ``batch`` or covers it."""
+    finished = set(_list_names(spark, f"{path}/_batches"))
+    lists = [f"{path}/_covers/{b}" for b in _list_dirs(spark, f"{path}/_covers") if b in finished]
+    return batch in finished or (bool(lists) and not spark.read.text(lists).where(F.col("value") == batch).isEmpty())
+
+
 def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays: DataFrame,
                               gap_ms: int = DEFAULT_GAP_MS, covers: Iterable[str] = ()) -> str:
     """Apply one batch of valid plays (``user_id, ts``) to the merged sessions table.
@@ -113,7 +121,7 @@ def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays:
     """
     path = path.rstrip("/")
     marker = f"{path}/_batches/{batch}"
-    if _exists(spark, marker):
+    if _is_applied(spark, path, batch):
         return "already applied"
     newest = max(_list_names(spark, f"{path}/_batches"), default="")
     if batch < newest:
@@ -161,7 +169,10 @@ def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays:
         if not _exists(spark, target):
             _rename(spark, f"{staging}/{month_dir}", target)
     _mkdirs(spark, f"{path}/_batches")
-    for name in sorted({*covers} - {batch}):
-        _touch(spark, f"{path}/_batches/{name}")
+    covered = f"{path}/_covers/{batch}"
+    if covers and not _exists(spark, covered):
+        names = f"{staging}-covers"
+        spark.createDataFrame([(name,) for name in sorted(covers)], "name string").coalesce(1).write.text(names)
+        _rename(spark, names, covered)
     _touch(spark, marker)  # last: it makes the batch's versions visible
     return "applied"
