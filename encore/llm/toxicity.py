@@ -1,8 +1,10 @@
 """Toxic passages: maximum-scoring segments over token log-odds.
 
-Each word that labelled toxic and clean documents use at clearly different
-rates has a log-odds score, smoothed by a Dirichlet prior that follows overall
-word use; all other words share one small negative score. A linear scan finds
+Words and word beginnings that are found in clearly different shares of the
+labelled toxic and clean documents have a log-odds score, smoothed by a
+Dirichlet prior that follows overall use. A word scores as its most certain
+beginning, so that inflected and compound forms count too; words without any
+share one small negative score. A linear scan finds
 every maximal scoring segment of a text. How high a segment scores by chance in
 clean text of that length follows an extreme-value distribution; a logistic
 curve over that significance gives the probability of toxicity.
@@ -17,16 +19,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.common import stored
 from encore.llm.labelled import training_sample
 
 SAMPLE_ROWS = 20_000
 VOCABULARY = 50_000
 PRIOR_SHARE = 0.01
-CLEAR = 2.0
 SIGNIFICANT = 0.01
+SHORTEST, LONGEST = 4, 12  # bytes of a word's beginnings
+COUNTED_AT_ONCE = 500_000
 LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -35,6 +39,11 @@ def tokens(text: bytes) -> list[bytes]:
     return text.lower().translate(LETTERS).split()
 
 
+def beginnings(word: bytes) -> list[bytes]:
+    """The word itself and its beginnings of ``SHORTEST`` to ``LONGEST`` bytes."""
+    return [word, *(word[:n] for n in range(SHORTEST, min(LONGEST + 1, len(word))))]
+
+
 def maximal_segments(hits: list[tuple[int, float]], rest: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(first, last + 1, score)``, in linear time.
 
@@ -65,13 +74,22 @@ def maximal_segments(hits: list[tuple[int, float]], rest: float) -> list[tuple[i
 
 @dataclass
 class ToxicityModel:
-    """Word scores, the score of all other words, and the curves that turn a segment into a probability."""
+    """Scores of words and beginnings, each with its certainty, and the curves that turn a segment into a probability."""
 
-    scores: dict[bytes, float]
-    rest: float
-    decay: float
+    scores: dict[bytes, tuple[float, float]]
+    rest: float = -1.0
+    decay: float = 1.0
     weight: float = 1.0
-    offset: float = 0.0
+    offset: float = -5.0
+
+    def __post_init__(self) -> None:
+        self.starts = {known[:SHORTEST] for known in self.scores}
+
+    def scored_words(self, words: list[bytes]) -> list[tuple[int, float]]:
+        """Positions and scores of the words that have a scored beginning."""
+        known, starts = self.scores, self.starts
+        return [(i, max(found)[1]) for i, word in enumerate(words) if word[:SHORTEST] in starts
+                and (found := [known[part] for part in beginnings(word) if part in known])]
 
     def surprise(self, score: float, words: int) -> float:
         """Minus log of the chance that clean text of so many words has a segment of this score or more."""
@@ -80,8 +98,8 @@ class ToxicityModel:
 
     def passages(self, text: bytes) -> tuple[list[tuple[int, int, float]], float]:
         """Significant passages as ``(first word, last + 1, score)``, and the surprise of the highest one."""
-        words, known = tokens(text), self.scores
-        segments = maximal_segments([(i, known[w]) for i, w in enumerate(words) if w in known], self.rest)
+        words = tokens(text)
+        segments = maximal_segments(self.scored_words(words), self.rest)
         if not segments:
             return [], 0.0
         limit = -math.log(SIGNIFICANT)
@@ -92,13 +110,42 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.offset + self.weight * np.minimum(surprise, 100))))
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents of each label that hold a word or beginning, as partial counts of bounded size."""
+    counts: tuple[Counter, Counter] = (Counter(), Counter())
+
+    def counted() -> Iterator[pd.DataFrame]:
+        for label, counter in enumerate(counts):
+            yield pd.DataFrame({"part": list(counter), "toxic": label, "n": list(counter.values())})
+            counter.clear()
+
     for batch in batches:
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
         for text, label in zip(batch["text"], batch["label"]):
-            counts[int(label)].update(tokens(text))
-        for label, counter in enumerate(counts):
-            yield pd.DataFrame({"word": list(counter), "toxic": label, "n": list(counter.values())})
+            counts[int(label)].update({part for word in set(tokens(text)) for part in beginnings(word)})
+            if len(counts[0]) + len(counts[1]) > COUNTED_AT_ONCE:
+                yield from counted()
+    yield from counted()
+
+
+def _surprising_parts(counts: DataFrame, bad: int, good: int) -> DataFrame:
+    """``part``, ``certainty`` and ``score`` of the parts that tell toxic from clean documents.
+
+    The certainty is the likelihood-ratio statistic. Its limit grows with the
+    number of candidates, so that about one of them at most passes by chance.
+    """
+    with_part, total = F.col("bad") + F.col("good"), bad + good
+
+    def term(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    certainty = 2 * (term(F.col("bad"), with_part * bad / total) + term(F.col("good"), with_part * good / total)
+                     + term(bad - F.col("bad"), (total - with_part) * bad / total)
+                     + term(good - F.col("good"), (total - with_part) * good / total))
+    prior = PRIOR_SHARE * with_part
+    score = F.log((F.col("bad") + prior) / bad) - F.log((F.col("good") + prior) / good)
+    candidates = counts.where(with_part > 1)
+    limit = 2 * math.log(max(2, candidates.count()))
+    return candidates.select("part", certainty.alias("certainty"), score.alias("score")).where(F.col("certainty") >= limit)
 
 
 def _decay(scores: np.ndarray, shares: np.ndarray) -> float:
@@ -130,30 +177,34 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
                  text_col: str = "text", sample_rows: int = SAMPLE_ROWS, vocabulary: int = VOCABULARY) -> ToxicityModel:
-    """Learn word scores and calibration from up to ``sample_rows`` labelled documents that aren't held out.
+    """Learn scores and calibration from up to ``sample_rows`` labelled documents that aren't held out.
 
-    The ``vocabulary`` words of the most certain scores are kept. Without any
-    labelled toxic document, no text scores high.
+    The ``vocabulary`` words and beginnings of the most certain scores are kept.
+    Without both toxic and clean labelled documents, no text scores high.
     """
     sample = training_sample(docs, labels, F.col(label_col), id_col, text_col, sample_rows)
-    counts = (sample.mapInPandas(_count_words, "word binary, toxic int, n bigint")
-              .groupBy("word").agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum("n").alias("n")))
-    total = counts.agg(F.sum("bad"), F.sum("n")).first()
-    bad, good = float(total[0] or 0), float((total[1] or 0) - (total[0] or 0))
-    if not bad or not good:
-        return ToxicityModel({}, -1.0, 1.0, 1.0, -5.0)
-    prior, size = PRIOR_SHARE * F.col("n"), PRIOR_SHARE * (bad + good)
-    odds = F.log((F.col("bad") + prior) / (bad + size - F.col("bad") - prior)) - F.log(
-        (F.col("n") - F.col("bad") + prior) / (good + size - F.col("n") + F.col("bad") - prior))
-    spread = F.sqrt(1 / (F.col("bad") + prior) + 1 / (F.col("n") - F.col("bad") + prior))
-    kept = (counts.withColumns({"score": odds, "z": F.abs(odds / spread)}).where(F.col("z") >= CLEAR)
-            .orderBy(F.desc("z"), "word").limit(vocabulary).toPandas())
-    scores = kept["score"].to_numpy(float)
-    share_bad, share_good = kept["bad"].sum() / bad, (kept["n"] - kept["bad"]).sum() / good
-    rest = min(-0.01, math.log(max(1e-9, 1 - share_bad) / max(1e-9, 1 - share_good)))
-    clean = (kept["n"] - kept["bad"] + PRIOR_SHARE * kept["n"]).to_numpy(float) / (good + size)
-    decay = _decay(np.append(scores, rest), np.append(clean, max(0.0, 1 - clean.sum())))
-    model = ToxicityModel(dict(zip(map(bytes, kept["word"]), scores.tolist())), rest, decay)
+    bad, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("label")).first()
+    if bad in (0, rows):
+        return ToxicityModel({})
+    counts = stored(sample.mapInPandas(_count_documents, "part binary, toxic int, n bigint").groupBy("part")
+                    .agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good")))
+    kept = _surprising_parts(counts, bad, rows - bad).orderBy(F.desc("certainty"), "part").limit(vocabulary).toPandas()
+    model = ToxicityModel({bytes(part): (sure, score) for part, sure, score in kept.itertuples(index=False)})
+
+    def use(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"]):
+                words = tokens(text)
+                found = Counter(score for _, score in model.scored_words(words))
+                yield pd.DataFrame({"toxic": int(label), "score": [*found, math.nan],
+                                    "n": [*found.values(), len(words) - found.total()]})
+
+    used = sample.mapInPandas(use, "toxic int, score double, n bigint").groupBy("toxic", "score").agg(F.sum("n").alias("n")).toPandas()
+    used["share"] = used["n"] / used.groupby("toxic")["n"].transform("sum").clip(lower=1)
+    others = used[used["score"].isna()].set_index("toxic")["share"]
+    model.rest = min(-0.01, math.log(max(1e-9, others[1]) / max(1e-9, others[0])))
+    clean = used[used["toxic"] == 0]
+    model.decay = _decay(clean["score"].fillna(model.rest).to_numpy(), clean["share"].to_numpy())
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -198,3 +198,17 @@ def test_pieces_equal_the_library(spark, texts):
         assert found[i].ids == library.encode(text or "")
         assert found[i].decoded == (text or "").replace("▁", " ")
     assert encode_pieces(docs.limit(0), model).count() == 0
+
+
+def test_unseen_forms_of_toxic_words_count(spark):
+    endings, plain = [a + b for a in "aeiou" for b in "lmnrst"], [f"w{i:02d}" for i in range(40)]
+    texts = []
+    for i in range(300):  # made-up texts: "vilk" with any ending marks toxic ones
+        own = [plain[(i * 7 + k * k) % 40] for k in range(30)]
+        texts.append((i, " ".join(own + [f"vilk{endings[i % 25]}"] * (i % 5 == 0)), int(i % 5 == 0)))
+    docs, labels = spark.createDataFrame(texts, "doc_id int, text string, toxic int"), spark.createDataFrame(
+        [(i, toxic) for i, _, toxic in texts], "doc_id int, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), labels)
+    new = spark.createDataFrame([(1, "w01 w02 vilkut w03"), (2, "w01 w02 valkut w03"), (3, None)], "doc_id int, text string")
+    scores = {r.doc_id: r.toxicity.score for r in score_toxicity(new, model).collect()}
+    assert scores[1] > 0.5 > max(scores[2], scores[3])
