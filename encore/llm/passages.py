@@ -34,7 +34,7 @@ from encore.llm.common import size_groups
 GROUP_BYTES = 16 << 20
 SLICE = 1 << 18
 ANCHOR_BUCKET_BYTES = 32 << 20
-FRAGMENT_BUCKET_BYTES = 8 << 20
+FRAGMENT_BUCKET_BYTES = 4 << 20
 U64 = np.uint64
 # Odd multipliers of the gram hash, one for each doubling of its length.
 STEPS = [U64(0x9E3779B97F4A7C15), U64(0xC2B2AE3D27D4EB4F), U64(0x165667B19E3779F9), U64(0x27D4EB2F165667C5),

@@ -60,10 +60,8 @@ def suffix_order(text: np.ndarray, depth: int = WINDOW) -> np.ndarray:
     if n == 0:
         return np.zeros(0, np.int64)
     change = np.flatnonzero(text[1:] != text[:-1])
-    following = np.searchsorted(change, np.arange(n)) if n < 64 else np.repeat(
-        np.arange(len(change) + 1), np.diff(np.concatenate(([0], change + 1, [n]))))
     up = np.concatenate((text[change + 1] > text[change], [False]))
-    rising = up[following]
+    rising = np.repeat(up, np.diff(np.concatenate(([0], change + 1, [n]))))
     sorted_rising = _sort_directly(np.flatnonzero(rising), _words_at(text), depth)
     edges = np.searchsorted(text[sorted_rising], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -98,7 +96,7 @@ def held_earlier(texts: list[bytes], place: np.ndarray, begin: np.ndarray, windo
     text = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     ends = np.cumsum(sizes)
-    owner = np.repeat(np.arange(len(texts)), sizes)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
     order = suffix_order(text, window)
     order = order[order + window <= ends[owner[order]]]  # whole windows only
     eight = _words_at(text)
