@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.plays import is_valid_play
-from encore.operators.sessions import DEFAULT_GAP_MS, session_summary, sessionize
+from encore.operators.sessions import DEFAULT_GAP_MS, session_summary
 from encore.sources.tables import PLAY_COLUMNS
 
 LATE_AFTER_MS = 24 * 60 * 60 * 1000
@@ -50,11 +50,8 @@ def late_delivery_session_impact(feed: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
     micros = F.unix_micros("received_at") - F.unix_micros("ts")
     plays = (unique_deliveries(feed).where(is_valid_play())
              .select("user_id", "ts", (micros > F.lit(late_after_ms * 1000)).alias("late")))
-    with_late = (sessionize(plays, gap_ms).groupBy("user_id", "session_start_ms")
-                 .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                      F.count(F.lit(1)).alias("plays"),
-                      F.count(F.when(F.col("late"), 1)).alias("late_plays")))
-    without = session_summary(sessionize(plays.where(~F.col("late")), gap_ms)).select(
+    with_late = session_summary(plays, gap_ms, {"late_plays": F.col("late")})
+    without = session_summary(plays.where(~F.col("late")), gap_ms).select(
         "user_id", "session_start", "session_end", "plays")
     return (with_late.join(without, ["user_id", "session_start", "session_end", "plays"], "left_anti")
             .select("user_id", "session_start", "session_end", "plays", "late_plays"))

@@ -57,20 +57,6 @@ def with_rank(df: DataFrame, order: list[Column]) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def plays_in_sessions(sessionized: DataFrame, chosen: DataFrame, n_bound: int | None) -> DataFrame:
-    """The plays that belong to the chosen sessions (keyed by user and start)."""
-    keys = chosen.select("user_id", "session_start_ms")
-    return sessionized.join(bounded_broadcast(keys, n_bound),
-                            ["user_id", "session_start_ms"], "left_semi")
-
-
-def session_tracks(sessionized: DataFrame, chosen: DataFrame, n_bound: int | None = None) -> DataFrame:
-    """One row per play of the chosen sessions: user_id, session_start, ts, track_id."""
-    starts = chosen.select("user_id", "session_start_ms", "session_start")
-    return (sessionized.join(bounded_broadcast(starts, n_bound), ["user_id", "session_start_ms"])
-            .select("user_id", "session_start", "ts", "track_id"))
-
-
 def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows of every group by ``order``, numbered in ``rank``.
 

@@ -1,7 +1,7 @@
 """Analyses over sessions: sizes, durations, per-listener views and rankings.
 
-All functions take sessionized plays (see ``sessions.sessionize``) or the
-session summary derived from them. Per-listener and per-session picks use
+The functions take plays (``user_id, ts, track_id``) or the session summary
+built from them (``sessions.session_summary``). Per-listener and per-session picks use
 ``max`` over a struct, which combines before the shuffle, instead of a window
 over all of a listener's sessions.
 """
@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from encore.functions.plays import utc_date
 from encore.session import checkpoint_dir
-from encore.operators.ranking import (bounded_broadcast, longest_sessions, top_k,
-                                      top_k_per_group, with_rank)
-from encore.operators.sessions import assign_sessions, ordered_session_plays, sessionize
-
-SESSION_KEY = ["user_id", "session_start_ms"]
+from encore.operators.ranking import longest_sessions, top_k, top_k_per_group, with_rank
+from encore.operators.sessions import (DEFAULT_GAP_MS, assign_sessions, consecutive_plays, play_slices,
+                                       plays_in_sessions, session_summary, slice_sessions, slice_start)
 
 
 def duration_ms() -> F.Column:
@@ -69,23 +67,11 @@ def user_longest_session(summary: DataFrame) -> DataFrame:
                     F.col("b.plays").alias("plays")))
 
 
-def counts_in_sessions(track_counts: DataFrame, chosen: DataFrame, n_bound: int | None) -> DataFrame:
-    """Per-track plays summed over the chosen sessions."""
-    keys = bounded_broadcast(chosen.select(*SESSION_KEY), n_bound)
-    return (track_counts.join(keys, SESSION_KEY, "left_semi")
-            .groupBy("track_id").agg(F.sum("plays").alias("count")))
-
-
-def top_tracks_in_user_longest_session(sessionized: DataFrame, summary: DataFrame,
-                                       k: int = 10) -> DataFrame:
-    """Per listener, the ``k`` tracks played most in that listener's longest session.
-
-    Plays are first counted per session and track, so the join that picks
-    each listener's session sees one row per distinct track, not per play.
-    """
-    chosen = user_longest_session(summary).select(*SESSION_KEY)
-    per_track = (sessionized.groupBy(*SESSION_KEY, "track_id").agg(F.count(F.lit(1)).alias("plays"))
-                 .join(chosen, SESSION_KEY, "left_semi"))
+def top_tracks_in_user_longest_session(plays: DataFrame, k: int = 10, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Per listener, the ``k`` tracks played most in that listener's longest session."""
+    chosen = user_longest_session(session_summary(plays, gap_ms))
+    per_track = (plays_in_sessions(plays, chosen, gap_ms=gap_ms)
+                 .groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("plays")))
     ranked = top_k_per_group(per_track, ["user_id"], k, [F.desc("plays"), F.asc("track_id")])
     return ranked.select("user_id", "rank", "track_id", "plays")
 
@@ -107,24 +93,17 @@ def suspected_hot_listeners(summary: DataFrame, min_session_plays: int = 200) ->
             .select("user_id", "longest_session_plays", "long_sessions", "plays", "share"))
 
 
-def idle_gaps(sessionized_with_previous: DataFrame) -> DataFrame:
-    """Milliseconds since the listener's previous play, for every play but the first."""
-    return (sessionized_with_previous.where(F.col("previous_end_ms").isNotNull())
-            .select("user_id", (F.col("ms") - F.col("previous_end_ms")).alias("gap_ms")))
-
-
 # Upper bounds (ms) of the idle-gap histogram buckets; gaps above the last go to 'more'.
 IDLE_GAP_BOUNDS = [0, 1000, 60000, 300000, 1200000, 3600000, 86400000, 604800000]
 
 
-def idle_gap_histogram(sessionized_with_previous: DataFrame) -> DataFrame:
-    """Count gaps per bucket: the first bound the gap does not exceed, else 'more'."""
-    gaps = idle_gaps(sessionized_with_previous)
+def idle_gap_histogram(plays: DataFrame) -> DataFrame:
+    """Count the idle times between consecutive plays: the first bound not exceeded, else 'more'."""
     label = F.lit("more")
     for bound in reversed(IDLE_GAP_BOUNDS):
-        label = F.when(F.col("gap_ms") <= bound, F.lit(str(bound))).otherwise(label)
-    counted = gaps.groupBy(label.alias("bucket")).agg(F.count(F.lit(1)).alias("gaps"))
-    spark = sessionized_with_previous.sparkSession
+        label = F.when(F.col("idle_ms") <= bound, F.lit(str(bound))).otherwise(label)
+    counted = consecutive_plays(plays).groupBy(label.alias("bucket")).agg(F.count(F.lit(1)).alias("gaps"))
+    spark = plays.sparkSession
     buckets = spark.createDataFrame([(str(b), i) for i, b in enumerate(IDLE_GAP_BOUNDS + ["more"])],
                                     "bucket string, ord int")
     return (F.broadcast(buckets).join(counted, "bucket", "left")
@@ -147,23 +126,16 @@ def sessions_by_gap(plays: DataFrame, gaps_ms: list[int]) -> DataFrame:
     """For each gap: sessions, largest session and single-play sessions.
 
     Sessions at a wider gap are unions of consecutive sessions at a narrower
-    one, so the plays are sessionized once, at the smallest gap, and each
-    further level merges the previous level's sessions as intervals. Every
-    level is smaller than the one before; no level re-reads the plays. Each
-    level is checkpointed to the shared checkpoint folder.
+    one, so the plays are read once, into time slices of the smallest gap, and
+    each level merges the one before it as intervals. Every level is smaller
+    than the last and checkpointed to the shared checkpoint folder.
     """
+    gaps = sorted(set(gaps_ms))
     parts = []
-    level = None
-    for gap in sorted(set(gaps_ms)):
-        if level is None:
-            s = sessionize(plays.select("user_id", "ts"), gap)
-            level = s.groupBy("user_id", "session_start_ms").agg(
-                F.max("ms").alias("end_ms"), F.count(F.lit(1)).alias("plays"))
-        else:
-            merged = assign_sessions(level.withColumnRenamed("session_start_ms", "start_ms"), gap,
-                                     start="start_ms", end="end_ms")
-            level = merged.groupBy("user_id", "session_start_ms").agg(
-                F.max("end_ms").alias("end_ms"), F.sum("plays").alias("plays"))
+    level = play_slices(plays, gaps[0]).select("user_id", "start_ms", "end_ms", "plays")
+    for gap in gaps:
+        level = (assign_sessions(level, gap).groupBy("user_id", F.col("session_start_ms").alias("start_ms"))
+                 .agg(F.max("end_ms").alias("end_ms"), F.sum("plays").alias("plays")))
         # each level is read several times by the next; checkpointing keeps its plan flat
         checkpoint_dir(level.sparkSession)
         level = level.checkpoint(eager=True)
@@ -178,32 +150,31 @@ def sessions_by_gap(plays: DataFrame, gaps_ms: list[int]) -> DataFrame:
     return out
 
 
-def daily_listening(sessionized: DataFrame, summary: DataFrame) -> DataFrame:
+def daily_listening(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Per UTC day: plays, distinct listeners and sessions started that day."""
-    days = (sessionized.groupBy(utc_date("ts").alias("day"))
+    days = (plays.groupBy(utc_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")))
-    started = (summary.groupBy(utc_date("session_start").alias("day"))
+    started = (session_summary(plays, gap_ms).groupBy(utc_date("session_start").alias("day"))
                .agg(F.count(F.lit(1)).alias("sessions_started")))
     return (days.join(started, "day", "left")
             .select("day", "plays", "listeners",
                     F.coalesce("sessions_started", F.lit(0)).cast("long").alias("sessions_started")))
 
 
-def ordered_within_sessions(sessionized: DataFrame) -> DataFrame:
-    """Sessionized plays with ``prev_track_id`` (see ``sessions.ordered_session_plays``)."""
-    return ordered_session_plays(sessionized)
-
-
-def track_transitions(ordered: DataFrame) -> DataFrame:
+def track_transitions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """How often each track directly follows another within a session."""
-    return (ordered.where(F.col("prev_track_id").isNotNull())
-            .groupBy(F.col("prev_track_id").alias("from_track_id"), F.col("track_id").alias("to_track_id"))
+    return (consecutive_plays(plays).where(F.col("idle_ms") <= gap_ms)
+            .groupBy(F.col("previous_track_id").alias("from_track_id"), F.col("track_id").alias("to_track_id"))
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
-def repeat_plays(ordered: DataFrame) -> DataFrame:
+def repeat_plays(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Per track: immediate replays and the sessions holding at least one."""
-    reps = ordered.where(F.col("prev_track_id") == F.col("track_id"))
-    per_session = reps.groupBy("track_id", *SESSION_KEY).agg(F.count(F.lit(1)).alias("n"))
+    repeats = consecutive_plays(plays).where(
+        (F.col("idle_ms") <= gap_ms) & (F.col("previous_track_id") == F.col("track_id")))
+    sessions = slice_sessions(play_slices(plays, gap_ms), gap_ms).select("user_id", "slice_ms", "session_start_ms")
+    per_session = (repeats.groupBy("track_id", "user_id", slice_start("ts", gap_ms + 1).alias("slice_ms"))
+                   .agg(F.count(F.lit(1)).alias("n")).join(sessions, ["user_id", "slice_ms"])
+                   .groupBy("track_id", "user_id", "session_start_ms").agg(F.sum("n").alias("n")))
     return (per_session.groupBy("track_id")
             .agg(F.sum("n").alias("repeats"), F.count(F.lit(1)).alias("sessions_with_repeat")))

@@ -7,39 +7,40 @@ always do.
 
 How the work is spread
 ----------------------
-A plain window partitioned by listener would send all of one listener's plays
-to one task, and one listener (a player that never stops) can hold a large
-share of the log. Instead the plays are partitioned by listener *and* time
-slice (``bucket_ms``, one hour by default):
-
-1. A per-slice summary (one row per listener and slice) gives, for every
-   slice, the latest time reached in the listener's earlier slices. Its
-   per-listener window holds one row per active slice, so its size is bounded
-   by the time span, not by the number of plays.
-2. Inside a slice, a window ordered by time finds the previous play; together
-   with the carried time this flags the plays that open a session.
-3. A second per-slice summary carries the open session's start and the
-   number of sessions begun so far into the following slices.
-
-The plays are shuffled once, by (listener, slice); the summaries are small
-and read the same shuffle output as the per-play steps.
-``assign_sessions`` handles intervals (stored sessions plus new plays, as the
-incremental and streaming jobs need); ``assign_play_sessions`` is the
-single-pass form for plays, where each slice's first play is the only one
-that looks back past its own slice.
+A window over all of a listener's plays would send them to one task, and one
+listener (a player that never stops) can hold a large share of the log.
+Instead time is cut into slices of ``gap_ms + 1`` milliseconds. Two plays in
+one slice are never more than the gap apart, so a slice never splits, and all
+that sessions need of it is its first time, last time and number of plays:
+
+1. ``play_slices`` aggregates the plays per listener and slice. Spark combines
+   them before the shuffle, so a hot listener costs one row per slice and task.
+2. ``slice_sessions`` joins neighbouring slices into sessions.
+3. ``session_summary`` sums the slices of each session. Plays are never
+   shuffled on this way.
+
+Steps that need single plays look their slice up (``sessionize``), or compare
+neighbouring plays (``consecutive_plays``), and shuffle the plays once.
+``assign_sessions`` handles intervals of any length (stored sessions plus new
+plays, as the incremental and streaming jobs need).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.plays import epoch_millis
 
 DEFAULT_GAP_MS = 20 * 60 * 1000
 DEFAULT_BUCKET_MS = 60 * 60 * 1000
+# A listener has few slices of at least this width for one window; narrower
+# ones can be as many as the plays and take the way of ``assign_sessions``.
+WINDOW_SLICE_MS = 60 * 1000
+# Chosen sessions up to this number are broadcast to the plays.
+BROADCAST_SESSIONS = 1000
 
-_B = "time_slice"
+_B = "time_bucket"
 
 
 def _check_gap(gap_ms: int) -> None:
@@ -49,15 +50,13 @@ def _check_gap(gap_ms: int) -> None:
 
 def assign_sessions(items: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "user_id",
                     start: str = "start_ms", end: str = "end_ms",
-                    bucket_ms: int = DEFAULT_BUCKET_MS, keep_previous_end: bool = False) -> DataFrame:
+                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Group time intervals ``[start, end]`` (epoch ms) of each ``key`` into sessions.
 
     An item opens a session when it starts more than ``gap_ms`` after the
     latest end of all the key's earlier items. Adds ``session_start_ms`` (the
     start of the session's first item) and ``session_no`` (1 for the key's
-    first session). ``key`` and ``start`` must not be null. With
-    ``keep_previous_end`` the latest end of the earlier items is kept as
-    ``previous_end_ms`` (null for the key's first item).
+    first session). ``key`` and ``start`` must not be null.
     """
     _check_gap(gap_ms)
     if bucket_ms <= 0:
@@ -76,9 +75,9 @@ def assign_sessions(items: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "
     in_slice = Window.partitionBy(key, _B).orderBy(start, end)
     prev_end = F.greatest(F.max(end).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)),
                           F.col("_carry_end"))
-    y = (y.withColumn("previous_end_ms", prev_end)
-          .withColumn("_opens", F.col("previous_end_ms").isNull()
-                      | ((F.col(start) - F.col("previous_end_ms")) > F.lit(gap_ms))))
+    y = (y.withColumn("_prev_end", prev_end)
+          .withColumn("_opens", F.col("_prev_end").isNull()
+                      | ((F.col(start) - F.col("_prev_end")) > F.lit(gap_ms))))
     upto = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     y = (y.withColumn("_run_start", F.max(F.when(F.col("_opens"), F.col(start))).over(upto))
           .withColumn("_run_no", F.sum(F.col("_opens").cast("long")).over(upto)))
@@ -91,130 +90,107 @@ def assign_sessions(items: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "
                .withColumn("_opened_before", F.coalesce(F.sum("_n_opened").over(earlier), F.lit(0)))
                .select(key, _B, "_carry_start", "_opened_before"))
     z = y.join(carried, [key, _B])
-    if not keep_previous_end:
-        z = z.drop("previous_end_ms")
     return (z.withColumn("session_start_ms", F.coalesce(F.col("_run_start"), F.col("_carry_start")))
              .withColumn("session_no", F.col("_opened_before") + F.col("_run_no"))
-             .drop(_B, "_carry_end", "_opens", "_run_start", "_run_no", "_carry_start",
+             .drop(_B, "_carry_end", "_prev_end", "_opens", "_run_start", "_run_no", "_carry_start",
                    "_opened_before"))
 
 
-def assign_play_sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "user_id",
-                         ms: str = "ms", bucket_ms: int = DEFAULT_BUCKET_MS,
-                         keep_previous: bool = False) -> DataFrame:
-    """``assign_sessions`` for single plays (``start = end = ms``), in one pass over the plays.
+def slice_start(ts: str | Column, width_ms: int) -> Column:
+    """The start (epoch ms) of the time slice of ``width_ms`` that an instant falls in."""
+    ms = epoch_millis(ts)
+    return ms - F.pmod(ms, F.lit(width_ms).cast("long"))
 
-    Inside a slice the previous play comes from ``lag``; only each slice's
-    first play needs the summary of earlier slices, which also carries the
-    open session's start and the number of sessions begun. The plays are
-    shuffled once, by (key, slice), and joined back to the small summary on
-    the same keys. The slice number stays in the output as ``time_slice`` so
-    later steps that work per listener and slice reuse that partitioning.
+
+def play_slices(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, counts: dict[str, Column] | None = None) -> DataFrame:
+    """One row per listener and slice of ``gap_ms + 1`` milliseconds, from plays with a user and a time.
+
+    Columns: user_id, slice_ms, first_ts, last_ts, start_ms, end_ms, plays, and
+    for each of ``counts`` the number of plays that meet its condition.
     """
     _check_gap(gap_ms)
-    if bucket_ms <= 0:
-        raise ValueError("bucket_ms must be positive")
-    # One explicit shuffle by (key, slice); the per-slice summary below reads the same
-    # shuffle output, so Spark reuses it instead of shuffling the plays again.
-    x = (plays.withColumn(_B, F.floor(F.col(ms) / F.lit(bucket_ms)).cast("long"))
-         .where(F.col(key).isNotNull() & F.col(_B).isNotNull())
-         .repartition(key, _B))
-    in_slice = Window.partitionBy(key, _B).orderBy(ms)
-    upto = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    x = (x.withColumn("_prev", F.lag(ms).over(in_slice))
-          .withColumn("_opens", F.coalesce((F.col(ms) - F.col("_prev")) > F.lit(gap_ms), F.lit(False))))
-    x = (x.withColumn("_run_start", F.max(F.when(F.col("_opens"), F.col(ms))).over(upto))
-          .withColumn("_run_no", F.sum(F.col("_opens").cast("long")).over(upto)))
-    by_key = Window.partitionBy(key).orderBy(_B)
-    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    # a hash over every column keeps the summary's input the same as the main
-    # branch's, which is what lets the two share the shuffle
-    every_column = F.max(F.xxhash64(*[F.col(c) for c in x.columns])).alias("_rows")
-    slices = (x.groupBy(key, _B)
-              .agg(F.min(ms).alias("_first"), F.max(ms).alias("_last"),
-                   F.sum(F.col("_opens").cast("long")).alias("_n_inner"),
-                   F.max(F.when(F.col("_opens"), F.col(ms))).alias("_last_inner"), every_column)
-              .withColumn("_prev_slice_end", F.lag("_last").over(by_key))
-              .withColumn("_first_opens", F.col("_prev_slice_end").isNull()
-                          | ((F.col("_first") - F.col("_prev_slice_end")) > F.lit(gap_ms)))
-              .withColumn("_slice_start", F.coalesce(F.col("_last_inner"),
-                                                     F.when(F.col("_first_opens"), F.col("_first"))))
-              .withColumn("_carry_start", F.last("_slice_start", ignorenulls=True).over(earlier))
-              .withColumn("_opened_before", F.coalesce(
-                  F.sum(F.col("_n_inner") + F.col("_first_opens").cast("long")).over(earlier), F.lit(0)))
-              .select(key, _B, "_first", "_prev_slice_end", "_first_opens", "_carry_start", "_opened_before",
-                      "_rows"))
-    z = x.join(slices, [key, _B]).where(F.col("_rows").isNotNull()).drop("_rows")
-    first_start = F.when(F.col("_first_opens"), F.col("_first"))
-    z = (z.withColumn("session_start_ms", F.coalesce(F.col("_run_start"), first_start, F.col("_carry_start")))
-          .withColumn("session_no", F.col("_opened_before") + F.col("_first_opens").cast("long")
-                      + F.col("_run_no")))
-    if keep_previous:
-        z = z.withColumn("previous_end_ms", F.coalesce(F.col("_prev"), F.col("_prev_slice_end")))
-    return z.drop("_prev", "_opens", "_run_start", "_run_no", "_first", "_prev_slice_end",
-                  "_first_opens", "_carry_start", "_opened_before")
-
-
-def sessionize(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, key: str = "user_id",
-               ts: str = "ts", bucket_ms: int = DEFAULT_BUCKET_MS,
-               keep_previous: bool = False) -> DataFrame:
-    """Mark every play with its session.
-
-    Takes valid plays (non-null key and time) and adds ``ms`` (the time in
-    whole milliseconds), ``session_start_ms``, ``session_no`` and
-    ``time_slice`` (the hour the plays were partitioned by). All other
-    columns pass through. With ``keep_previous`` the time of the listener's
-    previous play is kept as ``previous_end_ms``.
+    extra = [F.count(F.when(condition, 1)).alias(name) for name, condition in (counts or {}).items()]
+    return (plays.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+            .groupBy("user_id", slice_start("ts", gap_ms + 1).alias("slice_ms"))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                 F.count(F.lit(1)).alias("plays"), *extra)
+            .withColumn("start_ms", epoch_millis("first_ts"))
+            .withColumn("end_ms", epoch_millis("last_ts")))
+
+
+def slice_sessions(slices: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Add ``session_start_ms`` and ``session_no`` (1 for a listener's first session) to ``play_slices``."""
+    if gap_ms + 1 < WINDOW_SLICE_MS:
+        return assign_sessions(slices, gap_ms)
+    by_user = Window.partitionBy("user_id").orderBy("slice_ms")
+    upto = by_user.rowsBetween(Window.unboundedPreceding, 0)
+    previous_end = F.lag("end_ms").over(by_user)
+    opens = previous_end.isNull() | ((F.col("start_ms") - previous_end) > F.lit(gap_ms))
+    return (slices.withColumn("_opens", opens)
+            .withColumn("session_start_ms", F.max(F.when(F.col("_opens"), F.col("start_ms"))).over(upto))
+            .withColumn("session_no", F.sum(F.col("_opens").cast("long")).over(upto))
+            .drop("_opens"))
+
+
+def session_summary(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
+                    counts: dict[str, Column] | None = None) -> DataFrame:
+    """One row per session, without play lists.
+
+    Columns: user_id, session_start_ms, session_no, session_start, session_end,
+    session_end_ms, plays, and the ``counts`` of ``play_slices``.
     """
-    x = plays.withColumn("ms", epoch_millis(ts))
-    return assign_play_sessions(x, gap_ms, key=key, ms="ms", bucket_ms=bucket_ms,
-                                keep_previous=keep_previous)
+    return (slice_sessions(play_slices(plays, gap_ms, counts), gap_ms)
+            .groupBy("user_id", "session_start_ms")
+            .agg(F.min("session_no").alias("session_no"),
+                 F.min("first_ts").alias("session_start"),
+                 F.max("last_ts").alias("session_end"),
+                 F.max("end_ms").alias("session_end_ms"),
+                 F.sum("plays").alias("plays"),
+                 *[F.sum(name).alias(name) for name in counts or {}]))
 
 
-def session_summary(sessionized: DataFrame, key: str = "user_id", ts: str = "ts") -> DataFrame:
-    """One row per session from sessionized plays, without play lists.
+def sessionize(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Mark every play with its session.
 
-    Columns: key, session_start_ms, session_no, session_start, session_end,
-    session_end_ms, plays. Every aggregate combines partially before the
-    shuffle, so a very long session costs no more than many short ones.
+    Adds ``session_start_ms`` and ``session_no`` to plays with a user and a
+    time; all other columns pass through. Each play looks up its time slice.
     """
-    return (sessionized.groupBy(key, "session_start_ms")
-            .agg(F.min("session_no").alias("session_no"),
-                 F.min(ts).alias("session_start"),
-                 F.max(ts).alias("session_end"),
-                 F.max("ms").alias("session_end_ms"),
-                 F.count(F.lit(1)).alias("plays")))
+    slices = slice_sessions(play_slices(plays, gap_ms), gap_ms).select(
+        "user_id", "slice_ms", "session_start_ms", "session_no")
+    return (plays.withColumn("slice_ms", slice_start("ts", gap_ms + 1))
+            .join(slices, ["user_id", "slice_ms"]).drop("slice_ms"))
 
 
-def build_sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
-                   bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def build_sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """One row per session: user_id, session_start, session_end, plays, tracks.
 
     ``tracks`` holds one track id per play as an unordered bag; this is the
     only session output that materialises a session's plays in one row.
     """
-    s = sessionize(plays, gap_ms, bucket_ms=bucket_ms)
-    return (s.groupBy("user_id", "session_start_ms")
+    return (sessionize(plays, gap_ms).groupBy("user_id", "session_start_ms")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("plays"), F.collect_list("track_id").alias("tracks"))
             .select("user_id", "session_start", "session_end", "plays", "tracks"))
 
 
-def sessions(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
-             bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Session summaries straight from valid plays (see ``session_summary``)."""
-    return session_summary(sessionize(plays, gap_ms, bucket_ms=bucket_ms))
-
-
-def session_track_counts(sessionized: DataFrame) -> DataFrame:
-    """Plays per session and track: user_id, session_start_ms, track_id, plays.
+def plays_in_sessions(plays: DataFrame, chosen: DataFrame, max_sessions: int | None = None,
+                      gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """The plays of the chosen sessions (user_id, session_start, session_end), with ``session_start`` added.
 
-    The aggregate combines before the shuffle, so a long session costs one
-    row per distinct track. Session sizes and per-track counts over chosen
-    sessions both follow from this table.
+    Up to ``BROADCAST_SESSIONS`` sessions go to every task as they are, and
+    the plays are filtered where they are read. More sessions, or an unknown
+    number, are joined by listener and time slice.
     """
-    return (sessionized.groupBy("user_id", "session_start_ms", "track_id")
-            .agg(F.count(F.lit(1)).alias("plays")))
+    chosen = chosen.select(F.col("user_id").alias("_user"), "session_start", F.col("session_end").alias("_end"))
+    inside = (F.col("user_id") == F.col("_user")) & F.col("ts").between(F.col("session_start"), F.col("_end"))
+    if max_sessions is not None and max_sessions <= BROADCAST_SESSIONS:
+        return plays.join(F.broadcast(chosen), inside).drop("_user", "_end")
+    width = gap_ms + 1
+    every_slice = F.sequence(slice_start("session_start", width), slice_start("_end", width),
+                             F.lit(width).cast("long"))
+    return (plays.withColumn("_slice", slice_start("ts", width))
+            .join(chosen.withColumn("_of", F.explode(every_slice)), inside & (F.col("_slice") == F.col("_of")))
+            .drop("_user", "_end", "_slice", "_of"))
 
 
 def user_history(plays: DataFrame) -> DataFrame:
@@ -227,24 +203,23 @@ def user_history(plays: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("ts", "track_id"))).alias("plays")))
 
 
-def ordered_session_plays(sessionized: DataFrame) -> DataFrame:
-    """Add ``prev_track_id``: the track of the previous play in the same session.
+def consecutive_plays(plays: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Every play that has an earlier one of its listener, beside that one.
 
-    Plays inside a session are ordered by time, equal times by track id. The
-    window runs per listener and time slice, the partitioning the plays
-    already have after ``sessionize``, so no further shuffle of the plays is
-    needed; each slice's first play takes its predecessor from a small
-    per-slice summary of the listener's earlier slice.
+    Plays are ordered by time, equal times by track id. Columns: user_id, ts,
+    track_id, previous_track_id and idle_ms, the time between the two plays;
+    both stand in one session when ``idle_ms`` is at most the session gap.
+    Pairs inside an hour come from a window over the listener's hour, pairs
+    across hours from the first and last play of each hour.
     """
-    key = F.struct(F.col("ts"), F.col("track_id"), F.col("session_start_ms"))
-    w = Window.partitionBy("user_id", _B).orderBy("ts", "track_id")
-    x = sessionized.withColumn("_prev", F.lag(key).over(w))
-    last_of_slice = (x.groupBy("user_id", _B).agg(F.max(key).alias("_last"))
-                     .withColumn("_carry", F.lag("_last").over(Window.partitionBy("user_id").orderBy(_B)))
-                     .select("user_id", _B, "_carry"))
-    y = x.join(last_of_slice, ["user_id", _B])
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return (y.withColumn("prev_track_id",
-                         F.when(prev.getField("session_start_ms") == F.col("session_start_ms"),
-                                prev.getField("track_id")))
-             .drop("_prev", "_carry"))
+    play = F.struct("ts", "track_id")
+    x = plays.select("user_id", play.alias("_play"), slice_start("ts", bucket_ms).alias(_B))
+    inside = x.select("user_id", "_play", F.lag("_play").over(
+        Window.partitionBy("user_id", _B).orderBy("_play")).alias("_previous"))
+    across = (x.groupBy("user_id", _B).agg(F.min("_play").alias("_play"), F.max("_play").alias("_last"))
+              .select("user_id", "_play", F.lag("_last").over(
+                  Window.partitionBy("user_id").orderBy(_B)).alias("_previous")))
+    return (inside.unionByName(across).where(F.col("_previous").isNotNull())
+            .select("user_id", "_play.ts", "_play.track_id",
+                    F.col("_previous.track_id").alias("previous_track_id"),
+                    (epoch_millis("_play.ts") - epoch_millis("_previous.ts")).alias("idle_ms")))

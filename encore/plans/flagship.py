@@ -4,12 +4,11 @@
 track_id``); ``enriched_top_tracks`` attaches the log's own track and artist
 attributes, as the file report holds them.
 
-Plan shape: the plays are shuffled once by (listener, hour) to build
-sessions; plays are then counted per (session, track) with partial
-aggregation, and that table serves both the session sizes and the track
-counts; the ``n`` largest sessions are picked by a per-task top-n, their keys
-broadcast (at most ``n`` rows) to select their track counts, which are summed
-per track; a last top-k keeps ``k`` tracks.
+Plan shape: a first scan of the plays, combined per listener and time slice
+before any shuffle, gives the sizes of all sessions; a per-task top-n picks
+the ``n`` largest; a second scan keeps the plays of those ``n`` broadcast
+sessions and counts them per track; a last top-k keeps ``k`` tracks. Single
+plays are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,9 +18,8 @@ from pyspark.sql import functions as F
 
 from encore.operators.catalog import enrich_tracks, sort_report
 from encore.operators.cleaning import select_plays, valid_plays
-from encore.operators.ranking import longest_sessions, top_tracks
-from encore.operators.session_stats import counts_in_sessions
-from encore.operators.sessions import DEFAULT_GAP_MS, session_track_counts, sessionize
+from encore.operators.ranking import count_track_plays, longest_sessions, top_tracks
+from encore.operators.sessions import DEFAULT_GAP_MS, plays_in_sessions, session_summary
 from encore.sources import tables
 
 DEFAULT_SESSIONS = 50
@@ -37,11 +35,8 @@ def top_tracks_from_plays(plays: DataFrame, n: int = DEFAULT_SESSIONS, k: int =
     """
     if n < 0 or k < 0:
         raise ValueError("n and k must not be negative")
-    s = sessionize(plays.select("user_id", "ts", "track_id"), gap_ms)
-    per_track = session_track_counts(s)
-    sizes = per_track.groupBy("user_id", "session_start_ms").agg(F.sum("plays").alias("plays"))
-    chosen = longest_sessions(sizes, n)
-    return top_tracks(counts_in_sessions(per_track, chosen, n), k)
+    chosen = longest_sessions(session_summary(plays, gap_ms), n)
+    return top_tracks(count_track_plays(plays_in_sessions(plays, chosen, n, gap_ms)), k)
 
 
 def enriched_top_tracks_from_log(log: DataFrame, n: int = DEFAULT_SESSIONS, k: int = DEFAULT_TRACKS,

@@ -16,14 +16,13 @@ from encore.operators.cleaning import (drop_incomplete_plays as drop_incomplete,
                                        infer_track_ids as infer_ids, select_plays as project_plays,
                                        valid_plays)
 from encore.operators.ranking import (count_track_plays as count_plays, longest_sessions as top_sessions,
-                                      session_tracks as unnest_sessions, top_k, top_tracks as top_k_tracks,
-                                      with_rank)
+                                      top_k, top_tracks as top_k_tracks, with_rank)
 from encore.operators.sessions import (DEFAULT_GAP_MS, build_sessions as sessions_with_tracks,
-                                       session_summary, sessionize as mark_sessions,
+                                       plays_in_sessions, session_summary, sessionize as mark_sessions,
                                        user_history as history_of)
 from encore.operators.session_store import read_sessions_table as read_table
 from encore.operators.session_store import write_sessions_table as write_table
-from encore.plans.flagship import DEFAULT_SESSIONS, DEFAULT_TRACKS, top_tracks_from_plays
+from encore.plans.flagship import DEFAULT_SESSIONS, DEFAULT_TRACKS
 from encore.session import scratch_path
 from encore.sources import tables
 
@@ -41,9 +40,8 @@ def _plays(spark, tables_dir, *extra: str) -> DataFrame:
     return valid_plays(_log(spark, tables_dir)).select("user_id", "ts", "track_id", *extra)
 
 
-def _summary(spark, tables_dir, gap_ms=DEFAULT_GAP_MS):
-    s = mark_sessions(_plays(spark, tables_dir), gap_ms)
-    return s, session_summary(s)
+def _summary(spark, tables_dir, gap_ms=DEFAULT_GAP_MS) -> DataFrame:
+    return session_summary(_plays(spark, tables_dir), gap_ms)
 
 
 # --- cleaning and plain views -------------------------------------------------
@@ -105,35 +103,36 @@ def build_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_G
 def longest_sessions(spark: SparkSession, tables_dir: str, n: int = DEFAULT_SESSIONS,
                      gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """The ``n`` sessions with most plays, numbered from 1."""
-    return session_stats.ranked_longest_sessions(_summary(spark, tables_dir, gap_ms)[1], n)
+    return session_stats.ranked_longest_sessions(_summary(spark, tables_dir, gap_ms), n)
 
 
 def session_tracks(spark: SparkSession, tables_dir: str, n: int = DEFAULT_SESSIONS,
                    gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """One row per play of the ``n`` longest sessions."""
-    s, summary = _summary(spark, tables_dir, gap_ms)
-    return unnest_sessions(s, top_sessions(summary, n), n)
+    plays = _plays(spark, tables_dir)
+    chosen = top_sessions(session_summary(plays, gap_ms), n)
+    return plays_in_sessions(plays, chosen, n, gap_ms).select("user_id", "session_start", "ts", "track_id")
 
 
 def user_session_stats(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Per listener: sessions, plays, largest and mean session size."""
-    return session_stats.user_session_stats(_summary(spark, tables_dir, gap_ms)[1])
+    return session_stats.user_session_stats(_summary(spark, tables_dir, gap_ms))
 
 
 def session_size_histogram(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Number of sessions of each size."""
-    return session_stats.session_size_histogram(_summary(spark, tables_dir, gap_ms)[1])
+    return session_stats.session_size_histogram(_summary(spark, tables_dir, gap_ms))
 
 
 def session_durations(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Every session with its elapsed milliseconds."""
-    return session_stats.session_durations(_summary(spark, tables_dir, gap_ms)[1])
+    return session_stats.session_durations(_summary(spark, tables_dir, gap_ms))
 
 
 def longest_sessions_by_duration(spark: SparkSession, tables_dir: str, n: int = DEFAULT_SESSIONS,
                                  gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """The ``n`` sessions that lasted longest."""
-    return session_stats.longest_sessions_by_duration(_summary(spark, tables_dir, gap_ms)[1], n)
+    return session_stats.longest_sessions_by_duration(_summary(spark, tables_dir, gap_ms), n)
 
 
 def session_count_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,37 +142,32 @@ def session_count_by_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_longest_session(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Each listener's own session with most plays."""
-    return session_stats.user_longest_session(_summary(spark, tables_dir, gap_ms)[1]).drop(
+    return session_stats.user_longest_session(_summary(spark, tables_dir, gap_ms)).drop(
         "session_start_ms")
 
 
 def top_tracks_in_user_longest_session(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TRACKS,
                                        gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Per listener, the tracks played most in that listener's longest session."""
-    s, summary = _summary(spark, tables_dir, gap_ms)
-    return session_stats.top_tracks_in_user_longest_session(s, summary, k)
+    return session_stats.top_tracks_in_user_longest_session(_plays(spark, tables_dir), k, gap_ms)
 
 
 def longest_sessions_one_per_user(spark: SparkSession, tables_dir: str, n: int = DEFAULT_SESSIONS,
                                   k: int = DEFAULT_TRACKS, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """The flagship ranking with at most one session per listener."""
-    s, summary = _summary(spark, tables_dir, gap_ms)
-    candidates = session_stats.user_longest_session(summary)
+    plays = _plays(spark, tables_dir)
+    candidates = session_stats.user_longest_session(session_summary(plays, gap_ms))
     chosen = candidates.orderBy(F.desc("plays"), F.asc("user_id")).limit(n)
-    per_track = s.groupBy("user_id", "session_start_ms", "track_id").agg(F.count(F.lit(1)).alias("plays"))
-    return top_k_tracks(session_stats.counts_in_sessions(per_track, chosen, n), k)
+    return top_k_tracks(count_plays(plays_in_sessions(plays, chosen, n, gap_ms)), k)
 
 
 def top_artists_in_longest_sessions(spark: SparkSession, tables_dir: str, n: int = DEFAULT_SESSIONS,
                                     k: int = DEFAULT_TRACKS, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """The ``k`` artist ids played most within the ``n`` longest sessions."""
-    s = mark_sessions(_plays(spark, tables_dir, "artist_id"), gap_ms)
-    chosen = top_sessions(session_summary(s), n)
-    per_artist = (s.where(F.col("artist_id").isNotNull())
-                  .groupBy("user_id", "session_start_ms", "artist_id").agg(F.count(F.lit(1)).alias("n"))
-                  .join(F.broadcast(chosen.select("user_id", "session_start_ms")),
-                        ["user_id", "session_start_ms"], "left_semi")
-                  .groupBy("artist_id").agg(F.sum("n").alias("plays")))
+    plays = _plays(spark, tables_dir, "artist_id")
+    chosen = top_sessions(session_summary(plays, gap_ms), n)
+    per_artist = (plays_in_sessions(plays.where(F.col("artist_id").isNotNull()), chosen, n, gap_ms)
+                  .groupBy("artist_id").agg(F.count(F.lit(1)).alias("plays")))
     order = [F.desc("plays"), F.asc("artist_id")]
     return with_rank(top_k(per_artist, k, order), order).select("rank", "artist_id", "plays")
 
@@ -181,7 +175,7 @@ def top_artists_in_longest_sessions(spark: SparkSession, tables_dir: str, n: int
 def suspected_hot_listeners(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS,
                             min_session_plays: int = 200) -> DataFrame:
     """Listeners with implausibly long sessions and their share of all plays."""
-    return session_stats.suspected_hot_listeners(_summary(spark, tables_dir, gap_ms)[1],
+    return session_stats.suspected_hot_listeners(_summary(spark, tables_dir, gap_ms),
                                                  min_session_plays)
 
 
@@ -189,42 +183,37 @@ def top_tracks_without_hot_listeners(spark: SparkSession, tables_dir: str, n: in
                                      k: int = DEFAULT_TRACKS, gap_ms: int = DEFAULT_GAP_MS,
                                      min_session_plays: int = 200) -> DataFrame:
     """The flagship ranking after leaving out hot listeners entirely."""
-    s, summary = _summary(spark, tables_dir, gap_ms)
+    plays = _plays(spark, tables_dir)
+    summary = session_summary(plays, gap_ms)
     hot = session_stats.hot_listeners(summary, min_session_plays).select("user_id")
-    kept = summary.join(hot, "user_id", "left_anti")
-    chosen = top_sessions(kept, n)
-    per_track = s.groupBy("user_id", "session_start_ms", "track_id").agg(F.count(F.lit(1)).alias("plays"))
-    return top_k_tracks(session_stats.counts_in_sessions(per_track, chosen, n), k)
+    chosen = top_sessions(summary.join(hot, "user_id", "left_anti"), n)
+    return top_k_tracks(count_plays(plays_in_sessions(plays, chosen, n, gap_ms)), k)
 
 
 def idle_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of idle time between a listener's consecutive plays."""
-    s = mark_sessions(_plays(spark, tables_dir), DEFAULT_GAP_MS, keep_previous=True)
-    return session_stats.idle_gap_histogram(s)
+    return session_stats.idle_gap_histogram(_plays(spark, tables_dir))
 
 
 def approx_session_size_quantiles(spark: SparkSession, tables_dir: str,
                                   gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Approximate quantiles of session size in plays."""
-    return session_stats.session_size_quantiles(_summary(spark, tables_dir, gap_ms)[1], SIZE_QUANTILES)
+    return session_stats.session_size_quantiles(_summary(spark, tables_dir, gap_ms), SIZE_QUANTILES)
 
 
 def daily_listening(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Daily plays, listeners and sessions started."""
-    s, summary = _summary(spark, tables_dir, gap_ms)
-    return session_stats.daily_listening(s, summary)
+    return session_stats.daily_listening(_plays(spark, tables_dir), gap_ms)
 
 
 def track_transitions(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """How often one track directly follows another within a session."""
-    s = mark_sessions(_plays(spark, tables_dir), gap_ms)
-    return session_stats.track_transitions(session_stats.ordered_within_sessions(s))
+    return session_stats.track_transitions(_plays(spark, tables_dir), gap_ms)
 
 
 def repeat_plays_in_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Immediate replays per track and the sessions holding them."""
-    s = mark_sessions(_plays(spark, tables_dir), gap_ms)
-    return session_stats.repeat_plays(session_stats.ordered_within_sessions(s))
+    return session_stats.repeat_plays(_plays(spark, tables_dir), gap_ms)
 
 
 def inference_effect(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
@@ -233,7 +222,7 @@ def inference_effect(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT
     parts = []
     for mode, infer in (("off", False), ("on", True)):
         plays = valid_plays(log, infer).select("user_id", "ts", "track_id")
-        summary = session_summary(mark_sessions(plays, gap_ms))
+        summary = session_summary(plays, gap_ms)
         tracks = plays.select(F.countDistinct("track_id")).scalar()
         sess = summary.agg(F.count(F.lit(1)).alias("sessions"), F.sum("plays").alias("valid_plays"),
                            F.max("plays").alias("largest_session_plays"))
@@ -277,7 +266,7 @@ def top_tracks_by_country(spark: SparkSession, tables_dir: str, k: int = DEFAULT
 
 def session_size_by_age_band(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Session statistics per listener age band."""
-    return profiles.session_size_by_age_band(_summary(spark, tables_dir, gap_ms)[1],
+    return profiles.session_size_by_age_band(_summary(spark, tables_dir, gap_ms),
                                              tables.listeners(spark, tables_dir))
 
 

@@ -1,5 +1,7 @@
 """Plan shape: pushdown, pruning, no Python in the hot path, bounded broadcasts, top-k."""
 
+import pytest
+
 from encore.plans import flagship, listening
 
 
@@ -13,36 +15,47 @@ def test_flagship_plan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(ts), IsNotNull(track_id)]" in plan
     assert "ReadSchema: struct<user_id:string,ts:timestamp,track_id:string>" in plan
     assert "TakeOrderedAndProject" in plan
-    assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
+    assert "BroadcastHashJoin" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
 def test_enrichment_only_shuffles_kept_tracks(spark, sf0001):
     plan = executed_plan(flagship.enriched_top_tracks(spark, sf0001))
     # the catalog is semi-joined to the kept ids before it is deduplicated
-    assert plan.count("LeftSemi") >= 2
+    assert "LeftSemi" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_plays_are_shuffled_by_listener_and_hour(spark, sf0001):
-    plan = executed_plan(listening.sessionize(spark, sf0001))
-    assert "hashpartitioning(user_id" in plan and "_slice" in plan
-
-
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf0001):
     plan = executed_plan(listening.top_tracks_per_user(spark, sf0001))
     assert "WindowGroupLimit" in plan
 
 
-def test_plays_are_shuffled_once_for_sessions(spark, sf0001):
+def play_shuffles(plan: str) -> int:
+    """Shuffles of rows that come straight from the log, with nothing combined before."""
+    lines = [line.lstrip(" :+-") for line in plan.split("== Initial Plan ==")[-1].splitlines()]
+    found = 0
+    for i, line in enumerate(lines):
+        if line.startswith("Exchange hashpartitioning"):
+            below = next(x for x in lines[i + 1:] if x.split()[0] not in ("Project", "Filter", "Sort"))
+            found += below.startswith("FileScan")
+    return found
+
+
+SESSION_JOBS = {
+    "longest_sessions": 0, "session_tracks": 0, "user_session_stats": 0, "session_size_histogram": 0,
+    "session_durations": 0, "longest_sessions_by_duration": 0, "user_longest_session": 0,
+    "longest_sessions_one_per_user": 0, "top_artists_in_longest_sessions": 0, "suspected_hot_listeners": 0,
+    "approx_session_size_quantiles": 0, "daily_listening": 0, "inference_effect": 0,
+    "idle_gap_histogram": 1, "track_transitions": 1, "repeat_plays_in_sessions": 1, "sessionize": 1,
+}
+
+
+@pytest.mark.parametrize("job", SESSION_JOBS)
+def test_single_plays_are_shuffled_at_most_once(spark, sf0001, job):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = executed_plan(listening.sessionize(spark, sf0001))
+        plan = executed_plan(getattr(listening, job)(spark, sf0001))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    final = plan.split("== Initial Plan ==")[0]
-    # the per-slice summary reads the plays' shuffle instead of shuffling them again
-    shuffles = [line for line in final.splitlines()
-                if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
-    assert len(shuffles) == 1
-    assert "ReusedExchange" in final
+    assert play_shuffles(plan) == SESSION_JOBS[job], plan

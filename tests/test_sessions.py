@@ -4,8 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from encore.operators.sessions import assign_sessions, build_sessions, sessionize
-from encore.operators.session_stats import idle_gap_histogram
+from encore.operators.sessions import (assign_sessions, build_sessions, consecutive_plays, plays_in_sessions,
+                                       session_summary, sessionize)
+from encore.operators.session_stats import idle_gap_histogram, repeat_plays, track_transitions
 from encore.functions.plays import epoch_millis
 
 T0 = datetime(2008, 4, 25, 12, 0, 0)
@@ -16,9 +17,9 @@ def plays(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def sizes(spark, offsets, gap_ms, bucket_ms=3_600_000):
+def sizes(spark, offsets, gap_ms):
     rows = [("u1", T0 + off, f"t{i}") for i, off in enumerate(offsets)]
-    out = build_sessions(plays(spark, rows), gap_ms, bucket_ms=bucket_ms).collect()
+    out = build_sessions(plays(spark, rows), gap_ms).collect()
     return sorted(r.plays for r in out)
 
 
@@ -38,8 +39,6 @@ US = timedelta(microseconds=1)
 ])
 def test_session_boundaries(spark, offsets, gap, expected):
     assert sizes(spark, offsets, gap) == expected
-    # the same with time slices far shorter than the sessions
-    assert sizes(spark, offsets, gap, bucket_ms=60_000) == expected
 
 
 def test_empty_input_gives_no_sessions(spark):
@@ -51,6 +50,10 @@ def test_negative_gap_is_refused(spark):
         sessionize(plays(spark, []), -1)
 
 
+def millis(ts):
+    return (ts - datetime(2009, 1, 1)) // MS
+
+
 def python_sessions(rows, gap_ms):
     """Plain model: per user, sort by ms and cut where the gap to the previous play exceeds gap_ms."""
     out = {}
@@ -68,16 +71,16 @@ def python_sessions(rows, gap_ms):
     return out
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 400_000)), max_size=60),
-       st.sampled_from([0, 1_000, 20_000, 60_000]), st.sampled_from([7_000, 50_000, 3_600_000]))
-def test_matches_plain_model(spark, rows, gap_ms, bucket_ms):
+       st.sampled_from([0, 1_000, 20_000, 60_000, 90_000]))
+def test_matches_plain_model(spark, rows, gap_ms):
     data = [(u, datetime(2009, 1, 1) + timedelta(milliseconds=ms), "t") for u, ms in rows]
-    got = sessionize(plays(spark, data), gap_ms, bucket_ms=bucket_ms).collect()
+    got = sessionize(plays(spark, data), gap_ms).collect()
     want = python_sessions(rows, gap_ms)
     got_map = {}
     for r in got:
-        got_map.setdefault((r.user_id, r.session_no), []).append(r.ms - 1_230_768_000_000)
+        got_map.setdefault((r.user_id, r.session_no), []).append(millis(r.ts))
     assert {k: sorted(v) for k, v in got_map.items()} == {k: sorted(v) for k, v in want.items()}
     # every play keeps the start of its session
     for r in got:
@@ -123,8 +126,7 @@ def test_long_interval_covers_later_slices(spark):
 def test_idle_gap_histogram_sums_to_plays_minus_users(spark):
     rows = [("u1", T0, "a"), ("u1", T0, "b"), ("u1", T0 + 2 * M, "c"), ("u2", T0, "a"),
             ("u2", T0 + timedelta(days=30), "a")]
-    s = sessionize(plays(spark, rows), keep_previous=True)
-    hist = {r.bucket: r.gaps for r in idle_gap_histogram(s).collect()}
+    hist = {r.bucket: r.gaps for r in idle_gap_histogram(plays(spark, rows)).collect()}
     assert hist["0"] == 1 and hist["300000"] == 1 and hist["more"] == 1
     assert sum(hist.values()) == len(rows) - 2
 
@@ -137,17 +139,31 @@ def test_epoch_millis_rounds_down(spark):
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 300_000), st.sampled_from(["x", "y", "z"])),
                 max_size=50))
-def test_transitions_across_slices_match_plain_model(spark, rows):
-    from encore.operators.session_stats import ordered_within_sessions, track_transitions
-    gap = 40_000
+def test_consecutive_plays_match_plain_model(spark, rows):
     data = [(u, datetime(2009, 1, 1) + timedelta(milliseconds=ms), t) for u, ms, t in rows]
-    s = sessionize(plays(spark, data), gap, bucket_ms=9_000)
-    got = {(r.from_track_id, r.to_track_id): r.transitions
-           for r in track_transitions(ordered_within_sessions(s)).collect()}
-    want = {}
+    got = sorted((r.user_id, millis(r.ts), r.previous_track_id, r.track_id, r.idle_ms)
+                 for r in consecutive_plays(plays(spark, data), bucket_ms=9_000).collect())
+    want = []
     for user in {u for u, _, _ in rows}:
         mine = sorted((ms, t) for u, ms, t in rows if u == user)
-        for (ms0, t0), (ms1, t1) in zip(mine, mine[1:]):
-            if ms1 - ms0 <= gap:
-                want[(t0, t1)] = want.get((t0, t1), 0) + 1
-    assert got == want
+        want += [(user, ms1, t0, t1, ms1 - ms0) for (ms0, t0), (ms1, t1) in zip(mine, mine[1:])]
+    assert got == sorted(want)
+
+
+def test_transitions_and_repeats_stay_within_sessions(spark):
+    # a session a-a-b-a-a over several time slices, then a second one with a single replay
+    rows = [("u", T0 + at * M, t) for at, t in [(0, "a"), (19, "a"), (38, "b"), (57, "a"), (77, "a"),
+                                                (98, "a"), (99, "a")]]
+    got = {(r.from_track_id, r.to_track_id): r.transitions for r in track_transitions(plays(spark, rows)).collect()}
+    assert got == {("a", "a"): 3, ("a", "b"): 1, ("b", "a"): 1}
+    assert [tuple(r) for r in repeat_plays(plays(spark, rows)).collect()] == [("a", 3, 2)]
+
+
+@pytest.mark.parametrize("max_sessions", [2, None])
+def test_plays_of_chosen_sessions(spark, max_sessions):
+    rows = [("u", T0 + at * M, str(at)) for at in (0, 15, 33, 60, 61, 100)] + [("v", T0, "other")]
+    p = plays(spark, rows)
+    chosen = session_summary(p).where("plays > 1")
+    got = plays_in_sessions(p, chosen, max_sessions).collect()
+    assert sorted((r.track_id, (r.session_start - T0) // M) for r in got) == [
+        ("0", 0), ("15", 0), ("33", 0), ("60", 60), ("61", 60)]
