@@ -30,6 +30,8 @@ from encore.sources import tables
 GAP_CHOICES_MS = [0, 60000, 300000, 1200000, 3600000, 86400000]
 # Probabilities reported by approx_session_size_quantiles.
 SIZE_QUANTILES = [0.5, 0.9, 0.99, 0.999]
+# Shares of the play log's rows above which play_log_quality_summary warns.
+MAX_DEFECT_SHARES = {"incomplete": 0.2, "blank_name": 0.05, "extra_copy": 0.05}
 
 
 def _log(spark, tables_dir) -> DataFrame:
@@ -307,9 +309,16 @@ def inferred_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_stats.inferred_id_collisions(_log(spark, tables_dir))
 
 
-def play_log_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One count per defect check of the play log."""
-    return log_stats.play_log_quality_summary(_log(spark, tables_dir))
+def play_log_quality_summary(spark: SparkSession, tables_dir: str, max_shares: dict[str, float] | None = None,
+                             fail: bool = False) -> DataFrame:
+    """One count per defect check of the play log.
+
+    Warns, or with ``fail`` raises ``ValueError``, when a check flags more than
+    its share of all rows in ``max_shares`` (``MAX_DEFECT_SHARES`` by default).
+    """
+    summary = log_stats.play_log_quality_summary(_log(spark, tables_dir))
+    counts = log_stats.enforce_quality(summary, MAX_DEFECT_SHARES if max_shares is None else max_shares, fail)
+    return spark.createDataFrame(list(counts.items()), "check string, rows bigint")
 
 
 # --- estimates ---------------------------------------------------------------------

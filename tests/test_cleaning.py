@@ -4,6 +4,7 @@ import pytest
 
 from encore.operators.cleaning import drop_incomplete_plays, infer_track_ids, select_plays
 from encore.operators.log_stats import inferred_id_collisions, play_log_quality_summary
+from encore.plans import listening
 from encore.plans.flagship import top_tracks_from_plays
 
 SCHEMA = "user_id string, ts timestamp, artist_id string, artist_name string, track_id string, track_name string"
@@ -72,3 +73,11 @@ def test_quality_limits_stop_or_warn(spark):
         counts = enforce_quality(summary, {"null_user_id": 0.25}, fail=False)
     assert counts["null_user_id"] == 1 and counts["total"] == 2
     assert enforce_quality(summary, {"null_user_id": 0.5})["total"] == 2
+
+
+def test_quality_job_warns_or_fails_over_a_limit(spark, sf0001):
+    with pytest.warns(UserWarning, match="incomplete"):
+        summary = listening.play_log_quality_summary(spark, sf0001, {"incomplete": 0.0})
+    assert summary.count() == 10
+    with pytest.raises(ValueError):
+        listening.play_log_quality_summary(spark, sf0001, {"incomplete": 0.0}, fail=True)
