@@ -49,7 +49,7 @@ def _range_starts(keys: DataFrame, ranges: int) -> list[str]:
     At most ``SAMPLE`` keys reach the driver. They only balance the ranges;
     the result is the same for any starts.
     """
-    sample = sorted(r[0] for r in keys.distinct().orderBy(F.xxhash64("key"), "key").limit(SAMPLE).collect())
+    sample = sorted(r[0] for r in keys.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(SAMPLE).collect())
     step = max(1, len(sample) // ranges)
     return sorted(set(sample[step::step]))
 
