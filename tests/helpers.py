@@ -40,7 +40,7 @@ def _norm_value(v):
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return tuple(sorted((_norm_value(x) for x in v), key=repr))
+        return tuple(_norm_value(x) for x in v)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         ts = pd.Timestamp(v)
         if ts is pd.NaT:
@@ -69,6 +69,11 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(_norm_value(v) for v in r) for r in df.collect()]
 
 
+def with_sorted_lists(rows: list[tuple]) -> list[tuple]:
+    """For results whose lists have no defined order."""
+    return [tuple(tuple(sorted(v, key=repr)) if isinstance(v, tuple) else v for v in row) for row in rows]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False,
                      rel: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
