@@ -1,7 +1,7 @@
 from encore.operators.cleaning import valid_plays
 from encore.operators.log_stats import approx_distinct_per_group, heavy_hitter_tracks
 from encore.operators.session_stats import session_size_quantiles
-from encore.operators.sessions import sessions
+from encore.operators.sessions import session_summary
 from encore.sources import tables
 from pyspark.sql import functions as F
 
@@ -41,7 +41,7 @@ def test_heavy_hitters(spark, sf001):
 
 
 def test_session_size_quantiles(spark, sf001):
-    summary = sessions(_plays(spark, sf001))
+    summary = session_summary(_plays(spark, sf001))
     probs = [0.5, 0.9, 0.99, 0.999]
     got = [(r.p, r.plays) for r in session_size_quantiles(summary, probs).collect()]
     sizes = sorted(r.plays for r in summary.select("plays").collect())

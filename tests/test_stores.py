@@ -6,7 +6,7 @@ import pytest
 
 from encore.operators.session_store import (merge_plays_into_sessions, read_merged_sessions,
                                             read_sessions_table, write_sessions_table)
-from encore.operators.sessions import build_sessions, sessions
+from encore.operators.sessions import build_sessions, session_summary
 
 T0 = datetime(2009, 1, 31, 23, 50)
 SCHEMA = "user_id string, ts timestamp, track_id string"
@@ -32,7 +32,7 @@ def test_merged_batches_equal_one_build_and_reruns_change_nothing(spark):
         batch = plays.where((plays.ts >= bounds[i]) & (plays.ts < bounds[i + 1]))
         assert merge_plays_into_sessions(spark, path, f"b{i}", batch) == "applied"
     assert merge_plays_into_sessions(spark, path, "b1", plays) == "already applied"
-    want = _rows(sessions(plays).select("user_id", "session_start", "session_end", "plays"))
+    want = _rows(session_summary(plays).select("user_id", "session_start", "session_end", "plays"))
     assert _rows(read_merged_sessions(spark, path)) == want
 
 
@@ -44,11 +44,11 @@ def test_stopped_batch_can_be_rerun(spark):
     merge_plays_into_sessions(spark, path, "b0", first)
     merge_plays_into_sessions(spark, path, "b1", rest)
     # forget that b1 was applied, as if the job stopped before writing its marker
-    before = _rows(sessions(first).select("user_id", "session_start", "session_end", "plays"))
+    before = _rows(session_summary(first).select("user_id", "session_start", "session_end", "plays"))
     os.rename(os.path.join(path, "_batches", "b1"), os.path.join(path, "stopped-b1"))
     assert _rows(read_merged_sessions(spark, path)) == before  # readers don't see half a batch
     assert merge_plays_into_sessions(spark, path, "b1", rest) == "applied"
-    want = _rows(sessions(plays).select("user_id", "session_start", "session_end", "plays"))
+    want = _rows(session_summary(plays).select("user_id", "session_start", "session_end", "plays"))
     assert _rows(read_merged_sessions(spark, path)) == want
 
 
