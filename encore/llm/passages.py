@@ -13,15 +13,21 @@ smallest gram hash, their *anchor*. Consecutive windows with one anchor form a
 
 Copies inside one batch of documents are settled in that batch: one
 representative travels on, so a passage in a third of all documents costs a
-bucket one entry for each batch, not for each document. Nothing is dropped
-and no pairs of documents are formed. The number of buckets follows the size
-of the corpus, so a bucket's memory doesn't.
+bucket one entry for each batch, not for each document. A common line with
+different text around it makes many different fragments of one anchor, which
+no number of buckets would part. Such *crowded* anchors are found beforehand
+in a sample; their windows travel one by one, as digests, to buckets chosen by
+the whole window. The sample only chooses the way, never the result. Nothing
+is dropped and no pairs of documents are formed. The number of buckets follows
+the size of the corpus, so a bucket's memory doesn't.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -35,6 +41,10 @@ GROUP_BYTES = 16 << 20
 SLICE = 1 << 18
 ANCHOR_BUCKET_BYTES = 32 << 20
 FRAGMENT_BUCKET_BYTES = 4 << 20
+# An anchor is crowded from about so many different fragments on; the sample has so many bytes, or one document in SPARSEST.
+CROWD = 1 << 14
+SAMPLE_BYTES = 16 << 20
+SPARSEST = 1000
 U64 = np.uint64
 # Odd multipliers of the gram hash, one for each doubling of its length.
 STEPS = [U64(0x9E3779B97F4A7C15), U64(0xC2B2AE3D27D4EB4F), U64(0x165667B19E3779F9), U64(0x27D4EB2F165667C5),
@@ -206,17 +216,46 @@ def _repeated(keys: np.ndarray, docs: np.ndarray, known: np.ndarray,
     return order, cuts, many | np.logical_or.reduceat(known[order], heads)
 
 
+def _units(texts: list[bytes], kind: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """The units of all ``texts`` in one array, and the bounds of each text in it."""
+    parts = [word_hashes(t) for t in texts] if kind.words else texts
+    units = np.concatenate(parts) if kind.words else np.frombuffer(b"".join(texts), np.uint8)
+    return units, np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+
+
+def _list_fragments(kind: Passages) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for lo, hi in size_groups([len(t) for t in texts], GROUP_BYTES):
+                units, bounds = _units(texts[lo:hi], kind)
+                start, count, anchor, _ = anchor_runs(units, bounds, kind)
+                ends = (start + count + kind.window - 1).tolist()
+                content = np.fromiter((zlib.crc32(units[a:b]) for a, b in zip(start.tolist(), ends)), np.int64, len(start))
+                yield pd.DataFrame({"anchor": (anchor & U64(0xFFFFFFFF)).astype(np.int64), "content": content})
+    return fragments
+
+
+def crowded_anchors(rows: DataFrame, size: int, kind: Passages) -> np.ndarray:
+    """Sorted anchors (low half) with about ``CROWD`` different fragments or more in ``rows``, judged by a sample.
+
+    The sample is large enough that an anchor it misses fits into a bucket.
+    """
+    if size < CROWD * kind.window:
+        return np.zeros(0, np.uint32)
+    one_in = min(SPARSEST, max(1, size // SAMPLE_BYTES))
+    sample = rows.where(F.pmod("row", F.lit(one_in)) == 0).select("text")
+    counts = sample.mapInPandas(_list_fragments(kind), "anchor bigint, content bigint").distinct().groupBy("anchor").count()
+    found = counts.where(F.col("count") >= CROWD // one_in).select("anchor").collect()
+    return np.array(sorted(r["anchor"] for r in found), np.uint32)
+
+
 def _send_anchors(kind: Passages, buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, rows = batch["text"].tolist(), batch["row"].to_numpy(np.int64)
             for lo, hi in size_groups([len(t) for t in texts], GROUP_BYTES):
-                if kind.words:
-                    parts = [word_hashes(t) for t in texts[lo:hi]]
-                    units, sizes = np.concatenate(parts), [len(p) for p in parts]
-                else:
-                    units, sizes = np.frombuffer(b"".join(texts[lo:hi]), np.uint8), [len(t) for t in texts[lo:hi]]
-                bounds = np.concatenate(([0], np.cumsum(sizes)))
+                units, bounds = _units(texts[lo:hi], kind)
                 start, count, anchor, again = anchor_runs(units, bounds, kind)
                 if not len(start):
                     continue
@@ -268,6 +307,23 @@ def _first_places(texts: list[bytes], order: np.ndarray, begin: np.ndarray) -> n
     return np.fromiter((first[t] for t in texts), np.int64, len(texts))
 
 
+def _first_windows(digest: np.ndarray, order: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """For each window, given by its digest, the index of the earliest place that has it."""
+    rank = np.lexsort((begin, order, digest[:, 1], digest[:, 0]))
+    ranked = digest[rank]
+    head = np.concatenate(([True], (ranked[1:] != ranked[:-1]).any(axis=1)))
+    first = np.empty(len(rank), np.int64)
+    first[rank] = rank[np.flatnonzero(head)][np.cumsum(head) - 1]
+    return first
+
+
+def _window_digests(piece: bytes, first: int, end: int, kind: Passages) -> bytes:
+    """128-bit digests of the windows from ``first`` to before ``end``; only equal windows have equal ones."""
+    units = piece.split() if kind.words else piece
+    windows = (units[i:i + kind.window] for i in range(first, end))
+    return b"".join(blake2b(b" ".join(w) if kind.words else w, digest_size=16).digest() for w in windows)
+
+
 def _joined(doc: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Disjoint ``(document, begin, end)`` rows that cover the same units as the given spans."""
     if not len(doc):
@@ -281,7 +337,43 @@ def _joined(doc: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.stack([low[heads] >> 33, low[heads] & ((1 << 33) - 1), reach[tails] & ((1 << 33) - 1)], 1)
 
 
-def _send_fragments(kind: Passages, buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _settled(doc: np.ndarray, rows: np.ndarray, begin: np.ndarray, count: np.ndarray, more: int, buckets: int) -> pd.DataFrame:
+    """Later copies found in a batch, as they go back to their documents ``rows[doc]``."""
+    covered = _joined(doc, begin, count + np.uint32(more))
+    doc, cover = covered[:, 0], covered[:, 1:]
+    spans = np.stack([np.zeros(len(doc), np.int64), cover[:, 0], cover[:, 1] - cover[:, 0] - more], 1).astype(np.uint32)
+    order = np.argsort(doc, kind="stable")
+    cut = _cuts(doc[order])
+    owner = rows[doc[order][cut[:-1]]]
+    none = [b""] * len(owner)
+    return pd.DataFrame({"bucket": -1 - owner % buckets, "row": _compress(r.tobytes() for r in owner),
+                         "place": none, "span": _pack_columns(spans, order, cut), "size": none, "text": none})
+
+
+def _send_windows(kind: Passages, buckets: int, pieces: list[bytes], doc: np.ndarray, rows: np.ndarray, places: np.ndarray,
+                  span: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The windows of ``pieces`` one by one, to buckets after those of the fragments."""
+    parts = [(i, a, min(n, a + SLICE)) for i, n in enumerate(span[:, 2].tolist()) for a in range(0, n, SLICE)]
+    for lo, hi in size_groups([b - a for _, a, b in parts], SLICE):
+        part = np.array(parts[lo:hi], np.int64)
+        size = part[:, 2] - part[:, 1]
+        of = np.repeat(part[:, 0], size)
+        begin = np.repeat(span[part[:, 0], 1] + part[:, 1] - np.cumsum(size) + size, size) + np.arange(len(of))
+        digest = np.frombuffer(b"".join(_window_digests(pieces[i], a, b, kind) for i, a, b in parts[lo:hi]), U64).reshape(-1, 2)
+        place, one = places[doc[of]], np.ones(len(of), np.uint32)
+        later = _places(_first_windows(digest, place, begin), place, begin, kind.inside)
+        yield _settled(doc[of[later]], rows, begin[later], one[later], kind.window - 1, buckets)
+        to = buckets + (digest[:, 0] % U64(buckets)).astype(np.int64)
+        by = np.flatnonzero(~later)
+        by = by[np.argsort(to[by], kind="stable")]
+        cut = _cuts(to[by])
+        yield pd.DataFrame({"bucket": to[by][cut[:-1]], "row": _compress(_pack(rows[doc[of]], by, cut)),
+                            "place": _compress(_pack(place, by, cut)),
+                            "span": _pack_columns(np.stack([one * 0, begin.astype(np.uint32), one], 1), by, cut),
+                            "size": [b""] * (len(cut) - 1), "text": _compress(_pack(digest, by, cut))})
+
+
+def _send_fragments(kind: Passages, buckets: int, crowded: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     more = kind.window - 1
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -301,19 +393,16 @@ def _send_fragments(kind: Passages, buckets: int) -> Callable[[Iterator[pd.DataF
                 if not pieces:
                     continue
                 span, sizes = np.concatenate(spans[lo:hi]), [len(s) for s in spans[lo:hi]]
-                row, place = np.repeat(rows[lo:hi], sizes), np.repeat(ids[lo:hi], sizes)
+                doc = np.repeat(np.arange(len(sizes)), sizes)
+                row, place = rows[lo:hi][doc], ids[lo:hi][doc]
                 later = _places(_first_places(pieces, place, span[:, 1]), place, span[:, 1], kind.inside)
-                covered = _joined(np.repeat(np.arange(len(sizes)), sizes)[later], span[later, 1], span[later, 2] + np.uint32(more))
-                doc, cover = covered[:, 0], covered[:, 1:]
-                settled = np.stack([np.zeros(len(doc), np.int64), cover[:, 0], cover[:, 1] - cover[:, 0] - more], 1).astype(np.uint32)
-                order = np.argsort(doc, kind="stable")
-                cut = _cuts(doc[order])
-                owner = rows[lo:hi][doc[order][cut[:-1]]]
-                none = [b""] * len(owner)
-                yield pd.DataFrame({"bucket": -1 - owner % buckets, "row": _compress(r.tobytes() for r in owner),
-                                    "place": none, "span": _pack_columns(settled, order, cut), "size": none, "text": none})
+                yield _settled(doc[later], rows[lo:hi], span[later, 1], span[later, 2], more, buckets)
+                single = ~later & np.isin(span[:, 0], crowded)
+                if single.any():
+                    yield from _send_windows(kind, buckets, [pieces[i] for i in np.flatnonzero(single).tolist()], doc[single],
+                                             rows[lo:hi], ids[lo:hi], span[single])
                 to = span[:, 0].astype(np.int64) % buckets
-                by = np.flatnonzero(~later)
+                by = np.flatnonzero(~later & ~single)
                 by = by[np.argsort(to[by], kind="stable")]
                 cut = _cuts(to[by])
                 order = by.tolist()
@@ -328,7 +417,7 @@ def _send_fragments(kind: Passages, buckets: int) -> Callable[[Iterator[pd.DataF
 Resolve = Callable[[list[bytes], np.ndarray, np.ndarray], list[np.ndarray]]
 
 
-def _answer_fragments(kind: Passages, resolve: Resolve) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+def _answer_fragments(kind: Passages, resolve: Resolve, buckets: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     more = kind.window - 1
 
     def answer(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -337,6 +426,10 @@ def _answer_fragments(kind: Passages, resolve: Resolve) -> Callable[[tuple, pd.D
         if key[0] < 0:  # later copies, settled where they were found; one row for each document
             size = [len(_unpack_columns([s], 3)) for s in group["span"]]
             found = [(np.repeat(row, size), begin, end)]
+        elif key[0] >= buckets:  # single windows
+            place, digest = np.frombuffer(_unpack(group["place"]), np.int64), np.frombuffer(_unpack(group["text"]), U64).reshape(-1, 2)
+            later = _places(_first_windows(digest, place, begin), place, begin, kind.inside)
+            found = [(row[later], begin[later], end[later])]
         else:
             place = np.frombuffer(_unpack(group["place"]), np.int64)
             size = np.frombuffer(_unpack(group["size"]), np.uint32)
@@ -383,13 +476,14 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, kind: Passages,
                        F.coalesce(F.col(id_col).cast("bigint"), F.lit((1 << 63) - 1)).alias("place"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     anchor_buckets, buckets = max(16, -(-size // ANCHOR_BUCKET_BYTES)), max(16, -(-size // FRAGMENT_BUCKET_BYTES))
+    crowded = crowded_anchors(rows, size, kind)
     rows = rows.repartition("row")  # one shuffle of the texts serves all three passes
     asked = (rows.mapInPandas(_send_anchors(kind, anchor_buckets), "bucket bigint, row binary, span binary, several binary")
              .groupBy("bucket").applyInPandas(_answer_anchors(kind), "row bigint, span binary"))
     shared = asked.groupBy("row").agg(F.collect_list("span").alias("spans"))
     found = (rows.join(shared, "row").select("row", "place", "text", "spans")
-             .mapInPandas(_send_fragments(kind, buckets),
+             .mapInPandas(_send_fragments(kind, buckets, crowded),
                           "bucket bigint, row binary, place binary, span binary, size binary, text binary")
-             .groupBy("bucket").applyInPandas(_answer_fragments(kind, resolve), "row bigint, span binary"))
+             .groupBy("bucket").applyInPandas(_answer_fragments(kind, resolve, buckets), "row bigint, span binary"))
     spans = found.groupBy("row").agg(F.collect_list("span").alias("spans"))
     return rows.join(spans, "row", "left").select("row", "place", "text", "spans")

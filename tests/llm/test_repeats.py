@@ -5,8 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from encore.llm.substring_dedup import remove_repeated_passages
-from encore.llm.suffix_dedup import remove_repeated_bytes, suffix_order
+from encore.llm import passages
+from encore.llm.passages import Passages, repeated_spans, union_spans
+from encore.llm.substring_dedup import parse_against_earlier, remove_repeated_passages
+from encore.llm.suffix_dedup import held_earlier, remove_repeated_bytes, suffix_order
 
 LAST = 1 << 62
 
@@ -92,6 +94,27 @@ def test_repeated_passages_match_brute_force(spark, seed):
     assert as_rows(remove_repeated_passages(docs)) == sorted(cut_words(rows, 20), key=repr)
 
 
+@pytest.mark.parametrize("words", [False, True])
+def test_a_common_line_between_different_texts_does_not_fill_one_group(spark, tmp_path, monkeypatch, words):
+    """Made-up documents: one line in all of them, with numbers around it that some neighbours share."""
+    monkeypatch.setattr(passages, "CROWD", 500, raising=False)
+    line = "all of us read the same old line here" if not words else "we all of us read the same old line here today"
+    rows = [(i, f"{i * 7919 % 100003 // 2} {i} a b c d e f {line} {i // 2} g h i j k l {i} {i * 31}") for i in range(6000)]
+    window = 16 if words else 50
+    kind = Passages(words=words, window=window, gram=8 if words else 24, inside=words)
+
+    def resolve(texts, place, begin):
+        (tmp_path / f"{len(texts)}").touch()
+        return parse_against_earlier(texts, place, begin, window) if words else held_earlier(texts, place, begin, window)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["place"]: union_spans(r["spans"]).tolist() for r in repeated_spans(docs, "doc_id", "text", kind, resolve).collect()
+             if r["spans"]}
+    want = {i: gone for i, _, gone, *_ in (cut_words if words else cut_bytes)(rows, window) if gone}
+    assert {i: sum(b - a for a, b in s) for i, s in found.items()} == want
+    assert max((int(f.name) for f in tmp_path.iterdir()), default=0) < len(rows) / 4
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(docs).count() == remove_repeated_passages(docs).count() == 0
