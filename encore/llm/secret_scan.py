@@ -3,9 +3,10 @@
 A key or token looks like random characters; names and words don't. Every long
 run of characters with letters and digits is read in the encoding it seems to
 be in. It is a candidate if a chi-squared test of its symbols, a runs test and
-a serial-correlation test all find it as random as its encoding allows. Text
-changes seldom between small letters, capitals and digits; how unlikely a
-candidate's changes are in text of its length is its p-value. Over all
+a serial-correlation test all find it as random as its encoding allows. Its
+p-value compares how likely its characters are in ordinary text, which has
+common and rare letters and changes seldom between small letters, capitals and
+digits, with how likely they are as random symbols of the encoding. Over all
 documents, only so many candidates are reported that the expected share of
 false ones stays small. All of it runs as Spark expressions.
 """
@@ -26,7 +27,8 @@ FORMS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 RANDOM = "random"
-RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
+# An equals sign ends a run as padding; an inner one parts a name from its value.
+RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+(?:=++(?![A-Za-z0-9+/_-]))?+"
 SHORTEST = 20
 CHANGE_RATE = 0.15
 FALSE_SHARE = 0.01
@@ -36,6 +38,10 @@ BINS_PER_NAT, LAST_BIN = 4, 2000
 HEX = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# How many of 1000 letters of text are a to z, as the mean of English, German, French and Spanish.
+LETTERS = [86, 16, 33, 46, 144, 14, 19, 31, 72, 4, 6, 45, 28, 77, 62, 20, 6, 67, 75, 69, 42, 12, 11, 2, 8, 5]
+TEXT_SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789+/-_"
+RARITY = [-math.log(n / sum(LETTERS)) for n in LETTERS] + [math.log(10)] * 10 + [math.log(4)] * 4
 
 
 def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
@@ -63,11 +69,15 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def _symbols(run: Column) -> Column:
+    """The symbols of the encoding that ``run`` seems to have."""
+    return F.when(run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX).when(run.rlike("^[A-Z2-7]+$"), BASE32).otherwise(BASE64)
+
+
 def _randomness(run: Column) -> Column:
     """The smallest p-value of the three tests that ``run`` is uniformly random in the encoding it seems to have."""
-    hexadecimal, base32 = run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), run.rlike("^[A-Z2-7]+$")
-    symbols = F.when(hexadecimal, HEX).when(base32, BASE32).otherwise(BASE64)
-    plain = F.when(hexadecimal, F.lower(run)).otherwise(F.translate(run, "-_=", "+//"))
+    symbols = _symbols(run)
+    plain = F.when(symbols == HEX, F.lower(run)).otherwise(F.translate(run, "-_", "+/"))
     codes = F.transform(F.sequence(F.lit(1), F.length(run)),
                         lambda i: F.instr(symbols, F.substring(plain, i, F.lit(1))) - 1)
     return let(codes, lambda codes: _uniformity(codes, F.length(symbols).cast("double"), F.size(codes).cast("double")))
@@ -92,18 +102,20 @@ def _uniformity(codes: Column, size: Column, n: Column) -> Column:
 
 
 def _surprise(run: Column) -> Column:
-    """Minus log of a bound on the chance that text of this length changes its kind of character so often."""
-    kinds = F.translate(run, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
-                        "A" * 26 + "a" * 26 + "0" * 10 + "+" * 5)
-    n = F.length(run) - 1
-    changes = let(kinds, lambda kinds: F.size(F.filter(F.sequence(F.lit(1), n), lambda i: (
-        F.substring(kinds, i, F.lit(1)) != F.substring(kinds, i + 1, F.lit(1))))))
-    return let(F.greatest(F.lit(1e-9), F.least(changes / n, F.lit(1 - 1e-9))), lambda share: _bound(share, n))
+    """Minus log of a bound on the chance that text looks so much more like random symbols than like text.
 
-
-def _bound(share: Column, n: Column) -> Column:
-    bound = n * (share * F.log(share / CHANGE_RATE) + (1 - share) * F.log((1 - share) / (1 - CHANGE_RATE)))
-    return F.when(share > CHANGE_RATE, bound).otherwise(0.0)
+    Under any model of text, its likelihood falls behind that of random symbols
+    by a factor x with a chance of at most 1 / x; three encodings are tried.
+    """
+    kinds = F.translate(run, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
+                        "A" * 26 + "a" * 26 + "0" * 10 + "+" * 4)
+    n = F.length(run)
+    changes = let(kinds, lambda kinds: F.size(F.filter(F.sequence(F.lit(1), n - 1), lambda i: (
+        F.substring(kinds, i, F.lit(1)) != F.substring(kinds, i + 1, F.lit(1))))))
+    rarity = let(F.lower(run), lambda low: F.aggregate(F.sequence(F.lit(1), n), F.lit(0.0), lambda total, i: (
+        total + F.element_at(F.lit(RARITY), F.instr(F.lit(TEXT_SYMBOLS), F.substring(low, i, F.lit(1)))))))
+    in_text = rarity - changes * math.log(CHANGE_RATE / 3) - (n - 1 - changes) * math.log(1 - CHANGE_RATE)
+    return F.greatest(F.lit(0.0), in_text - n * F.log(F.length(_symbols(run)).cast("double")) - math.log(3))
 
 
 def _least_surprise(candidates: DataFrame) -> float:
@@ -137,7 +149,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: list[str] | None
     tested = F.transform(F.filter("_runs", lambda r: ~F.exists("_known", lambda k: (
         k["begin"] < r["end"]) & (r["begin"] < k["end"]))), lambda r: F.struct(
             r["begin"].alias("begin"), r["end"].alias("end"), r["order"].alias("order"), r["kind"].alias("kind"),
-            F.when(_randomness(r["text"]) >= UNLIKELY, _surprise(r["text"])).otherwise(0.0).alias("surprise")))
+            let(F.rtrim(r["text"], F.lit("=")), lambda run: F.when(
+                _randomness(run) >= UNLIKELY, _surprise(run)).otherwise(0.0)).alias("surprise")))
     found = stored(found.select(*keep, F.transform("_known", lambda k: F.struct(
         k["begin"].alias("begin"), k["end"].alias("end"), k["order"].alias("order"), k["kind"].alias("kind"))).alias("_known"),
         tested.alias("_runs")))

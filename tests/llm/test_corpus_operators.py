@@ -125,6 +125,28 @@ def test_secrets(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("symbols, size", [("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 32), ("0123456789abcdef", 24)])
+def test_random_keys_of_small_alphabets_are_found(spark, symbols, size):
+    # invented keys, made up for the test, among ordinary long names
+    rng = random.Random(8)
+    keys = ["".join(rng.choice(symbols) for _ in range(size)) for _ in range(100)]
+    names = [f"2017/{i:02d}/some-article-name-here internationalisation-{i}-guidelines" for i in range(100)]
+    found = find_secrets(spark.createDataFrame(list(enumerate([f"see {k} there" for k in keys] + names)), "doc_id int, text string"))
+    spans = {r.doc_id: [(s.begin, s.end) for s in r.secrets] for r in found.collect()}
+    assert sum(spans[i] == [(4, 4 + size)] for i in range(100)) >= 95
+    assert not any(spans[i] for i in range(100, 200))
+
+
+def test_a_value_is_tested_without_its_name(spark):
+    # invented keys, made up for the test
+    rng = random.Random(9)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(rng.choice(symbols) for _ in range(39)) + "7" for _ in range(50)]
+    docs = spark.createDataFrame([(i, f"AWS_SECRET_ACCESS_KEY={k}{'=' * (i % 3)}") for i, k in enumerate(keys)], "doc_id int, text string")
+    spans = {r.doc_id: [(s.begin, s.end) for s in r.secrets] for r in find_secrets(docs).collect()}
+    assert sum(spans[i] == [(22, 62 + i % 3)] for i in range(50)) >= 48
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(5)
     words = ["one", "two", "Élan", "élan", "three", "four", "five", "7"]
