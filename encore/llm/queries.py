@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.common import hex_sha256, read
+from encore.llm.context_mixing import fit_mixture, score_texts
 from encore.llm.decontaminate import find_benchmark_passages, is_contaminated
 from encore.llm.labelled import held_out
 from encore.llm.quality_classifier import fit_quality, grade_texts
@@ -107,3 +108,12 @@ def sentence_piece_ids(spark: SparkSession, tables_dir: str, model: str | None =
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           hex_sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
                           hex_sha256(F.col("decoded").cast("binary")).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document by word counts and by context mixing, learned from nine tenths of the documents."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_mixture(docs.where(~held_out("doc_id", 10)))
+    return score_texts(docs, model, keep=["doc_id"]).select(
+        "doc_id", held_out("doc_id", 10).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score", "bits_per_byte")
