@@ -2,10 +2,10 @@
 
 A text is coded as binary decisions. Each frequent word has a code, its path
 through a Huffman tree; all others share an escape code. Several predictors
-guess every decision from counts kept under a hashed context: none, the last
-frequent word, the word before, and what this document did so far. A logistic
-mixer adds up their guesses with weights chosen by which contexts are known,
-and a last table corrects the result by how such guesses turned out before.
+guess every decision: its usual odds, and counts kept under a hashed context,
+which is the last frequent word or the word before. A logistic mixer adds up
+their guesses with weights chosen by which contexts are known, and a last
+table corrects the result by how such guesses turned out before.
 Behind an escape, a word costs what its share of all rare words says; words
 that the corpus lacks are one outcome, as likely as rare words proved to be
 new.
@@ -33,14 +33,13 @@ from pyspark.sql.types import StructType
 
 from encore.llm.common import size_groups, stored
 
-VOCABULARY = 2 ** 18     # words with a code of their own
+VOCABULARY = 2 ** 17     # words with a code of their own
 END, ESCAPE = b" ", b"  "  # no word holds a blank
 SLOT_BITS = 21           # counters for each kind of context
-CONTEXTS, INPUTS, GATES, STEPS = 2, 4, 8, 33
+CONTEXTS, INPUTS, GATES, STEPS = 2, 3, 4, 33
 SURE = 8  # guesses go no further than these log odds
 FREQUENT, NEAR = 2048, 2 ** 14  # most frequent words that serve as far and near context
-TOP_NODES = 512          # decisions near the root, which a document's own counts follow
-SEGMENT = 64             # words after which a document's own counts are brought up to date
+WORDS_AT_ONCE = 2048
 GROUP_BYTES = 300_000
 RATE, START_WEIGHT, PRIOR = 0.05, 0.3, 0.4
 LOGIT_UNIT = 12          # logits are stored as whole twelfths in a byte
@@ -96,14 +95,6 @@ def huffman_codes(weights: list[int] | np.ndarray) -> Codes:
     return Codes(start, length, nodes, bits, odds)
 
 
-def _decisions(codes: Codes, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index of the symbol, node and bit of every decision that spells out ``symbols``."""
-    length = codes.length[symbols]
-    rep = np.repeat(np.arange(len(symbols)), length)
-    at = np.arange(len(rep)) + np.repeat(codes.start[symbols] - np.cumsum(length) + length, length)
-    return rep, codes.nodes[at].astype(np.int64), codes.bits[at].astype(np.int64)
-
-
 class Model(NamedTuple):
     """All that tasks need: coded words by descending count, their codes, and what was learned."""
 
@@ -115,12 +106,10 @@ class Model(NamedTuple):
     corrections: np.ndarray | None = None
 
 
-def _slot(*parts: np.ndarray) -> np.ndarray:
-    mixed = np.uint32(0)
-    for part in parts:
-        mixed = (mixed ^ part.astype(np.uint32)) * np.uint32(0x9E3779B1)
-        mixed ^= mixed >> np.uint32(15)
-    return (mixed * np.uint32(0x85EBCA77) >> np.uint32(32 - SLOT_BITS)).astype(np.int64)
+def _scatter(numbers: np.ndarray, seed: int) -> np.ndarray:
+    """32-bit hashes of small numbers."""
+    mixed = (numbers + seed).astype(np.uint32) * np.uint32(0x9E3779B1)
+    return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA77)
 
 
 def _logit(counts: np.ndarray) -> np.ndarray:
@@ -142,7 +131,9 @@ class Mixer:
     """Predicts decisions; with ``learning`` it also counts them and moves its weights."""
 
     def __init__(self, model: Model, learning: bool):
-        self.codes, self.learning = model.codes, learning
+        codes, self.learning = model.codes, learning
+        self.start, self.length = codes.start, codes.length
+        self.bits, self.usual, self.places = codes.bits.astype(np.int64), codes.odds[codes.nodes], _scatter(codes.nodes, 0)
         self.symbols = Symbols((w, i) for i, w in enumerate(model.words))
         self.escape, self.end = self.symbols[ESCAPE], self.symbols[END]
         self.symbols.escape = self.escape
@@ -155,15 +146,14 @@ class Mixer:
             self.logits = model.logits.astype(np.float32) / np.float32(LOGIT_UNIT)
             self.weights, self.corrections = model.weights.astype(np.float32), model.corrections.astype(np.float32)
 
-    def _mix(self, usual: np.ndarray, slots: list[np.ndarray], own: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        """Cost in nats of each decision, from its usual odds, its counters' and those of its own document."""
+    def _mix(self, usual: np.ndarray, slots: list[np.ndarray], bits: np.ndarray) -> np.ndarray:
+        """Cost in nats of each decision, from its usual odds and the counters of its contexts."""
         if self.learning:
-            known = [_logit(c.take(s, axis=0)) for c, s in zip(self.counts, slots)]
+            inputs = [usual, *[_logit(c.take(s, axis=0)) for c, s in zip(self.counts, slots)]]
         else:
-            known = [table.take(s) for table, s in zip(self.logits, slots)]
-        inputs = [usual, *known, own]
-        gate = ((inputs[1] != 0) + 2 * (inputs[2] != 0).view(np.uint8) + 4 * (own != 0).view(np.uint8)).astype(np.int64)
-        total = self.weights[0].take(gate) * inputs[0]
+            inputs = [usual, *[table.take(s) for table, s in zip(self.logits, slots)]]
+        gate = (inputs[1] != 0) + 2 * (inputs[2] != 0).astype(np.int64)
+        total = self.weights[0].take(gate) * usual
         for weights, x in zip(self.weights[1:], inputs[1:]):
             total += weights.take(gate) * x
         np.minimum(np.maximum(total, -SURE, out=total), SURE, out=total)
@@ -198,27 +188,19 @@ class Mixer:
         last = np.concatenate([[-1], np.maximum.accumulate(frequent)[:-1]])
         far = np.where(last >= np.arange(len(symbols)) - place, symbols[last], FREQUENT)
         near = np.where(place > 0, np.minimum(np.concatenate([[0], symbols[:-1]]), NEAR), NEAR + 1)
-        segment = place // SEGMENT
-        order = np.argsort(segment, kind="stable")
-        cuts = [0, *(np.flatnonzero(np.diff(segment[order])) + 1), len(order)]
-        own = np.zeros((n * TOP_NODES, 2), np.int32)
-        for lo, hi in zip(cuts, cuts[1:]):
-            for at in range(lo, hi, 2048):
-                now = order[at:min(at + 2048, hi)]
-                self._words(symbols[now], far[now], near[now], text[now], own, out)
+        contexts = [_scatter(far, 1), _scatter(near, 2 ** 20)]
+        for lo in range(0, len(symbols), WORDS_AT_ONCE):
+            part = slice(lo, lo + WORDS_AT_ONCE)
+            length = self.length[symbols[part]]
+            first = np.cumsum(length) - length
+            at = np.arange(length.sum()) + np.repeat(self.start[symbols[part]] - first, length)
+            places = self.places.take(at)
+            slots = [((places ^ np.repeat(c[part], length)) * np.uint32(0xC2B2AE35) >> np.uint32(32 - SLOT_BITS)).astype(np.int64)
+                     for c in contexts]
+            costs = self._mix(self.usual.take(at), slots, self.bits.take(at))
+            out += np.bincount(text[part], np.add.reduceat(costs, first), n)
         return out, symbols, text, rare
 
-    def _words(self, symbols: np.ndarray, far: np.ndarray, near: np.ndarray, text: np.ndarray,
-               own: np.ndarray, out: np.ndarray) -> None:
-        rep, nodes, bits = _decisions(self.codes, symbols)
-        slots = [_slot(nodes, far[rep]), _slot(nodes, near[rep] + 2 ** 20)]
-        text = text[rep]
-        # the last counter of a document takes all lower nodes and stays empty
-        place = text * TOP_NODES + np.minimum(nodes, TOP_NODES - 1)
-        out += np.bincount(text, self._mix(self.codes.odds.take(nodes), slots, _logit(own.take(place, axis=0)), bits), len(out))
-        np.add.at(own.reshape(-1), place * 2 + bits, np.int32(1))
-        own[TOP_NODES - 1::TOP_NODES] = 0
-
     def learned(self) -> Iterator[tuple[int, bytes, bytes]]:
         """Counts as rows of block number, places in the block and counts; block -1 holds weights and outcomes."""
         flat = self.counts.reshape(-1, BLOCK)
