@@ -74,30 +74,48 @@ def _symbols(run: Column) -> Column:
     return F.when(run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX).when(run.rlike("^[A-Z2-7]+$"), BASE32).otherwise(BASE64)
 
 
+def _characters(run: Column) -> Column:
+    """The characters of an ASCII run as an array, which is read by position at no cost, however long the run."""
+    return F.split(run, "")
+
+
+def _pairs(items: Column) -> Column:
+    """Every item of an array beside the next one."""
+    return F.zip_with(F.slice(items, F.lit(1), F.size(items) - 1), F.slice(items, F.lit(2), F.size(items) - 1),
+                      lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+
 def _randomness(run: Column) -> Column:
     """The smallest p-value of the three tests that ``run`` is uniformly random in the encoding it seems to have."""
-    symbols = _symbols(run)
-    plain = F.when(symbols == HEX, F.lower(run)).otherwise(F.translate(run, "-_", "+/"))
-    codes = F.transform(F.sequence(F.lit(1), F.length(run)),
-                        lambda i: F.instr(symbols, F.substring(plain, i, F.lit(1))) - 1)
-    return let(codes, lambda codes: _uniformity(codes, F.length(symbols).cast("double"), F.size(codes).cast("double")))
-
-
-def _uniformity(codes: Column, size: Column, n: Column) -> Column:
-    squares = F.aggregate(F.array_distinct(codes), F.lit(0.0), lambda total, c: total + F.pow(
-        F.size(F.filter(codes, lambda x: x == c)).cast("double"), F.lit(2.0)))
-    free = size - 1
-    chi = F.greatest(squares * size / n - n, F.lit(0.0))
+    def test(symbols: Column) -> Column:
+        plain = F.when(symbols == HEX, F.lower(run)).otherwise(F.translate(run, "-_", "+/"))
+        return let(plain, lambda plain: _uniformity(plain, symbols))
+    return let(_symbols(run), test)
+
+
+def _uniformity(plain: Column, symbols: Column) -> Column:
+    size, n = F.length(symbols).cast("double"), F.length(plain).cast("double")
+    squares = F.aggregate(_characters(symbols), F.lit(0.0), lambda total, c: total + F.pow(
+        n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2.0)))
+    codes = F.transform(_characters(plain), lambda c: F.instr(symbols, c) - 1)
+    middle = (size - 1) / 2
+
+    def sums(codes: Column) -> Column:
+        ones = F.size(F.filter(codes, lambda c: 2 * c >= size)).cast("double")
+        return let(_pairs(codes), lambda pairs: F.struct(
+            ones.alias("ones"), (1 + F.size(F.filter(pairs, lambda x: (2 * x["a"] >= size) != (2 * x["b"] >= size)))).alias("runs"),
+            F.aggregate(pairs, F.lit(0.0), lambda total, x: total + (x["a"] - middle) * (x["b"] - middle)).alias("serial"),
+            size.alias("size"), n.alias("n"), squares.alias("squares")))
+    return let(let(codes, sums), _least_p_value)
+
+
+def _least_p_value(x: Column) -> Column:
+    size, n, free = x["size"], x["n"], x["size"] - 1
+    chi = F.greatest(x["squares"] * size / n - n, F.lit(0.0))
     chi_z = (F.pow(chi / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
-    ones = F.size(F.filter(codes, lambda c: 2 * c >= size)).cast("double")
-    neighbours = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
-                            lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    runs = 1 + F.size(F.filter(neighbours, lambda x: (2 * x["a"] >= size) != (2 * x["b"] >= size)))
-    both = 2 * ones * (n - ones)
-    runs_z = F.abs(runs - both / n - 1) / F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-9)))
-    middle, spread = (size - 1) / 2, (size * size - 1) / 12
-    serial = F.aggregate(neighbours, F.lit(0.0), lambda total, x: total + (x["a"] - middle) * (x["b"] - middle))
-    serial_z = F.abs(serial) / (spread * F.sqrt(n - 1))
+    both = 2 * x["ones"] * (n - x["ones"])
+    runs_z = F.abs(x["runs"] - both / n - 1) / F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-9)))
+    serial_z = F.abs(x["serial"]) / ((size * size - 1) / 12 * F.sqrt(n - 1))
     return F.least(_upper_tail(chi_z), 2 * _upper_tail(runs_z), 2 * _upper_tail(serial_z))
 
 
@@ -110,10 +128,9 @@ def _surprise(run: Column) -> Column:
     kinds = F.translate(run, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
                         "A" * 26 + "a" * 26 + "0" * 10 + "+" * 4)
     n = F.length(run)
-    changes = let(kinds, lambda kinds: F.size(F.filter(F.sequence(F.lit(1), n - 1), lambda i: (
-        F.substring(kinds, i, F.lit(1)) != F.substring(kinds, i + 1, F.lit(1))))))
-    rarity = let(F.lower(run), lambda low: F.aggregate(F.sequence(F.lit(1), n), F.lit(0.0), lambda total, i: (
-        total + F.element_at(F.lit(RARITY), F.instr(F.lit(TEXT_SYMBOLS), F.substring(low, i, F.lit(1)))))))
+    changes = F.size(F.filter(_pairs(_characters(kinds)), lambda x: x["a"] != x["b"]))
+    rarity = F.aggregate(_characters(F.lower(run)), F.lit(0.0), lambda total, c: (
+        total + F.element_at(F.lit(RARITY), F.instr(F.lit(TEXT_SYMBOLS), c))))
     in_text = rarity - changes * math.log(CHANGE_RATE / 3) - (n - 1 - changes) * math.log(1 - CHANGE_RATE)
     return F.greatest(F.lit(0.0), in_text - n * F.log(F.length(_symbols(run)).cast("double")) - math.log(3))
 

@@ -234,3 +234,10 @@ def test_unseen_forms_of_toxic_words_count(spark):
     new = spark.createDataFrame([(1, "w01 w02 vilkut w03"), (2, "w01 w02 valkut w03"), (3, None)], "doc_id int, text string")
     scores = {r.doc_id: r.toxicity.score for r in score_toxicity(new, model).collect()}
     assert scores[1] > 0.5 > max(scores[2], scores[3])
+
+
+def test_a_very_long_run_is_one_secret(spark):
+    """A made-up inline image: half a million random characters take seconds, not hours."""
+    run = "".join(random.Random(2).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=500_000))
+    found = find_secrets(spark.createDataFrame([(f"image {run} end",)], "text string")).first()
+    assert [(s.begin, s.end, s.kind) for s in found.secrets] == [(6, 500_006, "random")]
