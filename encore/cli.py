@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from encore.plans import discovery, feed, flagship, listening, log_files
+from encore.plans import discovery, feed, flagship, insights, listening, log_files
 
-PLAN_MODULES = [flagship, listening, feed, log_files, discovery]
+PLAN_MODULES = [flagship, listening, insights, feed, log_files, discovery]
 
 
 def jobs() -> dict:

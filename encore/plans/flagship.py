@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.catalog import enrich_tracks, sort_report
+from encore.operators.catalog import enrich_tracks, sort_report, usual_names
 from encore.operators.cleaning import select_plays, valid_plays
 from encore.operators.ranking import count_track_plays, longest_sessions, top_tracks
 from encore.operators.sessions import DEFAULT_GAP_MS, plays_in_sessions, session_summary
@@ -40,15 +40,18 @@ def top_tracks_from_plays(plays: DataFrame, n: int = DEFAULT_SESSIONS, k: int =
 
 
 def enriched_top_tracks_from_log(log: DataFrame, n: int = DEFAULT_SESSIONS, k: int = DEFAULT_TRACKS,
-                                 gap_ms: int = DEFAULT_GAP_MS, infer_ids: bool = False) -> DataFrame:
+                                 gap_ms: int = DEFAULT_GAP_MS, infer_ids: bool = False,
+                                 one_row_per_track: bool = False) -> DataFrame:
     """The flagship result with every attribute tuple of each kept track attached.
 
     ``log`` has the six play-log columns. Rows: count, track_id, track_name,
     artist_id, artist_name, sorted by count descending then the other columns.
+    With ``one_row_per_track`` only the tuple that most plays carry is attached.
     """
     valid = valid_plays(log, infer_ids)
     top = top_tracks_from_plays(select_plays(valid), n, k, gap_ms)
-    return sort_report(enrich_tracks(top, valid, counts_bound=k))
+    attach = usual_names if one_row_per_track else enrich_tracks
+    return sort_report(attach(top, valid, k))
 
 
 def top_tracks_in_longest_sessions(spark: SparkSession, tables_dir: str, n: int = DEFAULT_SESSIONS,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import log_stats, profiles, session_stats
-from encore.operators.catalog import enrich_tracks as attach_attributes
+from encore.operators.catalog import counted_catalog
 from encore.operators.catalog import track_catalog as catalog_of
 from encore.operators.cleaning import (drop_incomplete_plays as drop_incomplete,
                                        infer_track_ids as infer_ids, select_plays as project_plays,
@@ -75,8 +75,7 @@ def count_track_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-track play counts with every attribute tuple of the track."""
-    valid = valid_plays(_log(spark, tables_dir))
-    return attach_attributes(count_plays(valid), valid)
+    return counted_catalog(valid_plays(_log(spark, tables_dir)))
 
 
 def top_tracks(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TRACKS) -> DataFrame:

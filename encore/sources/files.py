@@ -68,7 +68,7 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def write_once(df: DataFrame, final_path: str, staging_root: str) -> bool:
+def write_once(df: DataFrame, final_path: str, staging_root: str, partition_by: str | None = None) -> bool:
     """Write ``df`` as parquet to ``final_path`` unless a committed copy is already there.
 
     The rows go to a fresh folder under ``staging_root`` first and are renamed
@@ -79,7 +79,7 @@ def write_once(df: DataFrame, final_path: str, staging_root: str) -> bool:
     if exists(spark, final_path):
         return False
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    df.write.mode("errorifexists").parquet(staging, partitionBy=partition_by)
     try:
         rename(spark, staging, final_path)
     except FileExistsError:

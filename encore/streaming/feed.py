@@ -2,9 +2,9 @@
 
 Deliveries (``delivery_id, received_at`` and the six play columns) arrive as
 parquet files in a folder, read as a stream in arrival order. Every job
-first drops repeated deliveries of a ``delivery_id``: repeats are identical
-rows, so the key (delivery_id, received_at) with a watermark on
-``received_at`` keeps the dedup state bounded to the watermark delay.
+first drops repeated deliveries of a ``delivery_id``, however late they come:
+the ids seen so far are stored by day of ``received_at``, and as repeats are
+identical rows, each micro-batch is compared with the days it holds only.
 
 Outputs are written with ``foreachBatch`` into folders named after the
 micro-batch id and committed by rename (``files.write_once``): when a stopped
@@ -17,9 +17,8 @@ these folders into the current result.
 * ``start_session_job``: valid, not-late plays merged into a sessions table
   (see ``operators.session_store``), the plays themselves kept for rankings,
   and dropped late deliveries reported.
-* ``start_count_job``: a stateful per-key play count (tracks, hourly or
-  sliding windows) whose updated rows are appended per micro-batch; the
-  newest row per key is the current count.
+* ``start_count_job``: play counts per key (tracks, hourly or sliding
+  windows); each micro-batch appends its own counts, and readers sum them.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.functions.plays import is_valid_play
+from encore.functions.plays import is_valid_play, utc_date
 from encore.operators.session_store import merge_plays_into_sessions, read_merged_sessions
 from encore.sources.files import list_dirs, write_once
 
@@ -39,7 +38,7 @@ FEED_SCHEMA = ("delivery_id bigint, received_at timestamp, user_id string, ts ti
 FEED_COLUMNS = ["delivery_id", "received_at", "user_id", "ts", "artist_id", "artist_name",
                 "track_id", "track_name"]
 LATE_AFTER_MS = 24 * 60 * 60 * 1000
-DEDUP_DELAY = "1 day"
+SEEN_SCHEMA = "delivery_id bigint, day date"
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -48,10 +47,20 @@ def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
             .parquet(source_dir))
 
 
-def unique_deliveries(deliveries: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each delivery_id once, however often it arrives."""
-    return (deliveries.withWatermark("received_at", dedup_delay)
-            .dropDuplicates(["delivery_id", "received_at"]))
+def new_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """The deliveries of a micro-batch that no earlier one held, each once; their ids are stored under ``seen/``.
+
+    A micro-batch that runs again after a stop is compared with the ones
+    before it only, so it gives the same rows.
+    """
+    spark, seen = batch.sparkSession, f"{out_dir.rstrip('/')}/seen"
+    once = batch.dropDuplicates(["delivery_id"]).withColumn("day", utc_date("received_at"))
+    days = [row["day"] for row in once.select("day").distinct().collect()]
+    earlier = (read_batches(spark, seen, SEEN_SCHEMA).where(F.col("day").isin(days) & (F.col("batch") < _batch_name(batch_id)))
+               .select("delivery_id", "day"))
+    new = once.join(earlier, ["delivery_id", "day"], "left_anti").persist()
+    write_once(new.select("delivery_id", "day"), _batch_dir(seen, batch_id), f"{out_dir.rstrip('/')}/_staging", partition_by="day")
+    return new.drop("day")
 
 
 def is_late(late_after_ms: int = LATE_AFTER_MS) -> Column:
@@ -59,15 +68,22 @@ def is_late(late_after_ms: int = LATE_AFTER_MS) -> Column:
     return (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(late_after_ms * 1000)
 
 
+def _batch_name(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
 def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+    return f"{root.rstrip('/')}/batch={_batch_name(batch_id)}"
 
 
-def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-           output_mode: str = "append", available_now: bool = True,
-           processing_time: str | None = None) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(handler)
+def start(deliveries: DataFrame, handler: Callable[[DataFrame, int], None], out_dir: str, checkpoint: str,
+          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Run ``handler`` on the new deliveries of every micro-batch."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(new_deliveries(batch, batch_id, out_dir), batch_id)
+        batch.sparkSession.catalog.clearCache()
+
+    writer = deliveries.select(*FEED_COLUMNS).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -83,14 +99,11 @@ def start_feed_ingest(deliveries: DataFrame, out_dir: str, checkpoint: str,
     out = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         complete = is_valid_play()
         write_once(batch.where(complete), _batch_dir(f"{out}/plays", batch_id), f"{out}/_staging")
         write_once(batch.where(~complete), _batch_dir(f"{out}/quarantine", batch_id), f"{out}/_staging")
-        batch.unpersist()
 
-    return _start(unique_deliveries(deliveries).select(*FEED_COLUMNS), handle, checkpoint,
-                  available_now=available_now)
+    return start(deliveries, handle, out, checkpoint, available_now)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -113,16 +126,13 @@ def start_session_job(deliveries: DataFrame, out_dir: str, checkpoint: str, gap_
     out = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         late = is_late(late_after_ms)
         write_once(batch.where(late), _batch_dir(f"{out}/late", batch_id), f"{out}/_staging")
         plays = batch.where(is_valid_play() & ~late).select("user_id", "ts", "track_id", "artist_id")
         write_once(plays, _batch_dir(f"{out}/plays", batch_id), f"{out}/_staging")
-        merge_plays_into_sessions(batch.sparkSession, f"{out}/sessions", f"{batch_id:012d}", plays, gap_ms)
-        batch.unpersist()
+        merge_plays_into_sessions(batch.sparkSession, f"{out}/sessions", _batch_name(batch_id), plays, gap_ms)
 
-    return _start(unique_deliveries(deliveries).select(*FEED_COLUMNS), handle, checkpoint,
-                  available_now=available_now)
+    return start(deliveries, handle, out, checkpoint, available_now)
 
 
 def streamed_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -155,26 +165,21 @@ def top_tracks_in_streamed_sessions(spark: SparkSession, out_dir: str, n: int, k
 
 def start_count_job(deliveries: DataFrame, keys: list[Column], out_dir: str, checkpoint: str,
                     late_after_ms: int = LATE_AFTER_MS, available_now: bool = True) -> StreamingQuery:
-    """Running play counts per ``keys`` over valid, not-late deliveries.
-
-    Spark keeps the counts in its state store; each micro-batch appends the
-    rows it changed, so ``latest_counts`` always has the current value.
-    """
+    """Play counts per ``keys`` over valid, not-late deliveries; each micro-batch appends its own."""
     out = out_dir.rstrip("/")
-    valid = unique_deliveries(deliveries).where(is_valid_play() & ~is_late(late_after_ms))
-    counts = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, _batch_dir(f"{out}/updates", batch_id), f"{out}/_staging")
+        valid = batch.where(is_valid_play() & ~is_late(late_after_ms))
+        counts = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+        write_once(counts, _batch_dir(f"{out}/counts", batch_id), f"{out}/_staging")
 
-    return _start(counts, handle, checkpoint, output_mode="update", available_now=available_now)
+    return start(deliveries, handle, out, checkpoint, available_now)
 
 
-def latest_counts(spark: SparkSession, out_dir: str, key_schema: str, keys: list[str]) -> DataFrame:
-    """The newest count per key from the updates of ``start_count_job``."""
-    updates = read_batches(spark, f"{out_dir.rstrip('/')}/updates", f"{key_schema}, count bigint")
-    newest = F.max(F.struct("batch", "count")).alias("newest")
-    return updates.groupBy(*keys).agg(newest).select(*keys, F.col("newest.count").alias("count"))
+def current_counts(spark: SparkSession, out_dir: str, key_schema: str, keys: list[str]) -> DataFrame:
+    """The count per key over all micro-batches of ``start_count_job``."""
+    counts = read_batches(spark, f"{out_dir.rstrip('/')}/counts", f"{key_schema}, count bigint")
+    return counts.groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
 def hour_window() -> Column:
@@ -190,6 +195,6 @@ WINDOW_USER_SCHEMA = "window struct<start: timestamp, end: timestamp>, user_id s
 
 def plays_and_listeners_per_window(spark: SparkSession, out_dir: str) -> DataFrame:
     """window_start, plays and distinct listeners from per-(window, listener) counts."""
-    per_user = latest_counts(spark, out_dir, WINDOW_USER_SCHEMA, ["window", "user_id"])
+    per_user = current_counts(spark, out_dir, WINDOW_USER_SCHEMA, ["window", "user_id"])
     return (per_user.groupBy(F.col("window.start").alias("window_start"))
             .agg(F.sum("count").alias("plays"), F.count(F.lit(1)).alias("listeners")))

@@ -2,10 +2,10 @@
 
 import pytest
 
-from encore.plans import check_sql, check_sql_names, feed, flagship, listening, log_files
+from encore.plans import check_sql, check_sql_names, feed, flagship, insights, listening, log_files
 from tests.helpers import assert_same_rows, duck, rows_of, spark_rows, with_sorted_lists
 
-MODULES = [flagship, listening, feed, log_files]
+MODULES = [flagship, listening, insights, feed, log_files]
 JOBS = {name: next((getattr(m, name) for m in MODULES
                     if getattr(getattr(m, name, None), "__module__", None) == m.__name__), None)
         for name in check_sql_names()}

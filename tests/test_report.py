@@ -53,7 +53,7 @@ def test_job_restarts_without_duplicates(spark):
     out = fresh("report")
     args = (1, 10, 1_200_000, False)
     staged = report_job.stage_report(spark, report_job.report_from_files(spark, folder, *args), out,
-                                     report_job.run_fingerprint(folder, out, *args))
+                                     report_job.run_fingerprint(folder, out, *args, True, False))
     assert not os.path.exists(out) and os.path.exists(staged)
     assert report_job.run_report_job(spark, folder, out, *args) == "written"
     assert report_job.run_report_job(spark, folder, out, *args) == "already done"

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from encore.streaming import feed
+from encore.streaming import feed, report
 
 T0 = datetime(2009, 3, 1, 12, 0)
 
@@ -22,8 +22,8 @@ def made_up_feed():
     return rows
 
 
-def run_in_two_parts(spark, start):
-    rows = sorted(made_up_feed(), key=lambda r: r[1])
+def run_in_two_parts(spark, start, rows=None):
+    rows = rows or sorted(made_up_feed(), key=lambda r: r[1])
     work = tempfile.mkdtemp(prefix="stream-test-")
     source, out, ckpt = (os.path.join(work, n) for n in ("source", "out", "checkpoint"))
     os.makedirs(source)
@@ -50,7 +50,7 @@ def test_ingest_stores_each_delivery_once(spark):
 
 def test_running_counts_drop_late_and_count_resends(spark):
     out = run_in_two_parts(spark, lambda s, o, c: feed.start_count_job(s, [F.col("track_id")], o, c))
-    got = {r.track_id: r["count"] for r in feed.latest_counts(spark, out, "track_id string", ["track_id"]).collect()}
+    got = {r.track_id: r["count"] for r in feed.current_counts(spark, out, "track_id string", ["track_id"]).collect()}
     assert got == {"t0": 5, "t1": 4, "t2": 4}
 
 
@@ -61,3 +61,20 @@ def test_sessions_from_the_stream(spark):
     assert got == [("u0", 7), ("u1", 6)]
     top = feed.top_tracks_in_streamed_sessions(spark, out, 1, 2).collect()
     assert [(r.track_id, r["count"]) for r in top] == [("t0", 3), ("t1", 2)]
+
+
+def test_repeats_are_dropped_however_late(spark):
+    """A delivery that comes again days later, after a restart, is stored once."""
+    rows = sorted(made_up_feed(), key=lambda r: r[1])
+    late = [rows[0], rows[5], *rows[1:3]]
+    out = run_in_two_parts(spark, feed.start_feed_ingest, rows + late + [rows[-1]] * (len(rows) - len(late)))
+    ids = sorted(r.delivery_id for r in feed.ingested_plays(spark, out).collect())
+    assert ids == sorted(list(range(12)) + [100, 101])
+
+
+def test_report_is_kept_current_in_any_order_of_arrival(spark):
+    want = [(5, "t0", "T", "a", "A"), (4, "t1", "T", "a", "A")]
+    rows = made_up_feed()
+    for order in (sorted(rows, key=lambda r: r[1]), rows[::-1]):
+        out = run_in_two_parts(spark, lambda s, o, c: report.start_report_job(s, o, c, 5, 2, 1_200_000), order)
+        assert sorted(map(tuple, report.current_report(spark, out).collect()), reverse=True) == want
