@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import monthly, names, similarity
+from encore.operators import monthly, names, similarity, trends
 from encore.operators.cleaning import select_plays, valid_plays
 from encore.operators.sessions import DEFAULT_GAP_MS
 from encore.plans.flagship import DEFAULT_SESSIONS, DEFAULT_TRACKS
@@ -37,3 +37,13 @@ def recommendation_backtest(spark: SparkSession, tables_dir: str, n: int = DEFAU
 def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many listeners keep playing in the months after their first play, by month of first play."""
     return monthly.listener_retention(_plays(spark, tables_dir))
+
+
+def trending_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a track was played far more than usual."""
+    return trends.trending_tracks(_plays(spark, tables_dir))
+
+
+def session_gap_from_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The idle gap that best parts pauses within a session from breaks between sessions."""
+    return trends.session_gap_from_data(spark, _plays(spark, tables_dir))
