@@ -44,7 +44,7 @@ GROUP_BYTES = 300_000
 RATE, START_WEIGHT, PRIOR = 0.05, 0.3, 0.4
 LOGIT_UNIT = 12          # logits are stored as whole twelfths in a byte
 ADDED = 0.1              # added to each count of the unigram score
-BLOCK = 2 ** 16
+BLOCK = 2 ** 13          # counters that one group adds up
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -265,10 +265,26 @@ def _add_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -
     yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["block", "learned"])
 
 
+def _frequent_words(word_counts: DataFrame) -> DataFrame:
+    """The most frequent words, as many as have codes at most; words of about the same count all belong or all don't.
+
+    Words met once are left out: they show how often new words come. The least
+    count comes from numbers of words in narrow ranges of counts, which are few.
+    """
+    words = word_counts.where((F.col("word") != END) & (F.col("n") > 1)).withColumn("size", F.floor(F.ln("n") * 1000))
+    room, least = VOCABULARY - 2, math.inf
+    for row in sorted(words.groupBy("size").count().collect(), key=lambda row: -row["size"]):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["size"]
+    return words.where(F.col("size") >= F.lit(least)).select("word", "n")
+
+
 def fit_mixture(docs: DataFrame, text_col: str = "text") -> Mixture:
     """Learn from all texts of ``docs`` (null: empty).
 
-    The ``VOCABULARY`` most frequent words get codes; the shared model stays
+    Up to ``VOCABULARY`` most frequent words get codes; the shared model stays
     below 60 MB whatever the corpus holds. Weights depend a little on how the
     texts are dealt to tasks. An empty table gives a model that knows nothing.
     """
@@ -276,13 +292,12 @@ def fit_mixture(docs: DataFrame, text_col: str = "text") -> Mixture:
     texts = docs.select(F.col(text_col).cast("binary").alias("text"))
     word_counts = stored(count_words(docs, text_col))
     tokens, distinct, single = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    # words met once stay without a code: they show how often new words come
-    top = word_counts.where((F.col("word") != END) & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).collect()
+    top = _frequent_words(word_counts).collect()
     ends = word_counts.where(F.col("word") == END).first()
     coded = [(bytes(r["word"]), r["n"]) for r in top] + [(END, ends["n"] if ends else 0)]
     rare = tokens - sum(n for _, n in coded)
     coded.append((ESCAPE, rare))
-    coded.sort(key=lambda c: -c[1])
+    coded.sort(key=lambda c: (-c[1], c[0]))
     words, counts = [w for w, _ in coded], np.array([0 if w == ESCAPE else n for w, n in coded])
     model = Model(words, counts, huffman_codes([max(n, 1) for _, n in coded]))
     shared = spark.sparkContext.broadcast(model)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from encore.llm.common import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_BITS = 12      # turns of one conversation, or children of one node, that a window holds: 4096
+BLOCK_BITS = 9       # turns of one conversation, or children of one node, that a window holds: 512
 GROUP_BITS = 11      # nodes joined at first: 2048 ids wide, 2048 turns deep
 RANKED_AT_ONCE = 100_000
 TOTALS = ["arcs", "leaves", "saved"]

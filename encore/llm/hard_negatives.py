@@ -176,8 +176,8 @@ class Search:
 
 
 def _cells(rows: int) -> int:
-    """Groups of rows: about 2,000 in each, up to 64 groups; beyond, groups and their number grow alike."""
-    return max(1, min(rows // 2048, 64), math.isqrt(rows) // 128)
+    """Groups of rows: about 500 in each, up to 64 groups; beyond, groups and their number grow alike."""
+    return max(1, min(rows // 512, 64), math.isqrt(rows) // 128)
 
 
 def _best_rows(anchors: DataFrame, rows: DataFrame, k: int, same_label: bool, scale: int, sizes: tuple[int, int]) -> DataFrame:
