@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import monthly, names, similarity, trends
+from encore.operators import monthly, names, reviews, similarity, trends
 from encore.operators.cleaning import select_plays, valid_plays
 from encore.operators.sessions import DEFAULT_GAP_MS
 from encore.plans.flagship import DEFAULT_SESSIONS, DEFAULT_TRACKS
@@ -47,3 +47,13 @@ def trending_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_gap_from_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The idle gap that best parts pauses within a session from breaks between sessions."""
     return trends.session_gap_from_data(spark, _plays(spark, tables_dir))
+
+
+def listening_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays and distinct listeners by month, country and artist, with every subtotal."""
+    return reviews.listening_cube(valid_plays(tables.listens(spark, tables_dir)), tables.listeners(spark, tables_dir))
+
+
+def yearly_listener_review(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Each listener's year in review: how much they played, their favourites, discoveries and longest session."""
+    return reviews.yearly_listener_review(valid_plays(tables.listens(spark, tables_dir)), gap_ms)

@@ -46,7 +46,7 @@ SESSION_JOBS = {
     "longest_sessions": 0, "session_tracks": 0, "user_session_stats": 0, "session_size_histogram": 0,
     "session_durations": 0, "longest_sessions_by_duration": 0, "user_longest_session": 0,
     "longest_sessions_one_per_user": 0, "top_artists_in_longest_sessions": 0, "suspected_hot_listeners": 0,
-    "approx_session_size_quantiles": 0, "daily_listening": 0, "inference_effect": 0,
+    "enrich_tracks": 0, "approx_session_size_quantiles": 0, "daily_listening": 0, "inference_effect": 0,
     "idle_gap_histogram": 1, "track_transitions": 1, "repeat_plays_in_sessions": 1, "sessionize": 1,
 }
 
