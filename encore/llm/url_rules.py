@@ -23,6 +23,10 @@ AFTER_ALL = "\U0010ffff"
 SAMPLE = 4096
 
 
+# Ends the host in a key, so that a rule for a whole host doesn't fit longer names.
+HOST_END = "/"
+
+
 def _rest(url: Column) -> Column:
     """What follows the first ``://``; null without one."""
     at = F.instr(url, "://")
@@ -91,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], url_col:
     depth = max(host.count(".") + 1 for _, host, _ in rules.values())
     labels = F.reverse(F.split("host", r"\."))
     domains = F.transform(F.sequence(F.lit(1), F.least(F.lit(depth), F.size(labels))),
-                          lambda n: F.concat(F.array_join(F.slice(labels, F.lit(1), n), "."), "path"))
+                          lambda n: F.concat(F.array_join(F.slice(labels, F.lit(1), n), "."), F.lit(HOST_END), "path"))
     keys = (judged.where("host <> ''").select("host", "path").distinct()
             .select("host", "path", F.explode(domains).alias("key")))
     starts = _range_starts(keys, ranges or int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -102,7 +106,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], url_col:
 
     # a rule is needed in every range that its interval touches; only a range's start can lie in several rules
     opened = [(part, key, False, rule, None, None) for rule, (_, host, path) in rules.items()
-              for key in [_reversed_host(host) + path]
+              for key in [_reversed_host(host) + HOST_END + path]
               for part in range(bisect_right(starts, key), bisect_left(starts, key + AFTER_ALL) + 1)]
     schema = "part int, key string, is_key boolean, rule string, host string, path string"
     events = spark.createDataFrame(opened, schema).unionByName(

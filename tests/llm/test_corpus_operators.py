@@ -241,3 +241,9 @@ def test_a_very_long_run_is_one_secret(spark):
     run = "".join(random.Random(2).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=500_000))
     found = find_secrets(spark.createDataFrame([(f"image {run} end",)], "text string")).first()
     assert [(s.begin, s.end, s.kind) for s in found.secrets] == [(6, 500_006, "random")]
+
+
+def test_a_rule_for_a_whole_host_fits_no_longer_name(spark):
+    pages = spark.createDataFrame([(f"http://{h}",) for h in ("example.com", "example.com/a", "www.example.com/", "examples.com", "examples.com/a")], "url string")
+    judged = judge_urls(pages, [("block", "example.com", "")])
+    assert [r.verdict for r in sorted(judged.collect(), key=lambda r: r.url)] == ["block", "block", "allow", "allow", "block"]
