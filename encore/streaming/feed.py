@@ -48,10 +48,10 @@ def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
 
 
 def new_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
-    """The deliveries of a micro-batch that no earlier one held, each once; their ids are stored under ``seen/``.
+    """The deliveries of a micro-batch that no earlier one held, each once, with ``day``; their ids are stored under ``seen/``.
 
     A micro-batch that runs again after a stop is compared with the ones
-    before it only, so it gives the same rows.
+    before it only, so it gives the same rows. They are cached; the caller releases them.
     """
     spark, seen = batch.sparkSession, f"{out_dir.rstrip('/')}/seen"
     once = batch.dropDuplicates(["delivery_id"]).withColumn("day", utc_date("received_at"))
@@ -60,7 +60,7 @@ def new_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
                .select("delivery_id", "day"))
     new = once.join(earlier, ["delivery_id", "day"], "left_anti").persist()
     write_once(new.select("delivery_id", "day"), _batch_dir(seen, batch_id), f"{out_dir.rstrip('/')}/_staging", partition_by="day")
-    return new.drop("day")
+    return new
 
 
 def is_late(late_after_ms: int = LATE_AFTER_MS) -> Column:
@@ -80,8 +80,9 @@ def start(deliveries: DataFrame, handler: Callable[[DataFrame, int], None], out_
           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Run ``handler`` on the new deliveries of every micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        handler(new_deliveries(batch, batch_id, out_dir), batch_id)
-        batch.sparkSession.catalog.clearCache()
+        new = new_deliveries(batch, batch_id, out_dir)
+        handler(new.drop("day"), batch_id)
+        new.unpersist()
 
     writer = deliveries.select(*FEED_COLUMNS).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:
