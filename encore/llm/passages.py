@@ -16,10 +16,13 @@ representative travels on, so a passage in a third of all documents costs a
 bucket one entry for each batch, not for each document. A common line with
 different text around it makes many different fragments of one anchor, which
 no number of buckets would part. Such *crowded* anchors are found beforehand
-in a sample; their windows travel one by one, as digests, to buckets chosen by
-the whole window. The sample only chooses the way, never the result. Nothing
-is dropped and no pairs of documents are formed. The number of buckets follows
-the size of the corpus, so a bucket's memory doesn't.
+in a sample and marked in a map of fixed size; their windows travel one by one,
+as digests, to buckets chosen by the whole window. The map only chooses the
+way, never the result: all fragments of one anchor go the same way, and an
+anchor that shares its place in the map with a crowded one merely takes the
+longer way too. Nothing is dropped and no pairs of documents are formed. The
+number of buckets and of tasks follows the size of the corpus, so the memory
+of one doesn't.
 """
 
 from __future__ import annotations
@@ -45,6 +48,9 @@ FRAGMENT_BUCKET_BYTES = 4 << 20
 CROWD = 1 << 14
 SAMPLE_BYTES = 16 << 20
 SPARSEST = 1000
+# Places in the map of crowded anchors: 8 MB, whatever the corpus.
+CROWD_MAP_BITS = 26
+TEXT_PART_BYTES = 64 << 20
 U64 = np.uint64
 # Odd multipliers of the gram hash, one for each doubling of its length.
 STEPS = [U64(0x9E3779B97F4A7C15), U64(0xC2B2AE3D27D4EB4F), U64(0x165667B19E3779F9), U64(0x27D4EB2F165667C5),
@@ -237,17 +243,34 @@ def _list_fragments(kind: Passages) -> Callable[[Iterator[pd.DataFrame]], Iterat
 
 
 def crowded_anchors(rows: DataFrame, size: int, kind: Passages) -> np.ndarray:
-    """Sorted anchors (low half) with about ``CROWD`` different fragments or more in ``rows``, judged by a sample.
+    """A map, one bit a place, of the anchors with about ``CROWD`` different fragments or more, judged by a sample of ``rows``.
 
     The sample is large enough that an anchor it misses fits into a bucket.
+    Spark fills the map in words of 64 places, so at most a million words
+    reach the driver.
     """
+    words = np.zeros((1 << CROWD_MAP_BITS) // 64, np.int64)
     if size < CROWD * kind.window:
-        return np.zeros(0, np.uint32)
+        return words[:0]
     one_in = min(SPARSEST, max(1, size // SAMPLE_BYTES))
     sample = rows.where(F.pmod("row", F.lit(one_in)) == 0).select("text")
     counts = sample.mapInPandas(_list_fragments(kind), "anchor bigint, content bigint").distinct().groupBy("anchor").count()
-    found = counts.where(F.col("count") >= CROWD // one_in).select("anchor").collect()
-    return np.array(sorted(r["anchor"] for r in found), np.uint32)
+    place = F.col("anchor").bitwiseAND(F.lit((1 << CROWD_MAP_BITS) - 1))
+    found = (counts.where(F.col("count") >= CROWD // one_in).select(place.alias("place"))
+             .groupBy(F.floor(F.col("place") / 64).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS int)))").alias("bits")).toArrow())
+    if not len(found):
+        return words[:0]
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return words
+
+
+def _is_crowded(anchors: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    """Whether each anchor (low half) stands in the map of ``crowded_anchors``."""
+    if not len(crowded):
+        return np.zeros(len(anchors), bool)
+    place = anchors.astype(np.int64) & (64 * len(crowded) - 1)
+    return (crowded[place >> 6] >> (place & 63)) & 1 == 1
 
 
 def _send_anchors(kind: Passages, buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -397,7 +420,7 @@ def _send_fragments(kind: Passages, buckets: int, crowded: np.ndarray) -> Callab
                 row, place = rows[lo:hi][doc], ids[lo:hi][doc]
                 later = _places(_first_places(pieces, place, span[:, 1]), place, span[:, 1], kind.inside)
                 yield _settled(doc[later], rows[lo:hi], span[later, 1], span[later, 2], more, buckets)
-                single = ~later & np.isin(span[:, 0], crowded)
+                single = ~later & _is_crowded(span[:, 0], crowded)
                 if single.any():
                     yield from _send_windows(kind, buckets, [pieces[i] for i in np.flatnonzero(single).tolist()], doc[single],
                                              rows[lo:hi], ids[lo:hi], span[single])
@@ -477,13 +500,14 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, kind: Passages,
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     anchor_buckets, buckets = max(16, -(-size // ANCHOR_BUCKET_BYTES)), max(16, -(-size // FRAGMENT_BUCKET_BYTES))
     crowded = crowded_anchors(rows, size, kind)
-    rows = rows.repartition("row")  # one shuffle of the texts serves all three passes
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TEXT_PART_BYTES))
+    rows = rows.repartition(parts, "row")  # one shuffle of the texts serves all three passes
     asked = (rows.mapInPandas(_send_anchors(kind, anchor_buckets), "bucket bigint, row binary, span binary, several binary")
              .groupBy("bucket").applyInPandas(_answer_anchors(kind), "row bigint, span binary"))
-    shared = asked.groupBy("row").agg(F.collect_list("span").alias("spans"))
+    shared = asked.repartition(parts, "row").groupBy("row").agg(F.collect_list("span").alias("spans"))
     found = (rows.join(shared, "row").select("row", "place", "text", "spans")
              .mapInPandas(_send_fragments(kind, buckets, crowded),
                           "bucket bigint, row binary, place binary, span binary, size binary, text binary")
              .groupBy("bucket").applyInPandas(_answer_fragments(kind, resolve, buckets), "row bigint, span binary"))
-    spans = found.groupBy("row").agg(F.collect_list("span").alias("spans"))
+    spans = found.repartition(parts, "row").groupBy("row").agg(F.collect_list("span").alias("spans"))
     return rows.join(spans, "row", "left").select("row", "place", "text", "spans")

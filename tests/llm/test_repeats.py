@@ -115,6 +115,16 @@ def test_a_common_line_between_different_texts_does_not_fill_one_group(spark, tm
     assert max((int(f.name) for f in tmp_path.iterdir()), default=0) < len(rows) / 4
 
 
+def test_anchors_that_share_a_place_in_the_map_change_no_result(spark, monkeypatch):
+    """With a map of 64 places most anchors go the way of the crowded ones."""
+    monkeypatch.setattr(passages, "CROWD", 20)
+    monkeypatch.setattr(passages, "CROWD_MAP_BITS", 6)
+    rows = corpus(4) + [(1000 + i, f"{i * 7919} the same line in all of them, with numbers around it {i}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r["doc_id"], r["n_removed"]) for r in remove_repeated_bytes(docs, window=20).collect()}
+    assert got == {(i, gone) for i, _, gone, *_ in cut_bytes(rows, 20)}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(docs).count() == remove_repeated_passages(docs).count() == 0
