@@ -1,11 +1,11 @@
-"""Stored session tables: a month-partitioned snapshot and an incrementally merged table.
+"""Stored tables: a month-partitioned snapshot (of sessions or plays) and an incrementally merged sessions table.
 
 Both layouts commit by renaming a finished folder into place, so readers
 never see half-written data and a restarted writer never doubles rows. Older
 versions are left in place rather than deleted; readers pick the newest
 committed one.
 
-Snapshot table (``write_sessions_table``)::
+Snapshot table (``write_snapshot``)::
 
     <path>/snapshot-<sequence>/month=YYYY-MM/part-*.parquet
 
@@ -45,29 +45,29 @@ STORED_SCHEMA = "user_id string, session_start timestamp, session_end timestamp,
 
 # --- snapshot table -------------------------------------------------------------
 
-def write_sessions_table(sessions: DataFrame, path: str) -> str:
-    """Store sessions as a new snapshot partitioned by the UTC month of session_start.
+def write_snapshot(rows: DataFrame, path: str, time_col: str = "session_start") -> str:
+    """Store ``rows`` as a new snapshot partitioned by the UTC month of ``time_col``.
 
     The snapshot replaces the previous one for readers as soon as its folder
     is renamed into place; rows are never appended to an older snapshot.
     Returns the snapshot folder.
     """
-    spark = sessions.sparkSession
+    spark = rows.sparkSession
     path = path.rstrip("/")
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    (sessions.withColumn("month", utc_month("session_start"))
+    (rows.withColumn("month", utc_month(time_col))
      .write.mode("errorifexists").partitionBy("month").parquet(staging))
     final = f"{path}/snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     _rename(spark, staging, final)
     return final
 
 
-def read_sessions_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest committed snapshot of a sessions table (``schema`` without month)."""
+def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest committed snapshot of a table (``schema`` without month)."""
     path = path.rstrip("/")
     snapshots = [d for d in _list_dirs(spark, path) if d.startswith("snapshot-")]
     if not snapshots:
-        raise FileNotFoundError(f"no sessions snapshot under {path}")
+        raise FileNotFoundError(f"no snapshot under {path}")
     return spark.read.schema(f"{schema}, month string").parquet(f"{path}/{snapshots[-1]}")
 
 

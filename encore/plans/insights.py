@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import monthly, names, reviews, similarity, trends
+from encore.operators import monthly, names, reviews, sequences, similarity, tastes, trends
 from encore.operators.cleaning import select_plays, valid_plays
-from encore.operators.sessions import DEFAULT_GAP_MS
+from encore.operators.sessions import DEFAULT_GAP_MS, sessionize
 from encore.plans.flagship import DEFAULT_SESSIONS, DEFAULT_TRACKS
 from encore.sources import tables
 
@@ -57,3 +57,14 @@ def listening_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yearly_listener_review(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Each listener's year in review: how much they played, their favourites, discoveries and longest session."""
     return reviews.yearly_listener_review(valid_plays(tables.listens(spark, tables_dir)), gap_ms)
+
+
+def taste_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each listener's taste in artists stayed the same."""
+    plays = tables.listens(spark, tables_dir).select("user_id", "ts", "artist_id")
+    return tastes.taste_changes(plays.where("user_id IS NOT NULL AND ts IS NOT NULL AND artist_id IS NOT NULL"))
+
+
+def frequent_track_sequences(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Tracks that at least 5 listeners, and 5 % of all, play in the same order within a session."""
+    return sequences.frequent_sequences(sessionize(_plays(spark, tables_dir), gap_ms))

@@ -20,8 +20,7 @@ from encore.operators.ranking import (count_track_plays as count_plays, longest_
 from encore.operators.sessions import (DEFAULT_GAP_MS, build_sessions as sessions_with_tracks,
                                        plays_in_sessions, session_summary, sessionize as mark_sessions,
                                        user_history as history_of)
-from encore.operators.session_store import read_sessions_table as read_table
-from encore.operators.session_store import write_sessions_table as write_table
+from encore.operators.session_store import read_snapshot, write_snapshot
 from encore.plans.flagship import DEFAULT_SESSIONS, DEFAULT_TRACKS
 from encore.session import scratch_path
 from encore.sources import tables
@@ -347,6 +346,6 @@ def write_sessions_table(spark: SparkSession, tables_dir: str, table_path: str |
     is used.
     """
     path = table_path or scratch_path(spark, "sessions-table")
-    write_table(sessions_with_tracks(_plays(spark, tables_dir), gap_ms), path)
-    return read_table(spark, path, "user_id string, session_start timestamp, session_end timestamp, "
-                                   "plays bigint, tracks array<string>")
+    write_snapshot(sessions_with_tracks(_plays(spark, tables_dir), gap_ms), path)
+    return read_snapshot(spark, path, "user_id string, session_start timestamp, session_end timestamp, "
+                                      "plays bigint, tracks array<string>")

@@ -11,6 +11,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.operators.deliveries import unique_deliveries
+from encore.operators.play_history import merge_plays
+from encore.operators.session_store import read_snapshot, write_snapshot
 from encore.plans.flagship import enriched_top_tracks
 from encore.session import scratch_path
 from encore.sources import tables
@@ -54,3 +57,19 @@ def write_report(spark: SparkSession, tables_dir: str, output_path: str | None =
     path = output_path or scratch_path(spark, "report")
     write_report_file(enriched_top_tracks(spark, tables_dir), path)
     return read_report(spark, path)
+
+
+def merged_play_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Store every play of the log files, the play log and the delivery feed once, and return the table read back.
+
+    The table at ``table_path`` (by default a fresh folder under the shared
+    checkpoint folder) is partitioned by month. Running the job again puts a
+    new snapshot in place of the old one.
+    """
+    path = table_path or scratch_path(spark, "play-history")
+    plays = merge_plays({"in_files": parse_play_lines(tables.log_lines(spark, tables_dir)),
+                         "in_log": tables.listens(spark, tables_dir),
+                         "in_feed": unique_deliveries(tables.scrobble_feed(spark, tables_dir))})
+    write_snapshot(plays, path, "ts")
+    columns = ", ".join(f"{name} {kind}" for name, kind in plays.dtypes)
+    return read_snapshot(spark, path, columns).drop("month")

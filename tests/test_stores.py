@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from encore.operators.session_store import (merge_plays_into_sessions, read_merged_sessions,
-                                            read_sessions_table, write_sessions_table)
+                                            read_snapshot, write_snapshot)
 from encore.operators.sessions import build_sessions, session_summary
 
 T0 = datetime(2009, 1, 31, 23, 50)
@@ -67,9 +67,9 @@ def test_snapshot_rewrite_replaces_rows(spark):
     plays = made_up_plays(spark)
     path = os.path.join(tempfile.mkdtemp(prefix="snapshot-test-"), "table")
     schema = "user_id string, session_start timestamp, session_end timestamp, plays bigint, tracks array<string>"
-    write_sessions_table(build_sessions(plays), path)
-    write_sessions_table(build_sessions(plays), path)
-    back = read_sessions_table(spark, path, schema)
+    write_snapshot(build_sessions(plays), path)
+    write_snapshot(build_sessions(plays), path)
+    back = read_snapshot(spark, path, schema)
     assert back.count() == build_sessions(plays).count()
     months = {r.month for r in back.select("month").distinct().collect()}
     assert months == {"2009-01", "2009-02"}
