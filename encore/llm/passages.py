@@ -185,7 +185,7 @@ def _pack(values: np.ndarray, order: np.ndarray, cuts: np.ndarray) -> list[bytes
 
 def _compress(blobs: Iterable[bytes]) -> list[bytes]:
     """Blobs as they travel: numbers column by column and text both shrink well, and shuffles take disk."""
-    return list(map(zstandard.ZstdCompressor(level=3).compress, blobs))
+    return list(map(zstandard.ZstdCompressor(level=7).compress, blobs))
 
 
 def _unpack(blobs: Iterable[bytes]) -> bytes:
