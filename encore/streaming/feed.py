@@ -3,8 +3,8 @@
 Deliveries (``delivery_id, received_at`` and the six play columns) arrive as
 parquet files in a folder, read as a stream in arrival order. Every job
 first drops repeated deliveries of a ``delivery_id``, however late they come:
-the ids seen so far are stored by day of ``received_at``, and as repeats are
-identical rows, each micro-batch is compared with the days it holds only.
+the ids seen so far are stored with their day of ``received_at``, sorted by it,
+and as repeats are identical rows, each micro-batch reads the days it holds only.
 
 Outputs are written with ``foreachBatch`` into folders named after the
 micro-batch id and committed by rename (``files.write_once``): when a stopped
@@ -39,6 +39,8 @@ FEED_COLUMNS = ["delivery_id", "received_at", "user_id", "ts", "artist_id", "art
                 "track_id", "track_name"]
 LATE_AFTER_MS = 24 * 60 * 60 * 1000
 SEEN_SCHEMA = "delivery_id bigint, day date"
+# New deliveries of a micro-batch that one task handles.
+ROWS_PER_TASK = 100_000
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -54,12 +56,16 @@ def new_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     before it only, so it gives the same rows. They are cached; the caller releases them.
     """
     spark, seen = batch.sparkSession, f"{out_dir.rstrip('/')}/seen"
-    once = batch.dropDuplicates(["delivery_id"]).withColumn("day", utc_date("received_at"))
-    days = [row["day"] for row in once.select("day").distinct().collect()]
-    earlier = (read_batches(spark, seen, SEEN_SCHEMA).where(F.col("day").isin(days) & (F.col("batch") < _batch_name(batch_id)))
+    dated = batch.withColumn("day", utc_date("received_at"))
+    days = {row["day"]: row["count"] for row in dated.groupBy("day").count().collect()}
+    once = dated.dropDuplicates(["delivery_id"])
+    earlier = (read_batches(spark, seen, SEEN_SCHEMA).where(F.col("day").isin(*days) & (F.col("batch") < _batch_name(batch_id)))
                .select("delivery_id", "day"))
-    new = once.join(earlier, ["delivery_id", "day"], "left_anti").persist()
-    write_once(new.select("delivery_id", "day"), _batch_dir(seen, batch_id), f"{out_dir.rstrip('/')}/_staging", partition_by="day")
+    # cached rows keep their partitions, and every table written from them gets as many files
+    tasks = sum(days.values()) // ROWS_PER_TASK + 1
+    new = once.join(earlier, ["delivery_id", "day"], "left_anti").repartition(tasks, "delivery_id").persist()
+    # sorted by day, so that later micro-batches skip the pages of other days; a folder for each day would mean thousands of tiny files
+    write_once(new.select("delivery_id", "day").sortWithinPartitions("day"), _batch_dir(seen, batch_id), f"{out_dir.rstrip('/')}/_staging")
     return new
 
 

@@ -78,3 +78,11 @@ def test_report_is_kept_current_in_any_order_of_arrival(spark):
     for order in (sorted(rows, key=lambda r: r[1]), rows[::-1]):
         out = run_in_two_parts(spark, lambda s, o, c: report.start_report_job(s, o, c, 5, 2, 1_200_000), order)
         assert sorted(map(tuple, report.current_report(spark, out).collect()), reverse=True) == want
+
+
+def test_a_micro_batch_of_many_days_leaves_few_files(spark):
+    rows = [(i, T0 + timedelta(days=i), f"u{i % 3}", T0 + timedelta(days=i), "a", "A", "t", "T") for i in range(120)]
+    out = run_in_two_parts(spark, feed.start_feed_ingest, rows)
+    files = [name for _, _, names in os.walk(os.path.join(out, "seen")) for name in names if name.endswith(".parquet")]
+    assert len(files) == 2
+    assert feed.ingested_plays(spark, out).count() == 120
