@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,18 +16,26 @@ def listening_cube(plays: DataFrame, profiles: DataFrame) -> DataFrame:
 
     ``by_month``, ``by_country`` and ``by_artist`` say which columns a row is
     broken down by; the others are null in it. Countries are trimmed and
-    lower-cased. Plays are counted per listener, month and artist before
-    anything is multiplied into the eight ways of totalling.
+    lower-cased.
+
+    Plays are summed per listener first, once for each choice of month and
+    artist. A listener then is one row of every total, so listeners are counted
+    without keeping sets of them.
     """
     country = F.lower(F.trim("country"))
     homes = profiles.select("user_id", F.when(country != "", country).alias("country_key"))
     counted = (plays.groupBy("user_id", utc_month().alias("month"), "artist_id").agg(F.count(F.lit(1)).alias("plays"))
                .join(homes, "user_id", "left"))
     by = {"by_month": "month", "by_country": "country_key", "by_artist": "artist_id"}
-    return (counted.cube(*by.values())
-            .agg(*[(F.grouping(c) == 0).alias(name) for name, c in by.items()], F.sum("plays").alias("total"),
-                 F.countDistinct("user_id").alias("listeners"))
-            .select(*by, *by.values(), F.col("total").alias("plays"), "listeners"))
+    totals = []
+    for chosen in (["month", "artist_id"], ["month"], ["artist_id"], []):
+        of_listener = counted.groupBy("user_id", "country_key", *chosen).agg(F.sum("plays").alias("plays"))
+        for columns in (chosen, [*chosen, "country_key"]):
+            flags = [F.lit(c in columns).alias(name) for name, c in by.items()]
+            values = [F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in by.values()]
+            totals.append(of_listener.select(*flags, *values, "plays").groupBy(*by, *by.values())
+                          .agg(F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("listeners")))
+    return reduce(DataFrame.unionByName, totals)
 
 
 def yearly_listener_review(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:

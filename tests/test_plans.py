@@ -2,7 +2,7 @@
 
 import pytest
 
-from encore.plans import flagship, listening
+from encore.plans import flagship, insights, listening
 
 
 def executed_plan(df) -> str:
@@ -31,6 +31,11 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan
 
 
+def test_cube_counts_listeners_without_multiplying_rows(spark, sf0001):
+    plan = executed_plan(insights.listening_cube(spark, sf0001))
+    assert "Expand" not in plan and "distinct" not in plan
+
+
 def play_shuffles(plan: str) -> int:
     """Shuffles of rows that come straight from the log, with nothing combined before."""
     lines = [line.lstrip(" :+-") for line in plan.split("== Initial Plan ==")[-1].splitlines()]
