@@ -41,6 +41,7 @@ LATE_AFTER_MS = 24 * 60 * 60 * 1000
 SEEN_SCHEMA = "delivery_id bigint, day date"
 # New deliveries of a micro-batch that one task handles.
 ROWS_PER_TASK = 100_000
+LEAST_ROWS_PER_TASK = 10_000
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -56,14 +57,15 @@ def new_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     before it only, so it gives the same rows. They are cached; the caller releases them.
     """
     spark, seen = batch.sparkSession, f"{out_dir.rstrip('/')}/seen"
-    dated = batch.withColumn("day", utc_date("received_at"))
-    days = {row["day"]: row["count"] for row in dated.groupBy("day").count().collect()}
-    once = dated.dropDuplicates(["delivery_id"])
+    days = {row["day"]: row["count"] for row in batch.groupBy(utc_date("received_at").alias("day")).count().collect()}
     earlier = (read_batches(spark, seen, SEEN_SCHEMA).where(F.col("day").isin(*days) & (F.col("batch") < _batch_name(batch_id)))
-               .select("delivery_id", "day"))
-    # cached rows keep their partitions, and every table written from them gets as many files
-    tasks = sum(days.values()) // ROWS_PER_TASK + 1
-    new = once.join(earlier, ["delivery_id", "day"], "left_anti").repartition(tasks, "delivery_id").persist()
+               .select("delivery_id"))
+    rows = sum(days.values())
+    # a small micro-batch is dealt to all cores; cached rows keep their partitions, and every table written from them gets as many files
+    tasks = max(rows // ROWS_PER_TASK, min(rows // LEAST_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)) + 1
+    # dealt once: dropping repeats and the join both go by delivery_id
+    new = (batch.repartition(tasks, "delivery_id").dropDuplicates(["delivery_id"]).withColumn("day", utc_date("received_at"))
+           .join(earlier, "delivery_id", "left_anti").persist())
     # sorted by day, so that later micro-batches skip the pages of other days; a folder for each day would mean thousands of tiny files
     write_once(new.select("delivery_id", "day").sortWithinPartitions("day"), _batch_dir(seen, batch_id), f"{out_dir.rstrip('/')}/_staging")
     return new
