@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.plays import epoch_millis, utc_month
-from encore.operators.sessions import DEFAULT_GAP_MS, assign_sessions
+from encore.operators.sessions import DEFAULT_GAP_MS, session_summary, slice_sessions
 from encore.sources.files import exists as _exists
 from encore.sources.files import list_dirs as _list_dirs
 from encore.sources.files import list_names as _list_names
@@ -73,11 +73,11 @@ def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # --- incrementally merged table ------------------------------------------------
 
-def _month_versions(spark: SparkSession, path: str, before: str | None) -> list[str]:
+def _month_versions(spark: SparkSession, path: str, before: str | None, months: set[str] | None = None) -> list[str]:
     """Folders holding each month's newest version older than ``before``, of finished batches only."""
     chosen, finished = [], set(_list_names(spark, f"{path}/_batches"))
     for month_dir in _list_dirs(spark, path):
-        if not month_dir.startswith("month="):
+        if not month_dir.startswith("month=") or months is not None and month_dir[len("month="):] not in months:
             continue
         versions = [v for v in _list_dirs(spark, f"{path}/{month_dir}") if v[:2] == "v=" and v[2:] in finished]
         if before is not None:
@@ -87,10 +87,11 @@ def _month_versions(spark: SparkSession, path: str, before: str | None) -> list[
     return chosen
 
 
-def read_merged_sessions(spark: SparkSession, path: str, before: str | None = None) -> DataFrame:
-    """The merged sessions table, optionally as it was before batch ``before``."""
+def read_merged_sessions(spark: SparkSession, path: str, before: str | None = None,
+                         months: set[str] | None = None) -> DataFrame:
+    """The merged sessions table, optionally as it was before batch ``before`` or only some ``months`` of it."""
     path = path.rstrip("/")
-    folders = _month_versions(spark, path, before)
+    folders = _month_versions(spark, path, before, months)
     if not folders:
         return spark.createDataFrame([], f"{STORED_SCHEMA}, month string")
     return (spark.read.schema(f"{STORED_SCHEMA}, month string, v string")
@@ -109,7 +110,8 @@ def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays:
     """Apply one batch of valid plays (``user_id, ts``) to the merged sessions table.
 
     A play within ``gap_ms`` of a stored session extends it, a play bridging
-    two sessions joins them, other plays open sessions. Only the listeners of
+    two sessions joins them, other plays open sessions. The plays of the batch
+    are combined into sessions of their own first, then joined with stored ones. Only the listeners of
     the batch and the stored sessions that can touch its plays are re-read
     and re-sessionized; only the months holding changed sessions get a new
     version. ``batch`` names the batch and orders it (for example its date);
@@ -128,6 +130,8 @@ def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays:
         raise ValueError(f"batch {batch} is older than {newest}, which is already applied")
     before = read_merged_sessions(spark, path, before=batch).withColumn(
         "start_ms", epoch_millis("session_start")).withColumn("end_ms", epoch_millis("session_end"))
+    new = (session_summary(plays, gap_ms).withColumnRenamed("session_start_ms", "start_ms")
+           .select(*SESSION_COLUMNS, F.lit(None).cast("string").alias("month"), "start_ms", F.col("session_end_ms").alias("end_ms")))
     earliest = plays.select(F.min("ts")).first()[0]
     if earliest is not None:
         # a literal bound reaches the parquet scan, which skips row groups of old sessions
@@ -135,32 +139,29 @@ def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays:
         candidates = before.where(F.col("session_end") >= reach_back)
     else:
         candidates = before.limit(0)
-    new = (plays.select("user_id", "ts")
-           .select("user_id", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"),
-                   F.lit(1).cast("long").alias("plays"))
-           .withColumn("start_ms", epoch_millis("session_start"))
-           .withColumn("end_ms", epoch_millis("session_end")))
-    reach = new.groupBy("user_id").agg((F.min("start_ms") - gap_ms).alias("lo"),
-                                       (F.max("end_ms") + gap_ms).alias("hi"))
+    reach = new.groupBy("user_id").agg((F.min("start_ms") - gap_ms).alias("lo"), (F.max("end_ms") + gap_ms).alias("hi"))
     touched = (candidates.join(reach, "user_id")
                .where((F.col("end_ms") >= F.col("lo")) & (F.col("start_ms") <= F.col("hi")))
                .drop("lo", "hi"))
-    items = touched.drop("month").unionByName(new)
-    merged = (assign_sessions(items, gap_ms, start="start_ms", end="end_ms")
-              .groupBy("user_id", "session_start_ms")
+    # stored sessions (with their month) and new ones, each with the session it now belongs to
+    parts = slice_sessions(touched.unionByName(new), gap_ms).persist()
+    merged = (parts.groupBy("user_id", "session_start_ms")
               .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
                    F.sum("plays").alias("plays"))
               .select(*SESSION_COLUMNS).withColumn("month", utc_month("session_start")))
-    months = touched.select("month").union(merged.select("month")).distinct()
-    kept = (before.join(F.broadcast(months), "month", "left_semi")
-            .join(touched.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
+    changed = parts.select(F.explode(F.array("month", utc_month(F.timestamp_millis("session_start_ms")))).alias("month"))
+    months = {row["month"] for row in changed.where(F.col("month").isNotNull()).distinct().collect()}
+    kept = (read_merged_sessions(spark, path, before=batch, months=months)
+            .join(parts.where(F.col("month").isNotNull()).select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
             .select(*SESSION_COLUMNS, "month"))
     staging = f"{path}/_staging/{batch}-{uuid.uuid4().hex}"
-    kept.unionByName(merged).write.mode("errorifexists").partitionBy("month").parquet(staging)
+    # rebalanced, a month is written as a few files of fair size
+    (kept.unionByName(merged).hint("rebalance", "month")
+     .write.mode("errorifexists").partitionBy("month").parquet(staging))
+    parts.unpersist()
     written = {d for d in _list_dirs(spark, staging) if d.startswith("month=")}
     # a month whose sessions all moved elsewhere gets an empty version
-    for row in months.collect():
-        month_dir = f"month={row['month']}"
+    for month_dir in (f"month={month}" for month in months):
         if month_dir not in written:
             spark.createDataFrame([], STORED_SCHEMA).write.parquet(f"{staging}/{month_dir}")
             written.add(month_dir)

@@ -119,12 +119,15 @@ def play_slices(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, counts: dict[str
 
 
 def slice_sessions(slices: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
-    """Add ``session_start_ms`` and ``session_no`` (1 for a listener's first session) to ``play_slices``."""
+    """Add ``session_start_ms`` and ``session_no`` (1 for a listener's first session) to ``play_slices``.
+
+    Sessions can stand in for slices, also where they overlap: all it reads is ``user_id, start_ms, end_ms``.
+    """
     if gap_ms + 1 < WINDOW_SLICE_MS:
         return assign_sessions(slices, gap_ms)
-    by_user = Window.partitionBy("user_id").orderBy("slice_ms")
+    by_user = Window.partitionBy("user_id").orderBy("start_ms")
     upto = by_user.rowsBetween(Window.unboundedPreceding, 0)
-    previous_end = F.lag("end_ms").over(by_user)
+    previous_end = F.max("end_ms").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
     opens = previous_end.isNull() | ((F.col("start_ms") - previous_end) > F.lit(gap_ms))
     return (slices.withColumn("_opens", opens)
             .withColumn("session_start_ms", F.max(F.when(F.col("_opens"), F.col("start_ms"))).over(upto))

@@ -73,3 +73,14 @@ def test_snapshot_rewrite_replaces_rows(spark):
     assert back.count() == build_sessions(plays).count()
     months = {r.month for r in back.select("month").distinct().collect()}
     assert months == {"2009-01", "2009-02"}
+
+
+def test_merged_month_is_written_as_few_files(spark):
+    plays = spark.range(2_000).selectExpr("concat('u', id % 500) AS user_id", "timestamp_seconds(1235900000 + id * 40) AS ts")
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-test-"), "sessions")
+    for batch, part in (("b0", plays.where("ts < timestamp_seconds(1235940000)")), ("b1", plays.where("ts >= timestamp_seconds(1235940000)"))):
+        merge_plays_into_sessions(spark, path, batch, part)
+    files = [f for f in os.listdir(os.path.join(path, "month=2009-03", "v=b1")) if f.endswith(".parquet")]
+    assert len(files) == 1
+    want = _rows(session_summary(plays).select("user_id", "session_start", "session_end", "plays"))
+    assert _rows(read_merged_sessions(spark, path)) == want
