@@ -65,7 +65,7 @@ def new_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     tasks = max(rows // ROWS_PER_TASK, min(rows // LEAST_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)) + 1
     # dealt once: dropping repeats and the join both go by delivery_id
     new = (batch.repartition(tasks, "delivery_id").dropDuplicates(["delivery_id"]).withColumn("day", utc_date("received_at"))
-           .join(earlier, "delivery_id", "left_anti").persist())
+           .join(earlier, "delivery_id", "left_anti").coalesce(tasks).persist())
     # sorted by day, so that later micro-batches skip the pages of other days; a folder for each day would mean thousands of tiny files
     write_once(new.select("delivery_id", "day").sortWithinPartitions("day"), _batch_dir(seen, batch_id), f"{out_dir.rstrip('/')}/_staging")
     return new

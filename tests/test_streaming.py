@@ -86,3 +86,12 @@ def test_a_micro_batch_of_many_days_leaves_few_files(spark):
     files = [name for _, _, names in os.walk(os.path.join(out, "seen")) for name in names if name.endswith(".parquet")]
     assert len(files) == 2
     assert feed.ingested_plays(spark, out).count() == 120
+
+
+def test_new_deliveries_are_dealt_to_several_tasks(spark):
+    deliveries = spark.range(30_000).select(
+        F.col("id").alias("delivery_id"), F.lit(T0).alias("received_at"), F.lit("u").alias("user_id"), F.lit(T0).alias("ts"),
+        *[F.lit("x").alias(c) for c in feed.FEED_COLUMNS[4:]])
+    new = feed.new_deliveries(deliveries, 0, tempfile.mkdtemp(prefix="stream-test-"))
+    assert new.rdd.getNumPartitions() > 1 and new.count() == 30_000
+    new.unpersist()
