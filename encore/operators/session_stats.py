@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from encore.functions.plays import utc_date
 from encore.session import checkpoint_dir
 from encore.operators.ranking import longest_sessions, top_k, top_k_per_group, with_rank
-from encore.operators.sessions import (DEFAULT_GAP_MS, assign_sessions, consecutive_plays, play_slices,
-                                       plays_in_sessions, session_summary, slice_sessions, slice_start)
+from encore.operators.sessions import (DEFAULT_GAP_MS, WINDOW_SLICE_MS, consecutive_plays, play_slices, plays_in_sessions,
+                                       session_summary, slice_sessions, slice_start)
 
 
 def duration_ms() -> F.Column:
@@ -125,20 +125,22 @@ def session_size_quantiles(summary: DataFrame, probabilities: list[float],
 def sessions_by_gap(plays: DataFrame, gaps_ms: list[int]) -> DataFrame:
     """For each gap: sessions, largest session and single-play sessions.
 
-    Sessions at a wider gap are unions of consecutive sessions at a narrower
-    one, so the plays are read once, into time slices of the smallest gap, and
-    each level merges the one before it as intervals. Every level is smaller
-    than the last and checkpointed to the shared checkpoint folder.
+    At gap 0 a time slice is a session. Other gaps under a minute start from
+    the slices of the plays, and so does the first wider one. From there on, each
+    level merges the sessions of the one before it, as sessions at a wider gap are
+    unions of consecutive sessions at a narrower one. These levels are checkpointed
+    to the shared checkpoint folder, each smaller than the last.
     """
-    gaps = sorted(set(gaps_ms))
-    parts = []
-    level = play_slices(plays, gaps[0]).select("user_id", "start_ms", "end_ms", "plays")
-    for gap in gaps:
-        level = (assign_sessions(level, gap).groupBy("user_id", F.col("session_start_ms").alias("start_ms"))
-                 .agg(F.max("end_ms").alias("end_ms"), F.sum("plays").alias("plays")))
-        # each level is read several times by the next; checkpointing keeps its plan flat
-        checkpoint_dir(level.sparkSession)
-        level = level.checkpoint(eager=True)
+    parts, wider = [], None
+    for gap in sorted(set(gaps_ms)):
+        level = play_slices(plays, gap) if wider is None else wider
+        if gap > 0:
+            level = (slice_sessions(level, gap).groupBy("user_id", F.col("session_start_ms").alias("start_ms"))
+                     .agg(F.max("end_ms").alias("end_ms"), F.sum("plays").alias("plays")))
+        if gap + 1 >= WINDOW_SLICE_MS:
+            # a level is read twice, by its count and by the next one
+            checkpoint_dir(level.sparkSession)
+            level = wider = level.checkpoint(eager=True)
         parts.append(level.agg(F.count(F.lit(1)).alias("sessions"),
                                F.max("plays").alias("largest_session_plays"),
                                F.count(F.when(F.col("plays") == 1, 1)).alias("single_play_sessions"))
