@@ -12,6 +12,9 @@ from encore.functions.plays import rebuilt_track_id, utc_date, utc_hour, utc_mon
 from encore.operators.ranking import top_k_per_group
 from encore.sources.tables import PLAY_COLUMNS
 
+# Rows of the log that one task compares with each other.
+ROWS_PER_TASK = 500_000
+
 
 def top_tracks_per_group(plays: DataFrame, group: list[str], k: int, count_name: str = "plays") -> DataFrame:
     """The ``k`` most played tracks of every group, ties by track id.
@@ -68,10 +71,20 @@ def first_and_last_play_per_user(plays: DataFrame) -> DataFrame:
                                         F.countDistinct("track_id").alias("tracks"))
 
 
+def _copies(log: DataFrame, name: str) -> DataFrame:
+    """Every different row of the log (nulls equal) with the number of its copies.
+
+    Nearly all rows differ, so combining them before the shuffle would only
+    fill the memory of the reading tasks. They are dealt out first, to as many
+    tasks as keep each one's share the same on any log.
+    """
+    tasks = log.count() // ROWS_PER_TASK + log.sparkSession.sparkContext.defaultParallelism
+    return log.select(*PLAY_COLUMNS).repartition(tasks, *PLAY_COLUMNS).groupBy(*PLAY_COLUMNS).agg(F.count(F.lit(1)).alias(name))
+
+
 def exact_duplicate_plays(log: DataFrame) -> DataFrame:
     """Rows occurring more than once in all six columns (nulls equal), with their copies."""
-    return (log.groupBy(*PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    return _copies(log, "copies").where(F.col("copies") > 1)
 
 
 def track_spelling_variants(valid_log: DataFrame) -> DataFrame:
@@ -118,7 +131,7 @@ def play_log_quality_summary(log: DataFrame) -> DataFrame:
     One grouping by all six columns gives both the copies and, weighted by
     the group sizes, every per-row check.
     """
-    groups = log.groupBy(*PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    groups = _copies(log, "n")
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))

@@ -2,7 +2,9 @@
 
 import pytest
 
-from encore.plans import flagship, insights, listening
+from encore.operators import graphs, log_stats, session_stats
+from encore.plans import discovery, flagship, insights, listening
+from encore.sources import tables
 
 
 def executed_plan(df) -> str:
@@ -64,3 +66,25 @@ def test_single_plays_are_shuffled_at_most_once(spark, sf0001, job):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert play_shuffles(plan) == SESSION_JOBS[job], plan
+
+
+def test_copies_are_not_combined_by_the_reading_tasks(spark, sf0001):
+    for job in (log_stats.exact_duplicate_plays, log_stats.play_log_quality_summary):
+        plan = executed_plan(job(tables.listens(spark, sf0001)))
+        lines = [line.lstrip(" :+-") for line in plan.split("== Initial Plan ==")[-1].splitlines()]
+        dealt = next(i for i, line in enumerate(lines) if line.startswith("Exchange hashpartitioning(user_id"))
+        assert not any("Aggregate" in line for line in lines[dealt:])
+
+
+def test_gap_levels_need_no_window_for_gap_zero(spark, sf0001):
+    plan = executed_plan(session_stats.sessions_by_gap(discovery._plays(spark, sf0001), [0]))
+    assert "FileScan" in plan and "Window" not in plan
+
+
+def test_track_components_graph_has_tracks_only(spark, sf0001, monkeypatch):
+    seen = []
+    whole = graphs.connected_components
+    monkeypatch.setattr(graphs, "connected_components", lambda edges: seen.append(edges) or whole(edges))
+    discovery.track_graph_components(spark, sf0001).collect()
+    tracks = discovery._plays(spark, sf0001).select("track_id")
+    assert seen[0].join(tracks, seen[0].u == tracks.track_id, "left_anti").isEmpty()
