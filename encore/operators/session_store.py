@@ -41,6 +41,9 @@ from encore.sources.files import touch as _touch
 
 SESSION_COLUMNS = ["user_id", "session_start", "session_end", "plays"]
 STORED_SCHEMA = "user_id string, session_start timestamp, session_end timestamp, plays bigint"
+# Plays of a batch whose sessions one task merges.
+PLAYS_PER_TASK = 500_000
+LEAST_PLAYS_PER_TASK = 50_000
 
 
 # --- snapshot table -------------------------------------------------------------
@@ -132,19 +135,21 @@ def merge_plays_into_sessions(spark: SparkSession, path: str, batch: str, plays:
         "start_ms", epoch_millis("session_start")).withColumn("end_ms", epoch_millis("session_end"))
     new = (session_summary(plays, gap_ms).withColumnRenamed("session_start_ms", "start_ms")
            .select(*SESSION_COLUMNS, F.lit(None).cast("string").alias("month"), "start_ms", F.col("session_end_ms").alias("end_ms")))
-    earliest = plays.select(F.min("ts")).first()[0]
+    earliest, number = plays.agg(F.min("ts"), F.count(F.lit(1))).first()
     if earliest is not None:
         # a literal bound reaches the parquet scan, which skips row groups of old sessions
         reach_back = F.lit(earliest) - F.expr(f"INTERVAL {gap_ms + 1} MILLISECONDS")
         candidates = before.where(F.col("session_end") >= reach_back)
     else:
         candidates = before.limit(0)
-    reach = new.groupBy("user_id").agg((F.min("start_ms") - gap_ms).alias("lo"), (F.max("end_ms") + gap_ms).alias("hi"))
+    reach = plays.groupBy("user_id").agg((epoch_millis(F.min("ts")) - gap_ms).alias("lo"), (epoch_millis(F.max("ts")) + gap_ms).alias("hi"))
     touched = (candidates.join(reach, "user_id")
                .where((F.col("end_ms") >= F.col("lo")) & (F.col("start_ms") <= F.col("hi")))
                .drop("lo", "hi"))
     # stored sessions (with their month) and new ones, each with the session it now belongs to
-    parts = slice_sessions(touched.unionByName(new), gap_ms).persist()
+    # cached rows keep their partitions, so a small batch must not be dealt to hundreds of tasks
+    tasks = max(number // PLAYS_PER_TASK, min(number // LEAST_PLAYS_PER_TASK, spark.sparkContext.defaultParallelism)) + 1
+    parts = slice_sessions(touched.unionByName(new).repartition(tasks, "user_id"), gap_ms).persist()
     merged = (parts.groupBy("user_id", "session_start_ms")
               .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
                    F.sum("plays").alias("plays"))

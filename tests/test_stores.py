@@ -84,3 +84,18 @@ def test_merged_month_is_written_as_few_files(spark):
     assert len(files) == 1
     want = _rows(session_summary(plays).select("user_id", "session_start", "session_end", "plays"))
     assert _rows(read_merged_sessions(spark, path)) == want
+
+
+def test_a_small_batch_is_merged_in_few_tasks(spark):
+    context, path = spark.sparkContext, os.path.join(tempfile.mkdtemp(prefix="merge-test-"), "sessions")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
+    context.setJobGroup("small-merge", "merge of a few plays")
+    try:
+        merge_plays_into_sessions(spark, path, "b0", made_up_plays(spark))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("small-merge") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < 61
