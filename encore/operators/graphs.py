@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from encore.session import checkpoint_dir
 
 DAMPING = 0.85
+# The scores of this many nodes, some 60 bytes each, fit into the memory of every executor.
+BROADCAST_NODES = 5_000_000
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -32,26 +34,30 @@ def transition_pagerank(nodes: DataFrame, transitions: DataFrame, damping: float
     until the scores change by less than ``tol`` in total (L1). The scores
     feed both sides of each round, so every round is checkpointed; that keeps
     the plan from doubling and is the restart point after a lost executor.
+    The edges are dealt out by their target once. The scores of up to
+    ``BROADCAST_NODES`` nodes go to them in every round, and each target's sum
+    is ready where its edges lie, so no round shuffles edges.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("track_id", F.lit(0.0).alias("score"))
     out_weight = transitions.groupBy("from_track_id").agg(F.sum("transitions").alias("w_out"))
-    edges = (transitions.join(out_weight, "from_track_id")
-             .select(F.col("from_track_id").alias("src"), F.col("to_track_id").alias("dst"),
-                     (F.col("transitions") / F.col("w_out")).alias("p")))
-    edges = _checkpoint(edges)
-    flagged = (nodes.join(out_weight.select(F.col("from_track_id").alias("track_id"),
-                                            F.lit(False).alias("has_out")), "track_id", "left")
-               .select("track_id", F.col("has_out").isNull().alias("dangling")))
-    ranks = _checkpoint(flagged.withColumn("score", F.lit(1.0 / n)))
+    # short numbers stand for the track ids until the scores have settled
+    numbered = _checkpoint(nodes.join(out_weight.withColumnRenamed("from_track_id", "track_id"), "track_id", "left")
+                           .select("track_id", "w_out", F.monotonically_increasing_id().alias("node")))
+    sources = numbered.select(F.col("track_id").alias("from_track_id"), "w_out", F.col("node").alias("src"))
+    targets = numbered.select(F.col("track_id").alias("to_track_id"), F.col("node").alias("dst"))
+    edges = _checkpoint(transitions.join(sources, "from_track_id").join(targets, "to_track_id")
+                        .select("src", "dst", (F.col("transitions") / F.col("w_out")).alias("p")).repartition("dst"))
+    ranks = _checkpoint(numbered.select("node", F.col("w_out").isNull().alias("dangling"), F.lit(1.0 / n).alias("score")))
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
-        contrib = (edges.join(ranks.select(F.col("track_id").alias("src"), "score"), "src")
-                   .groupBy(F.col("dst").alias("track_id")).agg(F.sum(F.col("p") * F.col("score")).alias("c")))
+        scores = ranks.select(F.col("node").alias("src"), "score")
+        contrib = (edges.join(F.broadcast(scores) if n <= BROADCAST_NODES else scores, "src")
+                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("score")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (ranks.join(contrib, "track_id", "left")
-               .select("track_id", "dangling", F.col("score").alias("old"),
+        new = (ranks.join(contrib, "node", "left")
+               .select("node", "dangling", F.col("score").alias("old"),
                        (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("score")))
         new = _checkpoint(new)
         stats = new.agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
@@ -63,7 +69,7 @@ def transition_pagerank(nodes: DataFrame, transitions: DataFrame, damping: float
             break
     else:
         raise RuntimeError(f"scores have not settled after {max_iter} rounds")
-    return ranks.select("track_id", "score")
+    return numbered.join(ranks, "node").select("track_id", "score")
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:

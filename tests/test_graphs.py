@@ -1,5 +1,6 @@
 import numpy as np
 
+from encore.operators import graphs
 from encore.operators.graphs import connected_components, transition_pagerank
 
 
@@ -51,3 +52,23 @@ def test_components_match_union_find(spark):
     for members in groups.values():
         for x in members:
             assert got[x] == min(members)
+
+
+def test_rounds_do_not_shuffle_the_edges(spark, monkeypatch):
+    plans = []
+
+    def checkpoint(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(graphs, "_checkpoint", checkpoint)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "track_id string")
+        steps = spark.createDataFrame([("a", "b", 2), ("b", "a", 1), ("b", "c", 1)], "from_track_id string, to_track_id string, transitions long")
+        scores = {r.track_id: r.score for r in graphs.transition_pagerank(nodes, steps).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert abs(sum(scores.values()) - 1) < 1e-9 and scores["b"] > scores["c"]
+    assert all("BroadcastHashJoin [src" in plan for plan in plans[3:])
