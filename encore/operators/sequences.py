@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.plays import epoch_millis
+from encore.operators.numbering import numbered, sent_whole, with_values
 from encore.session import checkpoint_dir
 
 SESSION = ["user_id", "session_no"]
@@ -28,27 +29,43 @@ def _busiest(spans: DataFrame, most: int) -> tuple[DataFrame, int]:
     return sizes.where(F.col("size") >= least).select("user_id"), number
 
 
-def _first_pairs(spans: DataFrame, need: int) -> DataFrame:
-    """Pairs of tracks that may have ``need`` listeners: ``tracks`` (the first one) and ``next_track``.
+def _pairs(spans: DataFrame) -> DataFrame:
+    """Pairs of tracks that a session has in this order: the session, ``track``, ``next_track`` and ``ms``, the first time of ``track``.
 
-    The few listeners with the longest sessions are left out here: a pair with
-    ``need`` listeners has the rest of them among the others. So the pairs of
-    a session that never ends are not listed.
+    All pairs of a listener are made in one task, so it takes listeners whose sessions end.
+    """
+    sessions = (spans.repartition("user_id").groupBy(*SESSION)
+                .agg(F.collect_list(F.struct("track_id", "first_ms", "last_ms")).alias("heard")))
+    return (sessions.select(*SESSION, "heard", F.explode("heard").alias("a")).select(*SESSION, "a", F.explode("heard").alias("b"))
+            .where("a.first_ms < b.last_ms")
+            .select(*SESSION, F.col("a.track_id").alias("track"), F.col("b.track_id").alias("next_track"), F.col("a.first_ms").alias("ms")))
+
+
+def _first_round(spans: DataFrame, need: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of tracks that may have ``need`` listeners, asked of the sessions that may hold them, as ``_continued`` takes them.
+
+    The few listeners with the longest sessions are left out when pairs are
+    counted: a pair with ``need`` listeners has the rest of them among the
+    others. So the pairs of a session that never ends are not listed; it is
+    asked for the pairs found among the others. Each task counts the
+    listeners of a pair before it is shuffled.
     """
     busiest, number = _busiest(spans, need // 2)
-    others = spans.join(busiest, "user_id", "left_anti")
-    earlier = others.select(*SESSION, "track_id", "first_ms")
-    later = others.select(*SESSION, F.col("track_id").alias("next_track"), "last_ms")
-    return (earlier.join(later, SESSION).where(F.col("first_ms") < F.col("last_ms"))
-            .groupBy("track_id", "next_track").agg(F.countDistinct("user_id").alias("listeners"))
-            .where(F.col("listeners") >= need - number)
-            .select(F.array("track_id").alias("tracks"), "next_track"))
-
-
-def _continued(matches: DataFrame, candidates: DataFrame, heard: DataFrame) -> DataFrame:
-    """Sessions that go on from a sequence they hold with its ``next_track``, and the earliest time they do."""
-    asked = matches.join(candidates, "tracks").select(*SESSION, F.col("next_track").alias("track_id"), "ms", "tracks")
-    plays = heard.select(*SESSION, "track_id", "ms", F.lit(None).cast("array<string>").alias("tracks"))
+    busiest = busiest.checkpoint()
+    pairs = _pairs(spans.join(F.broadcast(busiest), "user_id", "left_anti"))
+    found = (pairs.select("user_id", "track", "next_track").distinct().groupBy("track", "next_track")
+             .agg(F.count(F.lit(1)).alias("listeners")).where(F.col("listeners") >= need - number)
+             .select("track", "next_track").checkpoint())
+    found = sent_whole(found)
+    long = (spans.join(F.broadcast(busiest), "user_id", "left_semi")
+            .select(*SESSION, F.col("track_id").alias("track"), F.col("first_ms").alias("ms")).join(found, "track"))
+    short = pairs.join(found, ["track", "next_track"])
+    return long.unionByName(short).select(*SESSION, F.col("next_track").alias("track_id"), "ms", F.array("track").alias("tracks"))
+
+
+def _continued(asked: DataFrame, heard: DataFrame) -> DataFrame:
+    """Sessions that go on from the sequence ``tracks``, complete at ``ms``, with ``track_id``, and the earliest time they do."""
+    plays = heard.select(*SESSION, "track_id", "ms", F.lit(None).cast("array<int>").alias("tracks"))
     later = (Window.partitionBy(*SESSION, "track_id").orderBy(-F.col("ms"))
              .rangeBetween(Window.unboundedPreceding, -1))
     next_ms = F.min(F.when(F.col("tracks").isNull(), F.col("ms"))).over(later)
@@ -57,36 +74,39 @@ def _continued(matches: DataFrame, candidates: DataFrame, heard: DataFrame) -> D
             .select(*SESSION, F.array_append("tracks", F.col("track_id")).alias("tracks"), F.col("next_ms").alias("ms")))
 
 
-def frequent_sequences(plays: DataFrame, least_listeners: int = 5, least_percent: int = 5) -> DataFrame:
+def frequent_sequences(plays: DataFrame, least_listeners: int = 5, least_percent: int = 5, log: DataFrame | None = None) -> DataFrame:
     """Sequences of two or more tracks that enough listeners play in this order within a session: tracks, listeners.
 
     ``plays`` has user_id, session_no, ts and track_id. Each track comes at a
     later millisecond than the one before; others may lie between. Enough are
-    ``least_listeners`` and ``least_percent`` of all listeners.
+    ``least_listeners`` and ``least_percent`` of all listeners. ``log`` may
+    give the same plays without their sessions, which are quicker to count.
 
     Sequences grow by one track a round. A session keeps one row for each
     frequent sequence it holds, with the earliest time it is complete, and a
-    sequence is tried with a next track only if it is frequent without its
-    first track too. The rounds end with the longest frequent sequence.
+    sequence is tried with a next track only in sessions that hold a frequent
+    one of the same length, made of all but its first track and the next one. The rounds end with the longest frequent sequence.
+    Tracks go by short numbers until then.
     """
     checkpoint_dir(plays.sparkSession)
-    listeners = plays.agg(F.countDistinct("user_id")).first()[0]
+    log = plays if log is None else log
+    listeners = log.agg(F.countDistinct("user_id")).first()[0]
     need = max(least_listeners, -(-listeners * least_percent // 100), 1)
-    common = plays.groupBy("track_id").agg(F.countDistinct("user_id").alias("n")).where(F.col("n") >= need)
-    heard = (plays.join(common, "track_id", "left_semi")
-             .select(*SESSION, "track_id", epoch_millis("ts").alias("ms")).distinct().checkpoint())
+    common = log.groupBy("track_id").agg(F.countDistinct("user_id").alias("n")).where(F.col("n") >= need)
+    numbers = numbered(common, "track_id").checkpoint()
+    heard = (plays.join(sent_whole(numbers), "track_id")
+             .select(*SESSION, F.col("number").alias("track_id"), epoch_millis("ts").alias("ms")).distinct().checkpoint())
     spans = heard.groupBy(*SESSION, "track_id").agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
-    matches = spans.select(*SESSION, F.array("track_id").alias("tracks"), F.col("first_ms").alias("ms"))
-    candidates, found = _first_pairs(spans, need), []
+    asked, found = _first_round(spans, need), []
     while True:
-        longer = _continued(matches, candidates, heard).checkpoint()
-        frequent = (longer.groupBy("tracks").agg(F.countDistinct("user_id").alias("listeners"))
+        longer = _continued(asked, heard).checkpoint()
+        frequent = (longer.select("user_id", "tracks").distinct().groupBy("tracks").agg(F.count(F.lit(1)).alias("listeners"))
                     .where(F.col("listeners") >= need).checkpoint())
         found.append(frequent)
         if frequent.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        matches = longer.join(frequent, "tracks", "left_semi")
+            return with_values(reduce(DataFrame.unionByName, found), "tracks", numbers, "track_id")
         size = len(found)
-        ends = frequent.select(F.slice("tracks", 1, size).alias("shared"), F.element_at("tracks", -1).alias("next_track"))
-        candidates = (frequent.select("tracks", F.slice("tracks", 2, size).alias("shared")).join(ends, "shared")
-                      .select("tracks", "next_track"))
+        held = longer.join(sent_whole(frequent), "tracks", "left_semi")
+        ends = held.select(*SESSION, F.slice("tracks", 1, size).alias("shared"), F.element_at("tracks", -1).alias("track_id"))
+        asked = (held.select(*SESSION, "ms", "tracks", F.slice("tracks", 2, size).alias("shared")).join(ends, [*SESSION, "shared"])
+                 .select(*SESSION, "track_id", "ms", "tracks"))

@@ -67,4 +67,5 @@ def taste_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_track_sequences(spark: SparkSession, tables_dir: str, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Tracks that at least 5 listeners, and 5 % of all, play in the same order within a session."""
-    return sequences.frequent_sequences(sessionize(_plays(spark, tables_dir), gap_ms))
+    plays = _plays(spark, tables_dir)
+    return sequences.frequent_sequences(sessionize(plays, gap_ms), log=plays)

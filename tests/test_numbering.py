@@ -29,3 +29,18 @@ def test_pairs_of_items_are_counted_by_one_number(spark):
     pairs = spark.createDataFrame([(f"a{i % 7}", f"u{i % 11}") for i in range(60)], "artist_id string, user_id string")
     plan = executed_plan(similar_items(pairs))
     assert "hashpartitioning(a#" not in plan and "hashpartitioning(_groupingexpression" in plan
+
+
+def test_sessions_are_asked_only_for_pairs_they_hold(spark, monkeypatch):
+    rng, rounds, whole = random.Random(5), [], sequences._continued
+
+    def counted(asked, heard):
+        longer = whole(asked, heard)
+        rounds.append((asked.count(), longer.count()))
+        return longer
+
+    monkeypatch.setattr(sequences, "_continued", counted)
+    rows = [(f"u{u}", s, T0 + timedelta(minutes=m), t) for u in range(15) for s in (1, 2) for m, t in enumerate(rng.sample("abcdefgh", 3))]
+    plays = spark.createDataFrame(rows, "user_id string, session_no long, ts timestamp, track_id string")
+    assert not sequences.frequent_sequences(plays, 1, 5).isEmpty()
+    assert rounds[0] == (90, 90) and rounds[1] == (30, 30)
