@@ -31,7 +31,7 @@ def recent_tracks(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, depth: int = D
     seen = (plays.select("user_id", "ts", "track_id", own.alias("own"),
                          F.explode(F.when(follows, F.array(own, own + 1)).otherwise(F.array(own))).alias("slice")))
     order = Window.partitionBy("user_id", "slice").orderBy("ts", "track_id")
-    near, recent = F.lit(True), F.array().cast("array<string>")
+    near, recent = F.lit(True), F.array().cast(f"array<{dict(plays.dtypes)['track_id']}>")
     later = F.col("ts")
     for back in range(1, depth + 1):
         seen = seen.withColumn(f"ts_{back}", F.lag("ts", back).over(order)).withColumn(f"track_{back}", F.lag("track_id", back).over(order))
@@ -43,7 +43,7 @@ def recent_tracks(plays: DataFrame, gap_ms: int = DEFAULT_GAP_MS, depth: int = D
 
 def _last(tracks: str, n: int) -> Column:
     """The last ``n`` of an array of tracks."""
-    return F.slice(tracks, -n, n) if n else F.array().cast("array<string>")
+    return F.slice(tracks, -n, n) if n else F.slice(tracks, 1, 0)
 
 
 def _best_weight(known: DataFrame, weights: tuple[float, ...]) -> float:
@@ -70,14 +70,16 @@ def next_track_model(steps: DataFrame, k: int = 10, depth: int = DEPTH, least: i
     the shorter ones.
     """
     checkpoint_dir(steps.sparkSession)
-    steps = steps.where(F.size("recent") > 0)
+    # the plays are counted once; shorter runs are summed from these counts
+    steps = (steps.where(F.size("recent") > 0).groupBy("recent", "track_id")
+             .agg(F.count(F.lit(1)).alias("n")).checkpoint())
     lists, shorter, best = [], None, None
     for size in range(depth + 1):
         counts = (steps.where(F.size("recent") >= size).groupBy(_last("recent", size).alias("recent"), "track_id")
-                  .agg(F.count(F.lit(1)).alias("n")))
+                  .agg(F.sum("n").alias("n")))
         runs = counts.groupBy("recent").agg(F.sum("n").alias("times"), F.count(F.lit(1)).alias("kinds"))
         if size:
-            runs = runs.where(F.col("times") >= least)
+            runs = runs.where(F.col("times") >= least).checkpoint()
             tail = _last("recent", size - 1)
             known = counts.join(runs, "recent").withColumn("tail", tail)
             known = known.join(shorter, ["tail", "track_id"]).checkpoint()
@@ -89,7 +91,7 @@ def next_track_model(steps: DataFrame, k: int = 10, depth: int = DEPTH, least: i
             ranked = known.unionByName(new).groupBy("recent", "track_id").agg(F.max("p").alias("p"))
         else:
             ranked = known = counts.join(F.broadcast(runs), "recent").select("recent", "track_id", (F.col("n") / F.col("times")).alias("p"))
-        top = top_k_per_group(ranked, ["recent"], k, [F.desc("p"), F.asc("track_id")])
+        top = top_k_per_group(ranked, ["recent"], k, [F.desc("p"), F.asc("track_id")]).checkpoint()
         lists.append(top)
         shorter, best = (rows.select(F.col("recent").alias("tail"), "track_id", "p") for rows in (known, top))
     model = lists[0]

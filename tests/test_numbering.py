@@ -44,3 +44,13 @@ def test_sessions_are_asked_only_for_pairs_they_hold(spark, monkeypatch):
     plays = spark.createDataFrame(rows, "user_id string, session_no long, ts timestamp, track_id string")
     assert not sequences.frequent_sequences(plays, 1, 5).isEmpty()
     assert rounds[0] == (90, 90) and rounds[1] == (30, 30)
+
+
+def test_next_tracks_are_learned_from_numbers(spark, sf0001, monkeypatch):
+    seen, whole = [], next_track.next_track_model
+    monkeypatch.setattr(next_track, "next_track_model", lambda steps, k: seen.append(steps) or whole(steps, k))
+    got = discovery.next_track_prediction(spark, sf0001)
+    assert dict(seen[0].dtypes)["recent"] == "array<int>"
+    want = whole(next_track.recent_tracks(discovery._plays(spark, sf0001)))
+    columns = ["recent", "rank", "next_track_id", F.round("probability", 9)]
+    assert sorted(map(tuple, got.select(*columns).collect())) == sorted(map(tuple, want.select(*columns).collect()))
