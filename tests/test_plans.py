@@ -1,6 +1,7 @@
 """Plan shape: pushdown, pruning, no Python in the hot path, bounded broadcasts, top-k."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import graphs, log_stats, session_stats
 from encore.plans import discovery, flagship, insights, listening
@@ -76,6 +77,11 @@ def test_copies_are_not_combined_by_the_reading_tasks(spark, sf0001):
         assert not any("Aggregate" in line for line in lines[dealt:])
 
 
+def test_few_rows_of_the_log_are_compared_in_one_task(spark):
+    log = spark.range(900_000).select(*[F.col("id").cast("string").alias(c) for c in tables.PLAY_COLUMNS])
+    assert log_stats._copies(log, "n").rdd.getNumPartitions() > 900_000 // 100_000
+
+
 def test_gap_levels_need_no_window_for_gap_zero(spark, sf0001):
     plan = executed_plan(session_stats.sessions_by_gap(discovery._plays(spark, sf0001), [0]))
     assert "FileScan" in plan and "Window" not in plan
